@@ -74,7 +74,7 @@ def most_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 USER_HIGH_RATINGS_SQL = """
 SELECT user_id AS userId, movie_id AS movieId, rating, timestamp FROM stored_ratings
-WHERE user_id = 68 AND rating > 4.0 AND NOT isnan(rating)
+WHERE user_id = 68 AND rating > 4.0 AND (isfinite(rating) OR isinf(rating))
 """
 
 
@@ -86,7 +86,7 @@ def user_high_ratings(spark: SparkSession, root: str) -> DataFrame:
 USER_FAVORITES_SQL = """
 SELECT r.user_id AS userId, r.movie_id AS movieId, r.rating, c.title
 FROM stored_ratings r JOIN movie_catalog c ON c.movie_id = r.movie_id
-WHERE r.user_id = 68 AND r.rating > 4.0 AND NOT isnan(r.rating)
+WHERE r.user_id = 68 AND r.rating > 4.0 AND (isfinite(r.rating) OR isinf(r.rating))
 """
 
 
