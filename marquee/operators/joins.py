@@ -51,13 +51,19 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    hot: Sequence | None = None, salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``fact_key == dim_key`` (``dim_key`` unique in ``dim``).
 
-    ``how`` is ``inner`` or ``left``. The result has the columns of both sides.
+    ``how`` is ``inner`` or ``left``. The result has the columns of both sides. On a
+    streaming ``fact`` hot keys cannot be sampled up front; pass ``hot`` to salt known ones.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     if fits_broadcast(dim, row_bytes, max_broadcast_bytes):
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
-    keys = list(hot) if hot is not None else hot_keys(fact, fact_key)
+    if hot is not None:
+        keys = list(hot)
+    elif fact.isStreaming:
+        keys = []
+    else:
+        keys = hot_keys(fact, fact_key)
     if not keys:
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
     is_hot_fact = F.col(fact_key).isin(keys)

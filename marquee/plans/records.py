@@ -236,6 +236,18 @@ def encode_ratings(spark: SparkSession, root: str) -> DataFrame:
     return rec.encode_ratings(tbl.stored_ratings(spark, root))
 
 
+def _csv_field_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_matches({col}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({col}, '\"', '\"\"') || '\"' ELSE {col} END")
+
+
+ENCODE_MOVIES_SQL = f"""
+SELECT movie_id AS movieId, NULL::BLOB AS key,
+       encode(movie_id || ',' || {_csv_field_sql('title')} || ',' || {_csv_field_sql('genres')} || ',') AS value
+FROM movie_catalog
+"""
+
+
 def encode_movies(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue movies as movies-topic message values, each ending in a comma."""
     return rec.encode_movies(tbl.movie_catalog(spark, root)).select(

@@ -28,12 +28,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 text file."""
     fs, p = _fs(spark, path)
-    size = fs.getFileStatus(p).getLen()
     stream = fs.open(p)
     try:
-        buf = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, size)
-        stream.readFully(0, buf)
-        return bytes(buf).decode("utf-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 
