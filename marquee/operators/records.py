@@ -29,15 +29,35 @@ RATING_FIELDS = ("userId", "movieId", "rating", "timestamp")
 MOVIE_FIELDS = ("movieId", "title", "genres")
 
 
-def read_ratings_lines(lines: DataFrame) -> DataFrame:
-    """Valid ratings lines with their place: ``source, line_no`` and the four typed fields."""
-    parsed = _rating_lines(lines).where(F.col("_r.reason").isNull())
+def _fail_on_invalid(parsed: DataFrame, field: str) -> DataFrame:
+    """Stop the job at the first invalid record, naming it (headers are not invalid)."""
+    reason = F.col(f"{field}.reason")
+    bad = reason.isNotNull() & (reason != F.lit("header"))
+    check = F.when(bad, F.raise_error(F.concat(F.lit("Invalid record: "), F.col("line"))))
+    return parsed.where(check.isNull())
+
+
+def _valid(parsed: DataFrame, field: str, on_error: str) -> DataFrame:
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    if on_error == "fail":
+        parsed = _fail_on_invalid(parsed, field)
+    return parsed.where(F.col(f"{field}.reason").isNull())
+
+
+def read_ratings_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Valid ratings lines with their place: ``source, line_no`` and the four typed fields.
+
+    ``on_error="drop"`` leaves invalid lines out (see ``invalid_rating_lines``);
+    ``"fail"`` stops the job at the first one with ``Invalid record: <line>``.
+    """
+    parsed = _valid(_rating_lines(lines), "_r", on_error)
     return parsed.select("source", "line_no", *[F.col(f"_r.{f}").alias(f) for f in RATING_FIELDS])
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Raw ratings CSV lines to typed ratings; headers and invalid lines are dropped."""
-    return read_ratings_lines(lines).select(*RATING_FIELDS)
+def parse_rating_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Raw ratings CSV lines to typed ratings; headers are skipped, invalid lines dropped or fatal."""
+    return read_ratings_lines(lines, on_error).select(*RATING_FIELDS)
 
 
 def invalid_rating_lines(lines: DataFrame) -> DataFrame:
@@ -47,15 +67,15 @@ def invalid_rating_lines(lines: DataFrame) -> DataFrame:
     return bad.select("source", "line_no", "line", F.col("_r.reason").alias("reason"))
 
 
-def read_movies_lines(lines: DataFrame) -> DataFrame:
+def read_movies_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Valid movies lines with their place: ``source, line_no, movieId, title, genres``."""
-    parsed = _movie_lines(lines).where(F.col("_m.reason").isNull())
+    parsed = _valid(_movie_lines(lines), "_m", on_error)
     return parsed.select("source", "line_no", *[F.col(f"_m.{f}").alias(f) for f in MOVIE_FIELDS])
 
 
-def parse_movie_lines(lines: DataFrame) -> DataFrame:
-    """Raw movies CSV lines to typed movies, titles unquoted; headers and invalid lines dropped."""
-    return read_movies_lines(lines).select(*MOVIE_FIELDS)
+def parse_movie_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Raw movies CSV lines to typed movies, titles unquoted; headers skipped, invalid lines dropped or fatal."""
+    return read_movies_lines(lines, on_error).select(*MOVIE_FIELDS)
 
 
 def invalid_movie_lines(lines: DataFrame) -> DataFrame:
@@ -178,6 +198,17 @@ def movies_to_store(movies: DataFrame) -> DataFrame:
                          "title", "genres")
 
 
+def cast_ratings(df: DataFrame) -> DataFrame:
+    """Ratings held as text (a CSV read without a schema) typed by column name.
+
+    Values that do not convert become null instead of failing the job.
+    """
+    return df.select(F.col("userId").try_cast("int").alias("userId"),
+                     F.col("movieId").try_cast("int").alias("movieId"),
+                     F.col("rating").try_cast("double").alias("rating"),
+                     F.col("timestamp").try_cast("bigint").alias("timestamp"))
+
+
 def training_triples(ratings: DataFrame) -> DataFrame:
     """The matrix cells to factorise: ``userId, movieId, rating`` with a finite rating."""
     finite = ~F.isnan("rating") & (F.abs(F.col("rating")) != F.lit(float("inf")))

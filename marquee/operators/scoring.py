@@ -51,9 +51,18 @@ def finite_rating() -> F.Column:
     return ~F.isnan("rating") & (F.abs(F.col("rating")) != F.lit(float("inf")))
 
 
-def split_ratings(ratings: DataFrame) -> DataFrame:
-    """Every row with ``is_train`` from the seeded hash of its (user, movie) pair."""
-    return ratings.withColumn("is_train", is_train(F.col("userId"), F.col("movieId")))
+def split_ratings(ratings: DataFrame, method: str = "hash", train: float = 0.8, seed: int = 12345) -> DataFrame:
+    """Every row with ``is_train``.
+
+    ``method="hash"`` (default) uses the seeded hash of the (user, movie) pair: repeats of a
+    pair stay on one side and the split is the same on any cluster. ``"random"`` draws a
+    seeded uniform number per row, like ``randomSplit``; it depends on the partitioning.
+    """
+    if method == "hash":
+        return ratings.withColumn("is_train", is_train(F.col("userId"), F.col("movieId")))
+    if method == "random":
+        return ratings.withColumn("is_train", F.rand(seed) < F.lit(train))
+    raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
 
 
 def train_side(ratings: DataFrame) -> DataFrame:

@@ -53,3 +53,15 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return to_lines(reader.load(folder).select("value", "_metadata"), folder)
+
+
+def read_ratings_csv(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """Batch-load the ratings CSV files under ``folder``: ``source, line_no`` and typed fields."""
+    from marquee.operators.records import read_ratings_lines
+    return read_ratings_lines(read_lines(spark, folder), on_error)
+
+
+def read_movies_csv(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+    """Batch-load the movies CSV files under ``folder``: ``source, line_no`` and typed fields."""
+    from marquee.operators.records import read_movies_lines
+    return read_movies_lines(read_lines(spark, folder), on_error)

@@ -52,3 +52,9 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def to_console(stream: DataFrame, checkpoint: str, rows: int = 20) -> StreamingQuery:
+    """Print the rows of each micro-batch (append mode), for watching a feed by eye."""
+    writer = stream.writeStream.format("console").outputMode("append").option("numRows", rows)
+    return start(writer, checkpoint, available_now=False)

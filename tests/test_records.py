@@ -140,3 +140,19 @@ def test_to_store_ids_are_fresh_uuids(spark, small_dir):
     assert len(set(ids)) == len(ids) and all(len(i) == 36 and i[14] == "4" for i in ids)
     assert len(rows) == P.parse_rating_lines(spark, small_dir).count()
     assert rows_of(P.movies_to_store(spark, small_dir).drop("id")) is not None
+
+
+def test_fail_mode_stops_at_invalid_line(spark):
+    # Made-up lines: one header, one valid, one invalid.
+    lines = spark.createDataFrame([("f", 1, "userId,movieId,rating,timestamp"), ("f", 2, "1,2,3.0,4"),
+                                   ("f", 3, "1,2,x,4")], "source string, line_no bigint, line string")
+    with pytest.raises(Exception, match="Invalid record: 1,2,x,4"):
+        rec.parse_rating_lines(lines, on_error="fail").collect()
+    ok = lines.where("line_no < 3")
+    assert [tuple(r) for r in rec.parse_rating_lines(ok, on_error="fail").collect()] == [(1, 2, 3.0, 4)]
+
+
+def test_cast_ratings_by_name(spark):
+    df = spark.createDataFrame([("4.5", "5", "3", "99"), ("x", "5", "3", "99")],
+                               "rating string, userId string, movieId string, timestamp string")
+    assert [tuple(r) for r in rec.cast_ratings(df).collect()] == [(5, 3, 4.5, 99), (5, 3, None, 99)]

@@ -128,3 +128,14 @@ def test_start_requires_checkpoint_per_query(spark):
               f"{work}/ck")
     S.run(q)
     assert spark.sql("SELECT count(*) FROM lines_probe").first()[0] == 1
+
+
+def test_folder_csv_reader_equals_line_table(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/rating_lines.parquet")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for src in [r.source for r in lines.select("source").distinct().collect()]:
+        rows = lines.where(F.col("source") == src).orderBy("line_no").collect()
+        _write(os.path.dirname(f"{work}/{src}"), os.path.basename(src), "".join(r.line + "\n" for r in rows))
+    got = files.read_ratings_csv(spark, work)
+    want = rec.read_ratings_lines(lines)
+    assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)

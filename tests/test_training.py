@@ -92,3 +92,19 @@ def test_factor_rows_shape(spark, small_dir):
     kinds = {r.kind for r in model.factor_rows().select("kind").distinct().collect()}
     assert kinds == {"user", "movie"}
     assert model.factor_rows().where(F.size("features") != 10).count() == 0
+
+
+def test_rmse_matches_spark_evaluator(spark, small_dir):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    pairs = S.pair_predictions(M.ratings(spark, small_dir), M.factor_model(spark, small_dir))
+    ours = S.rmse(pairs).first()["rmse"]
+    theirs = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(
+        pairs.withColumn("prediction", F.col("prediction").cast("double")))
+    assert abs(ours - theirs) < 1e-9
+
+
+def test_random_split_is_disjoint_and_whole(spark, small_dir):
+    rows = S.split_ratings(M.ratings(spark, small_dir), method="random")
+    n = rows.count()
+    train = rows.where("is_train").count()
+    assert 0.7 * n < train < 0.9 * n and rows.where("is_train IS NULL").count() == 0
