@@ -157,7 +157,9 @@ def extract_user_ids(messages: DataFrame) -> DataFrame:
 def hourly_message_counts(messages: DataFrame) -> DataFrame:
     """Messages and valid messages per topic and hour of broker time (UTC), late ones included."""
     valid = message_reason(F.col("topic"), F.col("value")).isNull()
-    return (messages.groupBy("topic", F.date_trunc("hour", F.col("timestamp")).alias("hour"))
+    # Truncate on epoch seconds so the hour is a UTC hour whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("timestamp")) / 3600) * 3600)
+    return (messages.groupBy("topic", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(valid).alias("valid")))
 
 

@@ -206,13 +206,13 @@ def extract_user_ids(spark: SparkSession, root: str) -> DataFrame:
 
 HOURLY_MESSAGE_COUNTS_SQL = f"""
 SELECT topic, hour, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS valid FROM (
-  SELECT topic, date_trunc('hour', timestamp) AS hour, reason
+  SELECT topic, date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS hour, reason
   FROM ({_rating_rule_sql(_RATINGS_MESSAGES, 'topic, timestamp', _MSG_TEXT)})
   UNION ALL
-  SELECT topic, date_trunc('hour', timestamp), reason
+  SELECT topic, date_trunc('hour', timestamp AT TIME ZONE 'UTC'), reason
   FROM ({_movie_rule_sql("(SELECT * FROM topic_messages WHERE topic = 'movies')", 'topic, timestamp', _MSG_TEXT)})
   UNION ALL
-  SELECT topic, date_trunc('hour', timestamp), 'other' FROM topic_messages
+  SELECT topic, date_trunc('hour', timestamp AT TIME ZONE 'UTC'), 'other' FROM topic_messages
   WHERE topic NOT IN ('ratings', 'movies'))
 GROUP BY topic, hour
 """
