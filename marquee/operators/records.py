@@ -119,7 +119,7 @@ def decode_movie_messages(messages: DataFrame) -> DataFrame:
 
 
 def message_reason(topic: F.Column, value: F.Column) -> F.Column:
-    """The record-rule verdict of a message of either topic (null when valid)."""
+    """The record-rule outcome of a message of either topic (null when valid)."""
     text = R.strip_record(R.text_of(value), drop_cr=False)
     return (F.when(topic == F.lit(schemas.RATINGS_TOPIC), R.rating_record(text)["reason"])
             .when(topic == F.lit(schemas.MOVIES_TOPIC), R.movie_record(text)["reason"]))

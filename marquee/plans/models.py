@@ -27,7 +27,7 @@ def model_home(spark: SparkSession) -> str:
     return spark.conf.get("marquee.model.path", None) or f"{session.checkpoint_root(spark)}/marquee/models"
 
 
-# Reference SQL (DuckDB). The split keeps a row for training when the md5 prefix of
+# Check SQL (DuckDB). The split keeps a row for training when the md5 prefix of
 # '12345:<userId>:<movieId>' is below cccccccd.
 _TRAIN = "substr(md5('12345:' || user_id || ':' || movie_id), 1, 8) < 'cccccccd'"
 _FINITE = "isfinite(rating)"

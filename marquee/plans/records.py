@@ -9,7 +9,7 @@ from marquee.operators import analytics as A
 from marquee.operators import records as rec
 from marquee.sources import tables as tbl
 
-# Reference SQL (DuckDB) pieces for the record rules. ``text`` is the record after one
+# Check SQL (DuckDB) pieces for the record rules. ``text`` is the record after one
 # trailing CR (file lines only) and all trailing commas are dropped.
 _INT = "'[+-]?[0-9]+'"
 _DBL = "'[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)'"

@@ -26,7 +26,7 @@ from marquee.streaming import ingest
 from marquee.streaming import scoring as sc
 
 
-# Reference SQL (DuckDB): a stream's final result equals the batch result over the whole topic.
+# Check SQL (DuckDB): a stream's final result equals the batch result over the whole topic.
 USER_FEED_SQL = R.EXTRACT_USER_IDS_SQL
 STREAM_USER_ACTIVITY_SQL = f"SELECT userId, count(*) AS cnt FROM ({R.DECODE_RATING_MESSAGES_SQL}) GROUP BY userId"
 SCORE_TOPIC_STREAM_SQL = f"""
