@@ -14,7 +14,7 @@ def _ratings(spark: SparkSession, root: str) -> DataFrame:
     return rec.ratings_from_store(tbl.stored_ratings(spark, root))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the audience report.
+# Check SQL (DuckDB, tables as views under their names) for the audience report.
 MOVIE_RATING_REPORT_SQL = """
 SELECT r.movie_id AS movieId, c.title, max(r.rating) AS maxr, min(r.rating) AS minr,
        count(DISTINCT r.user_id) AS cntu
