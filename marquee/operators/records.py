@@ -85,6 +85,24 @@ def invalid_movie_lines(lines: DataFrame) -> DataFrame:
     return bad.select("source", "line_no", "line", F.col("_m.reason").alias("reason"))
 
 
+def quarantine_summary(ratings_lines: DataFrame, movies_lines: DataFrame) -> DataFrame:
+    """Rejected lines per file and reason, next to each file's data-line count.
+
+    ``kind`` is ``ratings`` or ``movies``; ``lines`` counts the file's non-header lines and
+    ``rejected`` those failing the rule for ``reason``. Files without rejects do not appear.
+    """
+    def summary(parsed: DataFrame, field: str, kind: str) -> DataFrame:
+        reason = F.col(f"{field}.reason")
+        per_file = parsed.where(reason.isNull() | (reason != "header")).groupBy("source").agg(
+            F.count(F.lit(1)).alias("lines"))
+        bad = parsed.where(reason.isNotNull() & (reason != "header")).groupBy(
+            "source", reason.alias("reason")).agg(F.count(F.lit(1)).alias("rejected"))
+        return bad.join(per_file, "source").select(F.lit(kind).alias("kind"), "source", "reason", "rejected", "lines")
+
+    return summary(_rating_lines(ratings_lines), "_r", "ratings").unionByName(
+        summary(_movie_lines(movies_lines), "_m", "movies"))
+
+
 def drop_header_lines(lines: DataFrame, header: str = schemas.RATINGS_HEADER) -> DataFrame:
     """Lines other than the exact header (one trailing CR ignored); all else kept unchanged."""
     text = F.regexp_replace(F.col("line"), "\r\\z", "")

@@ -312,3 +312,21 @@ def movie_report_from_files(spark: SparkSession, root: str) -> DataFrame:
     ratings = rec.parse_rating_lines(tbl.rating_lines(spark, root))
     movies = rec.parse_movie_lines(tbl.movie_lines(spark, root))
     return A.movie_rating_report(ratings, movies)
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH r AS ({_rating_rule_sql('rating_lines', 'source, line_no, line', _LINE_TEXT)}),
+m AS ({_movie_rule_sql('movie_lines', 'source, line_no, line', _LINE_TEXT)}),
+both_kinds AS (SELECT 'ratings' AS kind, source, reason FROM r UNION ALL SELECT 'movies', source, reason FROM m)
+SELECT b.kind, b.source, b.reason, count(*) AS rejected, any_value(t.lines) AS lines
+FROM both_kinds b JOIN (SELECT kind, source, count(*) AS lines FROM both_kinds
+                        WHERE reason IS NULL OR reason <> 'header' GROUP BY kind, source) t
+  ON t.kind = b.kind AND t.source = b.source
+WHERE b.reason IS NOT NULL AND b.reason <> 'header'
+GROUP BY b.kind, b.source, b.reason
+"""
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected ratings and movies lines per file and reason, with each file's line count."""
+    return rec.quarantine_summary(tbl.rating_lines(spark, root), tbl.movie_lines(spark, root))

@@ -130,3 +130,13 @@ def publish_movies_topic(spark: SparkSession, root: str) -> DataFrame:
     topics = Topics(log_path=f"{session.work_dir(spark, 'publish_movies_topic')}/topics")
     publish(rec.encode_movies(tbl.movie_catalog(spark, root)), topics, schemas.MOVIES_TOPIC, partitions=2)
     return read_topic(spark, topics, schemas.MOVIES_TOPIC).select("topic", "key", "value")
+
+
+STREAM_HOURLY_MESSAGE_COUNTS_SQL = R.HOURLY_MESSAGE_COUNTS_SQL
+
+
+def stream_hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages and valid messages per topic and broker hour, kept up to date by a stream."""
+    work = session.work_dir(spark, "stream_hourly_message_counts")
+    run(agg.stream_hourly_message_counts(spark, topic_log(root), f"{work}/out", f"{work}/checkpoint"))
+    return agg.read_hourly_message_counts(spark, f"{work}/out")

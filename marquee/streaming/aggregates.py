@@ -91,3 +91,30 @@ def read_scored_rmse(spark: SparkSession, output: str) -> DataFrame:
     rows = F.coalesce(F.col("t.rows"), F.lit(0)).cast("bigint")
     rmse = F.when(rows > 0, F.sqrt(F.col("t.sse") / rows))
     return last.select(rows.alias("rows"), rmse.alias("rmse"))
+
+
+def stream_hourly_message_counts(spark: SparkSession, topics: Topics, output: str, checkpoint: str,
+                                 topic_names: tuple[str, ...] = ("ratings", "movies"),
+                                 max_files_per_trigger: int | None = None,
+                                 available_now: bool = True) -> StreamingQuery:
+    """Keep messages and valid messages per topic and UTC hour of broker time.
+
+    No watermark: a message arriving hours late still lands in its own hour. The state is one
+    row per (topic, hour), so it grows by 24 rows per topic and day.
+    """
+    from functools import reduce
+
+    streams = [stream_topic(spark, topics, t, "earliest", max_files_per_trigger) for t in topic_names]
+    messages = reduce(lambda a, b: a.unionByName(b), streams)
+    counts = rec.hourly_message_counts(messages)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        write_log_batch(changed, output, batch_id)
+
+    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def read_hourly_message_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``topic, hour, messages, valid`` from ``stream_hourly_message_counts``."""
+    log = read_log(spark, output, "topic string, hour timestamp, messages bigint, valid bigint")
+    return latest_per_key(log, ["topic", "hour"]).drop("batch_id")

@@ -29,6 +29,7 @@ CASES = [
     ("movies_from_store", P.movies_from_store, P.MOVIES_FROM_STORE_SQL),
     ("training_triples", P.training_triples, P.TRAINING_TRIPLES_SQL),
     ("movie_report_from_files", P.movie_report_from_files, P.MOVIE_REPORT_FROM_FILES_SQL),
+    ("quarantine_summary", P.quarantine_summary, P.QUARANTINE_SUMMARY_SQL),
 ]
 
 

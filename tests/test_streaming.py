@@ -28,6 +28,7 @@ CASES = [
     ("stream_user_recommendations", S.stream_user_recommendations, S.STREAM_USER_RECOMMENDATIONS_SQL),
     ("publish_ratings_topic", S.publish_ratings_topic, S.PUBLISH_RATINGS_TOPIC_SQL),
     ("publish_movies_topic", S.publish_movies_topic, S.PUBLISH_MOVIES_TOPIC_SQL),
+    ("stream_hourly_message_counts", S.stream_hourly_message_counts, S.STREAM_HOURLY_MESSAGE_COUNTS_SQL),
 ]
 
 
