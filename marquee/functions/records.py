@@ -125,9 +125,15 @@ def leading_user_id(text: Column) -> Column:
     return to_int(F.substring_index(text, ",", 1))
 
 
-def csv_field(value: Column) -> Column:
-    """One field as RFC 4180 text: quoted, inner quotes doubled, only when it must be."""
+def csv_field(value: Column, quote_empty: bool = False) -> Column:
+    """One field as RFC 4180 text: quoted, inner quotes doubled, only when it must be.
+
+    ``quote_empty`` writes an empty value as ``""``; the last field of a record needs it when
+    trailing commas are dropped on reading.
+    """
     s = value.cast("string")
+    if quote_empty:
+        return F.when(s == F.lit(""), F.lit('""')).otherwise(csv_field(value))
     return F.when(
         s.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))
     ).otherwise(s)
@@ -146,7 +152,10 @@ def encode_rating(user: Column, movie: Column, rating: Column, ts: Column) -> Co
 
 
 def encode_movie(movie: Column, title: Column, genres: Column) -> Column:
-    """``movieId,title,genres,`` as UTF-8 bytes: RFC 4180 fields and one trailing comma."""
+    """``movieId,title,genres,`` as UTF-8 bytes: RFC 4180 fields and one trailing comma.
+
+    An empty genres field is written ``""``: bare, it would be lost with the trailing commas.
+    """
     text = F.concat(csv_field(movie), F.lit(","), csv_field(title), F.lit(","),
-                    csv_field(genres), F.lit(","))
+                    csv_field(genres, quote_empty=True), F.lit(","))
     return F.encode(text, "UTF-8")

@@ -243,7 +243,8 @@ def _csv_field_sql(col: str) -> str:
 
 ENCODE_MOVIES_SQL = f"""
 SELECT movie_id AS movieId, NULL::BLOB AS key,
-       encode(movie_id || ',' || {_csv_field_sql('title')} || ',' || {_csv_field_sql('genres')} || ',') AS value
+       encode(movie_id || ',' || {_csv_field_sql('title')} || ',' ||
+              CASE WHEN genres = '' THEN '""' ELSE {_csv_field_sql('genres')} END || ',') AS value
 FROM movie_catalog
 """
 
