@@ -108,3 +108,22 @@ def test_factor_model_rank_read_from_rows(spark, small_dir):
     model = from_tables(spark.read.parquet(f"{small_dir}/user_factors.parquet"),
                         spark.read.parquet(f"{small_dir}/movie_factors.parquet"))
     assert model.rank == 10
+
+
+def test_hot_key_detection_finds_the_guest_account(spark, mid_dir):
+    from marquee.operators.joins import hot_keys
+    ratings = M.ratings(spark, mid_dir)
+    hot = hot_keys(ratings, "userId", share=0.05, sample_fraction=0.5)
+    assert 0 in hot and len(hot) <= 20
+
+
+def test_salted_join_with_detected_keys_equals_plain_join(spark, mid_dir):
+    from marquee.operators.joins import join_dimension
+    ratings = M.ratings(spark, mid_dir)
+    movies = spark.read.parquet(f"{mid_dir}/movie_factors.parquet").select(
+        F.col("id").cast("int").alias("_mid"), "features")
+    salted = join_dimension(ratings, movies, "movieId", "_mid", "inner", max_broadcast_bytes=0, salt_buckets=4)
+    plain = ratings.join(movies, ratings.movieId == movies._mid, "inner")
+    cols = ["userId", "movieId", "rating", "timestamp", "_mid"]
+    assert salted.count() == plain.count()
+    assert salted.select(cols).exceptAll(plain.select(cols)).count() == 0
