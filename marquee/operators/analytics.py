@@ -137,14 +137,14 @@ def duplicate_rating_records(ratings: DataFrame) -> DataFrame:
 def rerated_pairs(ratings: DataFrame) -> DataFrame:
     """Pairs rated at two or more distinct times, with the first and the latest rating.
 
-    Rows sharing the first (or latest) time resolve to the largest rating, NaN highest:
-    ``max(struct(-timestamp, rating))`` picks the smallest time and then the largest rating.
+    Rows sharing a time first collapse to their largest rating (NaN highest); then each pair's
+    times are unique, so ``min_by`` / ``max_by`` over time pick the first and latest rating
+    exactly. Both steps are hash aggregations with map-side combining.
     """
-    agg = ratings.groupBy("userId", "movieId").agg(
-        F.count_distinct("timestamp").alias("times"),
-        F.max(F.struct((-F.col("timestamp")).alias("t"), F.col("rating").alias("r"))).alias("first"),
-        F.max(F.struct(F.col("timestamp").alias("t"), F.col("rating").alias("r"))).alias("latest"),
+    per_time = ratings.groupBy("userId", "movieId", "timestamp").agg(F.max("rating").alias("r"))
+    pairs = per_time.groupBy("userId", "movieId").agg(
+        F.count(F.lit(1)).alias("times"),
+        F.min_by("r", "timestamp").alias("first_rating"),
+        F.max_by("r", "timestamp").alias("latest_rating"),
     )
-    return agg.where(F.col("times") >= 2).select(
-        "userId", "movieId", "times", F.col("first.r").alias("first_rating"),
-        F.col("latest.r").alias("latest_rating"))
+    return pairs.where(F.col("times") >= 2)
