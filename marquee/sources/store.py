@@ -2,9 +2,9 @@
 
 A store is a root folder holding ``ratings/`` and ``movies/`` (plus ``quarantine/`` for
 rejected records), registered as tables ``<namespace>.ratings`` and ``<namespace>.movies``.
-Every write goes to its own sub-folder named after the writer and a batch number and
-replaces that sub-folder, so re-running a batch (a streaming retry after a failure, say)
-rewrites the same rows instead of adding them twice. Tables read every sub-folder.
+Writes follow ``sources.batches``: each batch lands in a write-once folder committed by a
+marker, and readers take one committed attempt per batch, so re-running a batch (a
+streaming retry after a failure, say) never adds its rows twice.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marquee import schemas
-from marquee.sources import fs
+from marquee.sources import batches
 
 TABLE_SCHEMAS = {"ratings": schemas.STORED_RATINGS, "movies": schemas.STORED_MOVIES}
 
@@ -46,14 +46,15 @@ def _ddl(schema: T.StructType) -> str:
 def ensure_tables(spark: SparkSession, store: Store) -> None:
     """Create the namespace and both tables if they are absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{store.namespace}` LOCATION '{store.path('_catalog')}'")
+    # SQL users reading through the catalog see every attempt folder; jobs read with ``read``.
     for table, schema in TABLE_SCHEMAS.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{store.namespace}`.`{table}` ({_ddl(schema)}) USING parquet "
                   f"OPTIONS (recursiveFileLookup 'true') LOCATION '{store.path(table)}'")
 
 
 def write_batch(df: DataFrame, store: Store, table: str, writer: str, batch_id: int) -> None:
-    """Replace the rows of batch ``batch_id`` of ``writer`` in ``table``."""
-    df.write.mode("overwrite").parquet(f"{store.path(table)}/{writer}-{batch_id:012d}")
+    """Write batch ``batch_id`` of ``writer`` to ``table``; a repeated batch is read once."""
+    batches.write_attempt(df, store.path(table), writer, batch_id)
 
 
 def append(df: DataFrame, store: Store, table: str) -> None:
@@ -64,10 +65,7 @@ def append(df: DataFrame, store: Store, table: str) -> None:
 def read(spark: SparkSession, store: Store, table: str) -> DataFrame:
     """Every row of ``table``; empty when nothing was written yet."""
     schema = TABLE_SCHEMAS.get(table, QUARANTINE_SCHEMA)
-    path = store.path(table)
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    return batches.read_committed(spark, store.path(table), schema)
 
 
 def quarantine(df: DataFrame, store: Store, kind: str, writer: str, batch_id: int) -> None:

@@ -1,8 +1,8 @@
 """Batch-keyed change logs: the sink behind every ``foreachBatch`` query.
 
-A change log is a folder of per-batch Parquet sub-folders. Writing batch ``n`` replaces
-sub-folder ``n`` (so a replay is harmless) and stamps rows with ``batch_id``; readers take,
-for each key, the rows of the newest batch that wrote the key.
+A change log is a folder of write-once batch folders (``sources.batches``): a replayed batch
+is read once, and rows carry ``batch_id``. Readers take, for each key, the rows of the newest
+batch that wrote the key.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marquee.sources import fs
+from marquee.sources.batches import read_committed, write_attempt
 
 
 def writer_name(checkpoint: str) -> str:
@@ -22,17 +22,13 @@ def writer_name(checkpoint: str) -> str:
 
 
 def write_log_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace batch ``batch_id`` of the change log at ``path``."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-        f"{path.rstrip('/')}/batch-{batch_id:012d}")
+    """Write batch ``batch_id`` of the change log at ``path``."""
+    write_attempt(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, "batch", batch_id)
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every row ever written to the change log (``schema`` plus ``batch_id``)."""
-    full = f"{schema}, batch_id bigint"
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("recursiveFileLookup", True).parquet(path)
+    return read_committed(spark, path, f"{schema}, batch_id bigint")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:

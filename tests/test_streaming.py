@@ -140,3 +140,16 @@ def test_folder_csv_reader_equals_line_table(spark, small_dir):
     got = files.read_ratings_csv(spark, work)
     want = rec.read_ratings_lines(lines)
     assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)
+
+
+def test_repeated_batch_is_read_once_and_partial_attempt_never(spark):
+    from marquee.sources import batches
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    batches.write_attempt(rows, f"{work}/t", "w", 0)
+    batches.write_attempt(rows, f"{work}/t", "w", 0)
+    batches.write_attempt(rows.limit(1), f"{work}/t", "w", 1)
+    # An attempt whose data was written but which never got its commit marker.
+    rows.write.parquet(f"{work}/t/w-000000000002-0123456789ab")
+    got = sorted(tuple(r) for r in batches.read_committed(spark, f"{work}/t", "k int, v string").collect())
+    assert len(got) == 3 and got.count((1, "a")) == 2
