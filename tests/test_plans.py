@@ -65,3 +65,12 @@ def test_rating_encoding_round_trips(spark, rows):
         bu, bm, bx, bt = back[str(i)]
         assert (bu, bm, bt) == (u, m, t)
         assert (bx != bx and x != x) or bx == x
+
+
+def test_command_line_finds_every_plan_job():
+    from marquee.__main__ import find_job
+    for name in ("movie_rating_report", "parse_rating_lines", "holdout_rmse", "answer_requests",
+                 "ingest_ratings_topic", "train_evaluate_from_store"):
+        assert callable(find_job(name))
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
