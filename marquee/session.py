@@ -29,10 +29,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 # Settings worth having for these jobs on any cluster: adaptive execution re-plans joins and
-# partition counts at run time and splits skewed shuffle partitions.
+# partition counts at run time and splits skewed shuffle partitions; 256 MB shuffle
+# partitions keep aggregation and sort buffers well inside executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for jobs reading ``input_bytes``.
+
+    One partition per ``partition_bytes`` of input, so the largest shuffle (a full pass over
+    the ratings) has partitions of roughly that size; adaptive execution then merges small
+    ones. 100 TB of ratings gives about 400,000 partitions.
+    """
+    return max(minimum, -(-int(input_bytes) // partition_bytes))
