@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     job = find_job(args.job)
-    builder = SparkSession.builder.appName(f"marquee-{args.job}")
+    builder = SparkSession.builder.appName(f"marquee-{args.job}").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:

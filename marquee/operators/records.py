@@ -15,14 +15,32 @@ from marquee import schemas
 from marquee.functions import records as R
 
 
+def evaluated_once(df: DataFrame, name: str, record) -> DataFrame:
+    """``df`` with struct column ``name`` = ``record``, computed once per row.
+
+    Filter such frames with ``rows_where``. A filter over a plain projection is pushed below
+    it with the projection's expressions copied into the condition, where common
+    subexpressions are not shared, so the record rule would run again (four times slower on
+    ratings lines). The partition id added here is a cheap nondeterministic column: the
+    optimizer does not push filters through a projection holding one, so the rule runs once,
+    in the projection, where repeated parts (the split, the trims) are computed once.
+    """
+    return df.select("*", record.alias(name), F.spark_partition_id().alias("_part"))
+
+
+def rows_where(parsed: DataFrame, condition) -> DataFrame:
+    """Filter a frame made by ``evaluated_once`` without re-evaluating its record rule."""
+    return parsed.where(condition & (F.col("_part") >= 0)).drop("_part")
+
+
 def _rating_lines(lines: DataFrame, drop_cr: bool = True) -> DataFrame:
     text = R.strip_record(F.coalesce(F.col("line"), F.lit("")), drop_cr)
-    return lines.withColumn("_r", R.rating_record(text))
+    return evaluated_once(lines, "_r", R.rating_record(text))
 
 
 def _movie_lines(lines: DataFrame, drop_cr: bool = True) -> DataFrame:
     text = R.strip_record(F.coalesce(F.col("line"), F.lit("")), drop_cr)
-    return lines.withColumn("_m", R.movie_record(text))
+    return evaluated_once(lines, "_m", R.movie_record(text))
 
 
 RATING_FIELDS = ("userId", "movieId", "rating", "timestamp")
@@ -34,7 +52,7 @@ def _fail_on_invalid(parsed: DataFrame, field: str) -> DataFrame:
     reason = F.col(f"{field}.reason")
     bad = reason.isNotNull() & (reason != F.lit("header"))
     check = F.when(bad, F.raise_error(F.concat(F.lit("Invalid record: "), F.col("line"))))
-    return parsed.where(check.isNull())
+    return parsed.where(check.isNull() & (F.col("_part") >= 0))
 
 
 def _valid(parsed: DataFrame, field: str, on_error: str) -> DataFrame:
@@ -42,7 +60,7 @@ def _valid(parsed: DataFrame, field: str, on_error: str) -> DataFrame:
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
     if on_error == "fail":
         parsed = _fail_on_invalid(parsed, field)
-    return parsed.where(F.col(f"{field}.reason").isNull())
+    return rows_where(parsed, F.col(f"{field}.reason").isNull())
 
 
 def read_ratings_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -63,7 +81,7 @@ def parse_rating_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 def invalid_rating_lines(lines: DataFrame) -> DataFrame:
     """Every non-header ratings line that fails the rule: ``source, line_no, line, reason``."""
     parsed = _rating_lines(lines)
-    bad = parsed.where(F.col("_r.reason").isNotNull() & (F.col("_r.reason") != "header"))
+    bad = rows_where(parsed, F.col("_r.reason").isNotNull() & (F.col("_r.reason") != "header"))
     return bad.select("source", "line_no", "line", F.col("_r.reason").alias("reason"))
 
 
@@ -81,7 +99,7 @@ def parse_movie_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 def invalid_movie_lines(lines: DataFrame) -> DataFrame:
     """Every non-header movies line that fails the rule: ``source, line_no, line, reason``."""
     parsed = _movie_lines(lines)
-    bad = parsed.where(F.col("_m.reason").isNotNull() & (F.col("_m.reason") != "header"))
+    bad = rows_where(parsed, F.col("_m.reason").isNotNull() & (F.col("_m.reason") != "header"))
     return bad.select("source", "line_no", "line", F.col("_m.reason").alias("reason"))
 
 
@@ -93,9 +111,9 @@ def quarantine_summary(ratings_lines: DataFrame, movies_lines: DataFrame) -> Dat
     """
     def summary(parsed: DataFrame, field: str, kind: str) -> DataFrame:
         reason = F.col(f"{field}.reason")
-        per_file = parsed.where(reason.isNull() | (reason != "header")).groupBy("source").agg(
+        per_file = rows_where(parsed, reason.isNull() | (reason != "header")).groupBy("source").agg(
             F.count(F.lit(1)).alias("lines"))
-        bad = parsed.where(reason.isNotNull() & (reason != "header")).groupBy(
+        bad = rows_where(parsed, reason.isNotNull() & (reason != "header")).groupBy(
             "source", reason.alias("reason")).agg(F.count(F.lit(1)).alias("rejected"))
         return bad.join(per_file, "source").select(F.lit(kind).alias("kind"), "source", "reason", "rejected", "lines")
 
@@ -123,16 +141,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def decode_rating_messages(messages: DataFrame) -> DataFrame:
     """Valid ratings-topic messages as typed ratings with ``partition, offset``."""
     text = R.strip_record(R.text_of(F.col("value")), drop_cr=False)
-    parsed = _topic(messages, schemas.RATINGS_TOPIC).withColumn("_r", R.rating_record(text))
-    return parsed.where(F.col("_r.reason").isNull()).select(
+    parsed = evaluated_once(_topic(messages, schemas.RATINGS_TOPIC), "_r", R.rating_record(text))
+    return rows_where(parsed, F.col("_r.reason").isNull()).select(
         "partition", "offset", *[F.col(f"_r.{f}").alias(f) for f in RATING_FIELDS])
 
 
 def decode_movie_messages(messages: DataFrame) -> DataFrame:
     """Valid movies-topic messages as typed movies with ``partition, offset``."""
     text = R.strip_record(R.text_of(F.col("value")), drop_cr=False)
-    parsed = _topic(messages, schemas.MOVIES_TOPIC).withColumn("_m", R.movie_record(text))
-    return parsed.where(F.col("_m.reason").isNull()).select(
+    parsed = evaluated_once(_topic(messages, schemas.MOVIES_TOPIC), "_m", R.movie_record(text))
+    return rows_where(parsed, F.col("_m.reason").isNull()).select(
         "partition", "offset", *[F.col(f"_m.{f}").alias(f) for f in MOVIE_FIELDS])
 
 
@@ -145,15 +163,16 @@ def message_reason(topic: F.Column, value: F.Column) -> F.Column:
 
 def invalid_topic_records(messages: DataFrame) -> DataFrame:
     """Every message of either topic that is neither valid nor a header, with the reason."""
-    tagged = messages.select("topic", "partition", "offset", R.text_of(F.col("value")).alias("line"),
-                             message_reason(F.col("topic"), F.col("value")).alias("reason"))
-    return tagged.where(F.col("reason").isNotNull() & (F.col("reason") != "header"))
+    tagged = evaluated_once(messages.select("topic", "partition", "offset", R.text_of(F.col("value")).alias("line"),
+                                            "value"), "reason", message_reason(F.col("topic"), F.col("value")))
+    bad = rows_where(tagged, F.col("reason").isNotNull() & (F.col("reason") != "header"))
+    return bad.select("topic", "partition", "offset", "line", "reason")
 
 
 def parse_score_requests(messages: DataFrame) -> DataFrame:
     """Scoring requests from ratings messages: ``partition, offset, userId, movieId, timeStamp``."""
-    req = _topic(messages, schemas.RATINGS_TOPIC).withColumn("_q", R.request_record(R.text_of(F.col("value"))))
-    return req.where(F.col("_q").isNotNull()).select(
+    req = evaluated_once(_topic(messages, schemas.RATINGS_TOPIC), "_q", R.request_record(R.text_of(F.col("value"))))
+    return rows_where(req, F.col("_q").isNotNull()).select(
         "partition", "offset", "_q.userId", "_q.movieId", "_q.timeStamp")
 
 
