@@ -61,3 +61,23 @@ def test_approx_summary_and_quantiles(spark, mid_dir):
         target = q * len(cnts)
         ranks = [i for i, c in enumerate(cnts, 1) if c == v]
         assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * len(cnts) + 1
+
+
+def test_positions_are_consecutive_across_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.ordering import with_position
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        df = spark.range(3000).select(F.col("id").cast("int").alias("movieId"),
+                                      (F.col("id") % 7).alias("cntu"))
+        ordered = with_position(df, (F.desc("cntu"), F.asc("movieId")))
+        assert ordered.rdd.getNumPartitions() > 1
+        got = sorted((r.position, r.movieId) for r in ordered.collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    want = sorted(range(3000), key=lambda i: (-(i % 7), i))
+    assert got == [(p + 1, m) for p, m in enumerate(want)]
