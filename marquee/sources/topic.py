@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.sources import fs
 
 
 @dataclass(frozen=True)
@@ -85,10 +86,11 @@ def publish(messages: DataFrame, topics: Topics, topic: str, partitions: int = 6
         writer.save()
         return
     spark = messages.sparkSession
-    try:
+    folder = topics.log_path.rstrip("/*")
+    if fs.exists(spark, folder) and fs.list_names(spark, folder):
         existing = read_topic(spark, topics, topic).groupBy("partition").agg(
             (F.max("offset") + 1).alias("_base"))
-    except Exception:
+    else:
         existing = spark.createDataFrame([], "partition int, _base bigint")
     spread = messages.select("key", "value").repartition(partitions)
     numbered = spread.select(
@@ -99,6 +101,5 @@ def publish(messages: DataFrame, topics: Topics, topic: str, partitions: int = 6
         "key", "value", F.lit(topic).alias("topic"), "partition",
         (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_local")).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
-    folder = topics.log_path.rstrip("/*")
-    out.write.mode("append").parquet(f"{folder}/{topic}-{uuid.uuid4().hex[:12]}")
+    out.write.parquet(f"{folder}/{topic}-{uuid.uuid4().hex[:12]}")
 

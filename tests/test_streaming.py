@@ -153,3 +153,20 @@ def test_repeated_batch_is_read_once_and_partial_attempt_never(spark):
     rows.write.parquet(f"{work}/t/w-000000000002-0123456789ab")
     got = sorted(tuple(r) for r in batches.read_committed(spark, f"{work}/t", "k int, v string").collect())
     assert len(got) == 3 and got.count((1, "a")) == 2
+
+
+def test_file_log_latest_skips_messages_already_there(spark):
+    import time as _time
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topics = Topics(log_path=f"{work}/log")
+    old = spark.createDataFrame([(None, b"1,2,3.0,4")], "key binary, value binary")
+    publish(old, topics, "ratings", partitions=1)
+    _time.sleep(1.1)
+    from marquee.sources.topic import stream_topic
+    stream = stream_topic(spark, topics, "ratings", starting_offsets="latest")
+    new = spark.createDataFrame([(None, b"5,6,7.0,8")], "key binary, value binary")
+    publish(new, topics, "ratings", partitions=1)
+    q = start(stream.select(F.col("value").cast("string").alias("v")).writeStream.format("memory")
+              .queryName("latest_probe"), f"{work}/ck")
+    S.run(q)
+    assert [r.v for r in spark.sql("SELECT v FROM latest_probe").collect()] == ["5,6,7.0,8"]
