@@ -227,13 +227,13 @@ def movies_from_store(stored: DataFrame) -> DataFrame:
 
 def ratings_to_store(ratings: DataFrame) -> DataFrame:
     """Canonical ratings with a fresh random UUID record id, in stored names and order."""
-    return ratings.select(F.expr("uuid()").alias("id"), F.col("userId").alias("user_id"),
+    return ratings.select(F.uuid().alias("id"), F.col("userId").alias("user_id"),
                           F.col("movieId").alias("movie_id"), "rating", "timestamp")
 
 
 def movies_to_store(movies: DataFrame) -> DataFrame:
     """Canonical movies with a fresh random UUID record id, in stored names and order."""
-    return movies.select(F.expr("uuid()").alias("id"), F.col("movieId").alias("movie_id"),
+    return movies.select(F.uuid().alias("id"), F.col("movieId").alias("movie_id"),
                          "title", "genres")
 
 
