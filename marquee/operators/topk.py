@@ -12,7 +12,8 @@ computed them. The job therefore never materialises score rows:
    order (the same arithmetic as a factor model's prediction), and keeps the k best per
    query row, ties broken by the smaller candidate id;
 4. when the candidate blocks fit a checked broadcast budget, all blocks of one query block
-   meet in one group and the final ranking is done there; otherwise each block pair yields
+   meet in one group and the final ranking is done there; otherwise the grid is a shuffle
+   join that copies the cheaper side to every block of the other, each block pair yields
    its partial top-k and a window over at most ``k * blocks`` rows per query merges them.
 """
 
@@ -133,7 +134,15 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
     if cand_bytes <= max_broadcast_bytes:
         grid = pairs.join(F.broadcast(c), "cb")
         return grid.groupBy("qb").applyInPandas(_top_k_all_blocks(k, rank), RESULT_SCHEMA)
-    grid = pairs.join(c, "cb")
+    # Beyond the budget the grid is a shuffle join; copy whichever side costs less to send to
+    # every block of the other (query blocks to each candidate block, or the reverse).
+    query_bytes = n_query * (4 * rank + 16)
+    if cand_blocks * query_bytes <= query_blocks * cand_bytes:
+        grid = pairs.join(c, "cb")
+    else:
+        spread = c.select("cb", "c_ids", "c_feats",
+                          F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("qb"))
+        grid = q.join(spread, "qb")
     partial = grid.groupBy("qb", "cb").applyInPandas(_top_k_block_pair(k, rank), RESULT_SCHEMA)
     order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("cid"))
     ranked = partial.drop("rank").withColumn("rank", F.row_number().over(order))

@@ -58,15 +58,17 @@ def _brute(q, c, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
-def test_top_k_ties_and_blocks(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes,query_block,candidate_block",
+                         [(64 << 20, 8, 7), (0, 8, 7), (0, 4, 20)])
+def test_top_k_ties_and_blocks(spark, broadcast_bytes, query_block, candidate_block):
     # Made-up factors with many exact ties and several blocks on both sides.
     rng = np.random.default_rng(3)
     q = [(i, [float(x) for x in rng.integers(-2, 3, 3)]) for i in range(37)]
     c = [(100 + j, [float(x) for x in rng.integers(-2, 3, 3)]) for j in range(53)]
     qdf = spark.createDataFrame(q, "id int, features array<float>")
     cdf = spark.createDataFrame(c, "id int, features array<float>")
-    got = topk.top_k(qdf, cdf, 4, 3, query_block=8, candidate_block=7, max_broadcast_bytes=broadcast_bytes)
+    got = topk.top_k(qdf, cdf, 4, 3, query_block=query_block, candidate_block=candidate_block,
+                     max_broadcast_bytes=broadcast_bytes)
     rows = sorted((r.qid, r.rank, r.cid, float(r.score)) for r in got.collect())
     assert rows == _brute(q, c, 4)
 
