@@ -148,3 +148,21 @@ def rerated_pairs(ratings: DataFrame) -> DataFrame:
         F.max_by("r", "timestamp").alias("latest_rating"),
     )
     return pairs.where(F.col("times") >= 2)
+
+
+def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per catalogue genre: ``ratings`` rows, distinct ``raters`` and distinct rated ``movies``.
+
+    Genres are the pipe-separated entries of a movie's ``genres``; a movie counts in each of
+    its genres. Ratings are first reduced to one row per (movie, user) with its row count, so
+    the join to the exploded catalogue (small: a few genres per movie) carries pairs rather
+    than raw rows; the distinct counts then combine partial results per genre.
+    """
+    pairs = ratings.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("_n"))
+    genres = movies.select("movieId", F.explode(F.split("genres", "[|]")).alias("genre")).distinct()
+    joined = pairs.join(genres, "movieId")
+    return joined.groupBy("genre").agg(
+        F.sum("_n").alias("ratings"),
+        F.count_distinct("userId").alias("raters"),
+        F.count_distinct("movieId").alias("movies"),
+    )

@@ -174,3 +174,16 @@ FROM per_time GROUP BY user_id, movie_id HAVING count(*) >= 2
 def rerated_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs rated at several times, with the first and the latest rating."""
     return A.rerated_pairs(_ratings(spark, root))
+
+
+GENRE_AUDIENCE_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movie_catalog)
+SELECT g.genre, count(*) AS ratings, count(DISTINCT r.user_id) AS raters, count(DISTINCT r.movie_id) AS movies
+FROM stored_ratings r JOIN g ON g.movie_id = r.movie_id
+GROUP BY g.genre
+"""
+
+
+def genre_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings, distinct raters and rated movies per catalogue genre."""
+    return A.genre_audience(_ratings(spark, root), tbl.movie_catalog(spark, root))

@@ -20,6 +20,7 @@ CASES = [
     ("duplicate_stored_movies", P.duplicate_stored_movies, P.DUPLICATE_STORED_MOVIES_SQL, False),
     ("duplicate_rating_records", P.duplicate_rating_records, P.DUPLICATE_RATING_RECORDS_SQL, False),
     ("rerated_pairs", P.rerated_pairs, P.RERATED_PAIRS_SQL, False),
+    ("genre_audience", P.genre_audience, P.GENRE_AUDIENCE_SQL, False),
 ]
 
 
