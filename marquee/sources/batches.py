@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.sources import fs
 
 MARKER = "_COMMITTED"
+SNAPSHOT = "snapshot"
 _NAME = re.compile(r"^(?P<writer>.+)-(?P<batch>[0-9]{12})-(?P<attempt>[0-9a-f]{12})$")
 
 
@@ -29,7 +30,11 @@ def write_attempt(df: DataFrame, path: str, writer: str, batch_id: int) -> str:
 
 
 def committed_folders(spark: SparkSession, path: str) -> list[str]:
-    """The first committed attempt of every (writer, batch) under ``path``."""
+    """The first committed attempt of every (writer, batch) under ``path``.
+
+    When a snapshot (writer ``snapshot``) folds a single-writer log up to batch ``n``, the
+    newest snapshot replaces every batch up to ``n``.
+    """
     root = path.rstrip("/")
     chosen: dict[tuple[str, str], str] = {}
     for name in fs.list_names(spark, root):
@@ -38,7 +43,12 @@ def committed_folders(spark: SparkSession, path: str) -> list[str]:
             continue
         if fs.exists(spark, f"{root}/{name}/{MARKER}"):
             chosen[(m["writer"], m["batch"])] = f"{root}/{name}"
-    return sorted(chosen.values())
+    snapshots = [(int(batch), folder) for (writer, batch), folder in chosen.items() if writer == SNAPSHOT]
+    if not snapshots:
+        return sorted(chosen.values())
+    covered, snapshot = max(snapshots)
+    later = [folder for (writer, batch), folder in chosen.items() if writer != SNAPSHOT and int(batch) > covered]
+    return sorted([snapshot, *later])
 
 
 def read_committed(spark: SparkSession, path: str, schema) -> DataFrame:

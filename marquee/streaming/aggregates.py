@@ -23,7 +23,9 @@ from marquee.operators import records as rec
 from marquee.operators.scoring import finite_rating, predict
 from marquee.sources import files
 from marquee.sources.topic import Topics, stream_topic
-from marquee.streaming.sinks import latest_per_key, read_log, start, write_log_batch
+from marquee.streaming.sinks import compact_log, latest_fold, latest_per_key, read_log, start, write_log_batch
+
+MOVIE_STATS_LOG = "movieId int, maxr double, minr double, new_raters bigint"
 
 
 def stream_movie_rating_stats(spark: SparkSession, folder: str, output: str, checkpoint: str,
@@ -46,11 +48,24 @@ def stream_movie_rating_stats(spark: SparkSession, folder: str, output: str, che
 
 def read_movie_rating_stats(spark: SparkSession, output: str) -> DataFrame:
     """Current ``movieId, maxr, minr, cntu`` from ``stream_movie_rating_stats``."""
-    log = read_log(spark, output, "movieId int, maxr double, minr double, new_raters bigint")
+    log = read_log(spark, output, MOVIE_STATS_LOG)
     return log.groupBy("movieId").agg(F.max("maxr").alias("maxr"), F.min("minr").alias("minr"),
                                       F.sum("new_raters").cast("bigint").alias("cntu"))
 
 
+def compact_movie_rating_stats(spark: SparkSession, output: str) -> int | None:
+    """Fold the movie statistics log into one snapshot row per movie."""
+    def fold(log: DataFrame) -> DataFrame:
+        return log.groupBy("movieId").agg(F.max("maxr").alias("maxr"), F.min("minr").alias("minr"),
+                                          F.sum("new_raters").cast("bigint").alias("new_raters"))
+    return compact_log(spark, output, MOVIE_STATS_LOG, fold)
+
+
+def compact_user_activity(spark: SparkSession, output: str) -> int | None:
+    """Fold the user activity log into its latest count per user."""
+    return compact_log(spark, output, "userId int, cnt bigint", latest_fold(["userId"]))
+
+
 def stream_user_activity(spark: SparkSession, topics: Topics, output: str, checkpoint: str,
                          starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marquee.sources.batches import read_committed, write_attempt
+from marquee.sources.batches import SNAPSHOT, read_committed, write_attempt
 
 
 def writer_name(checkpoint: str) -> str:
@@ -31,6 +31,29 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_committed(spark, path, f"{schema}, batch_id bigint")
 
 
+def compact_log(spark: SparkSession, path: str, schema: str, fold) -> int | None:
+    """Fold a change log into a snapshot so that readers skip the batches it covers.
+
+    ``fold`` turns the log rows (``schema`` plus ``batch_id``) into rows of ``schema`` that a
+    reader folds to the same result: the latest rows per key for latest-wins logs, partial
+    aggregates for additive ones. The snapshot covers the newest committed batch; a batch
+    still being written has a higher id and stays visible. Returns the covered batch id.
+    Safe to run while the stream runs; nothing is deleted.
+    """
+    log = read_log(spark, path, schema)
+    covered = log.agg(F.max("batch_id")).first()[0]
+    if covered is None:
+        return None
+    snapshot = fold(log.where(F.col("batch_id") <= covered)).withColumn("batch_id", F.lit(covered).cast("bigint"))
+    write_attempt(snapshot, path, SNAPSHOT, int(covered))
+    return int(covered)
+
+
+def latest_fold(keys: list[str]):
+    """A ``compact_log`` fold for latest-wins logs: the newest rows per key."""
+    return lambda log: latest_per_key(log, keys).drop("batch_id")
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
     """The rows holding the highest ``order`` for each key (all of them on a tie)."""
     w = Window.partitionBy(*keys)

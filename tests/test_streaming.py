@@ -170,3 +170,26 @@ def test_file_log_latest_skips_messages_already_there(spark):
               .queryName("latest_probe"), f"{work}/ck")
     S.run(q)
     assert [r.v for r in spark.sql("SELECT v FROM latest_probe").collect()] == ["5,6,7.0,8"]
+
+
+def test_compacted_log_reads_the_same(spark, mid_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = spark.read.parquet(f"{mid_dir}/rating_lines.parquet")
+    sources = [r.source for r in lines.select("source").distinct().orderBy("source").collect()]
+    half = len(sources) // 2
+    assert half >= 2
+
+    def drop(names, offset):
+        for i, src in enumerate(names):
+            rows = lines.where(F.col("source") == src).orderBy("line_no").collect()
+            _write(f"{work}/in/{offset + i:04d}", "f.csv", "".join(r.line + "\n" for r in rows))
+
+    drop(sources[:half], 0)
+    S.run(agg.stream_movie_rating_stats(spark, f"{work}/in", f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
+    covered = agg.compact_movie_rating_stats(spark, f"{work}/out")
+    assert covered is not None
+    drop(sources[half:], half)
+    S.run(agg.stream_movie_rating_stats(spark, f"{work}/in", f"{work}/out", f"{work}/ck", max_files_per_trigger=1))
+    got = agg.read_movie_rating_stats(spark, f"{work}/out")
+    want = A.movie_rating_stats(rec.parse_rating_lines(lines))
+    assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)
