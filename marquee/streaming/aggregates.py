@@ -89,7 +89,7 @@ def stream_scored_rmse(spark: SparkSession, folder: str, model: FactorModel, out
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the model's error on finite ratings arriving under ``folder`` that it can score."""
     ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger))
-    scored = predict(ratings.where(finite_rating()), model, cold_start="drop")
+    scored = predict(ratings.where(finite_rating()), model.cached(), cold_start="drop")
     err = F.col("prediction").cast("double") - F.col("rating")
     totals = scored.agg(F.count(F.lit(1)).alias("rows"), F.sum(err * err).alias("sse"))
 
