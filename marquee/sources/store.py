@@ -69,5 +69,10 @@ def read(spark: SparkSession, store: Store, table: str) -> DataFrame:
 
 
 def quarantine(df: DataFrame, store: Store, kind: str, writer: str, batch_id: int) -> None:
-    """Keep rejected records (``source, position, line, reason``) of one batch."""
+    """Keep rejected records of one batch: ``source, position, line, reason``.
+
+    For files ``source`` is the file and ``position`` the line number; for topics they are
+    ``<topic>:<partition>`` and the offset. Read them back with ``read(spark, store,
+    "quarantine/<kind>")``.
+    """
     write_batch(df, store, f"quarantine/{kind}", writer, batch_id)

@@ -193,3 +193,17 @@ def test_compacted_log_reads_the_same(spark, mid_dir):
     got = agg.read_movie_rating_stats(spark, f"{work}/out")
     want = A.movie_rating_stats(rec.parse_rating_lines(lines))
     assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)
+
+
+def test_topic_quarantine_names_topic_partition_and_offset(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topics = Topics(log_path=f"{work}/log")
+    # Made-up messages: one valid rating, one with a bad number, one with too few fields.
+    msgs = spark.createDataFrame([(None, b"1,2,3.0,4"), (None, b"1,x,3.0,4"), (None, b"1,2")],
+                                 "key binary, value binary")
+    publish(msgs, topics, "ratings", partitions=1)
+    store = st.Store(f"{work}/store", "stream_test_q")
+    S.run(ingest.ingest_ratings_topic(spark, topics, store, f"{work}/ck"))
+    assert st.read(spark, store, "ratings").count() == 1
+    bad = sorted((r.source, r.reason) for r in st.read(spark, store, "quarantine/ratings").collect())
+    assert bad == [("ratings:0", "bad_number"), ("ratings:0", "field_count")]
