@@ -61,3 +61,9 @@ def topic_messages(spark: SparkSession, root: str) -> DataFrame:
 def rec_requests(spark: SparkSession, root: str) -> DataFrame:
     """Recommendation requests: ``request_id, user_id, requested_at``."""
     return read_table(spark, root, "rec_requests")
+
+
+def register_views(ratings: DataFrame, movies: DataFrame, prefix: str = "") -> None:
+    """Expose canonical ratings and movies to Spark SQL as ``<prefix>ratings`` / ``<prefix>movies``."""
+    ratings.createOrReplaceTempView(f"{prefix}ratings")
+    movies.createOrReplaceTempView(f"{prefix}movies")

@@ -82,3 +82,16 @@ def test_positions_are_consecutive_across_many_partitions(spark):
             spark.conf.set(k, v)
     want = sorted(range(3000), key=lambda i: (-(i % 7), i))
     assert got == [(p + 1, m) for p, m in enumerate(want)]
+
+
+def test_sql_over_registered_views_matches_the_report(spark, mid_dir):
+    from marquee.operators import records as rec
+    from marquee.sources import tables as tbl
+    tbl.register_views(rec.ratings_from_store(tbl.stored_ratings(spark, mid_dir)), tbl.movie_catalog(spark, mid_dir),
+                       prefix="t_")
+    sql = spark.sql("""
+        SELECT s.movieId, m.title, s.maxr, s.minr, s.cntu
+        FROM (SELECT movieId, max(rating) AS maxr, min(rating) AS minr, count(DISTINCT userId) AS cntu
+              FROM t_ratings GROUP BY movieId) s JOIN t_movies m ON m.movieId = s.movieId
+        ORDER BY cntu DESC, movieId""")
+    assert rows_of(sql) == rows_of(P.movie_rating_report(spark, mid_dir))
