@@ -60,7 +60,7 @@ def create_store_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create a store's namespace and tables if absent; lists the tables of the namespace."""
     store = new_store(session.work_dir(spark, "create_store_tables"))
     st.ensure_tables(spark, store)
-    return spark.sql(f"SHOW TABLES IN `{store.namespace}`")
+    return spark.sql(f"SHOW TABLES IN `{store.namespace}`").where("NOT isTemporary")
 
 
 def ingest_ratings_topic(spark: SparkSession, root: str) -> DataFrame:
