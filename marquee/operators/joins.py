@@ -48,21 +48,30 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
                    row_bytes: int = 64, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                   hot: Sequence | None = None, salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                   hot: Sequence | None = None, salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                   dim_rows: int | None = None, fact_is_costly: bool = False) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``fact_key == dim_key`` (``dim_key`` unique in ``dim``).
 
     ``how`` is ``inner`` or ``left``. The result has the columns of both sides. On a
     streaming ``fact`` hot keys cannot be sampled up front; pass ``hot`` to salt known ones.
+    ``dim_rows`` is a known upper bound on the rows of ``dim``; with it the size check does
+    not run ``dim`` (useful when ``dim`` is expensive to compute). ``fact_is_costly`` marks
+    a ``fact`` that is expensive to recompute: on the shuffle path it is checkpointed first,
+    so that sampling it for hot keys and joining it read it once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    if fits_broadcast(dim, row_bytes, max_broadcast_bytes):
+    small = (dim_rows * row_bytes <= max_broadcast_bytes if dim_rows is not None
+             else fits_broadcast(dim, row_bytes, max_broadcast_bytes))
+    if small:
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
     if hot is not None:
         keys = list(hot)
     elif fact.isStreaming:
         keys = []
     else:
+        if fact_is_costly:
+            fact = fact.checkpoint(eager=True)
         keys = hot_keys(fact, fact_key)
     if not keys:
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)

@@ -71,7 +71,9 @@ def answer_requests(requests: DataFrame, model: FactorModel | None, k: int = 10)
     packed = recs.groupBy(F.col("userId").alias("_uid")).agg(
         F.collect_list(F.struct("rank", "movieId", "score")).alias("_recs"))
     asked = requests.select("request_id", F.col("user_id").cast("int").alias("userId"))
-    joined = join_dimension(asked, packed, "userId", "_uid", "inner", row_bytes=16 * k + 32)
+    # One packed row per distinct requesting user at most: a cheap bound for the size check.
+    users = asked.select("userId").distinct().count()
+    joined = join_dimension(asked, packed, "userId", "_uid", "inner", row_bytes=16 * k + 32, dim_rows=users)
     return joined.select("request_id", "userId", F.explode("_recs").alias("r")).select(
         "request_id", "userId", "r.rank", "r.movieId", "r.score")
 
@@ -79,7 +81,7 @@ def answer_requests(requests: DataFrame, model: FactorModel | None, k: int = 10)
 def with_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     """Recommendation rows with the catalogue ``title`` and ``genres`` (null when unknown)."""
     catalog = movies.select(F.col("movieId").alias("_mid"), "title", "genres")
-    joined = join_dimension(recs, catalog, "movieId", "_mid", "left", row_bytes=160)
+    joined = join_dimension(recs, catalog, "movieId", "_mid", "left", row_bytes=160, fact_is_costly=True)
     return joined.drop("_mid")
 
 

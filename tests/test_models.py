@@ -129,3 +129,17 @@ def test_salted_join_with_detected_keys_equals_plain_join(spark, mid_dir):
     cols = ["userId", "movieId", "rating", "timestamp", "_mid"]
     assert salted.count() == plain.count()
     assert salted.select(cols).exceptAll(plain.select(cols)).count() == 0
+
+
+def test_costly_fact_join_on_the_shuffle_path(spark, small_dir):
+    from marquee.operators.joins import join_dimension
+    from marquee.operators.recommend import recommend_for_all_users
+    model = M.factor_model(spark, small_dir)
+    catalog = spark.read.parquet(f"{small_dir}/movie_catalog.parquet").select(
+        F.col("movie_id").cast("int").alias("_mid"), "title", "genres")
+    recs = recommend_for_all_users(model, 5)
+    shuffled = join_dimension(recs, catalog, "movieId", "_mid", "left", max_broadcast_bytes=0,
+                              fact_is_costly=True)
+    plain = recs.join(catalog, recs.movieId == catalog._mid, "left")
+    cols = ["userId", "rank", "movieId", "score", "title", "genres"]
+    assert sorted(map(tuple, shuffled.select(cols).collect())) == sorted(map(tuple, plain.select(cols).collect()))
