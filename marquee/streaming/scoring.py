@@ -4,8 +4,9 @@ The model's factor tables are static DataFrames, cached on first read so the mod
 once for the life of the query; each micro-batch joins its rows to them (stream-static joins, broadcast when the checked size
 allows). Scored rows go to an append-only Parquet sink whose commit log makes the output
 exactly-once. Top-k lists cannot be an append-mode aggregation, so they are computed per
-micro-batch in ``foreachBatch`` for the distinct ids of the batch and written to a
-batch-keyed change log; readers keep one list per id.
+micro-batch in ``foreachBatch`` for the distinct ids of the batch (kept in memory while the
+batch is ranked, so the source is read once) and written to a batch-keyed change log;
+readers keep one list per id.
 """
 
 from __future__ import annotations
@@ -73,7 +74,11 @@ def stream_user_recommendations(spark: SparkSession, topics: Topics, model: Fact
     model = model.cached()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_log_batch(K.recommend_for_users(model, batch, k), output, batch_id)
+        ids = batch.distinct().persist()
+        try:
+            write_log_batch(K.recommend_for_users(model, ids, k), output, batch_id)
+        finally:
+            ids.unpersist()
 
     return start(users.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -92,8 +97,12 @@ def stream_movie_audiences(spark: SparkSession, folder: str, model: FactorModel,
     model = model.cached()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        recs = K.recommend_for_movies(model, batch, k).withColumn("processed_at", F.current_timestamp())
-        write_log_batch(recs, output, batch_id)
+        ids = batch.distinct().persist()
+        try:
+            recs = K.recommend_for_movies(model, ids, k).withColumn("processed_at", F.current_timestamp())
+            write_log_batch(recs, output, batch_id)
+        finally:
+            ids.unpersist()
 
     return start(movies.writeStream.foreachBatch(write), checkpoint, available_now)
 
