@@ -92,3 +92,23 @@ def coverage(recs: DataFrame, model: FactorModel) -> DataFrame:
     both = one_row_side_by_side(seen, size)
     return both.select("users", "movies", "catalogue",
                        (F.col("movies").cast("double") / F.col("catalogue")).alias("share"))
+
+
+def list_drift(before: DataFrame, after: DataFrame, k: int) -> DataFrame:
+    """How much two sets of top-k movie lists differ, over users present in both.
+
+    ``before`` and ``after`` have ``userId, movieId`` (one row per list entry). One row:
+    ``users`` compared, ``mean_overlap`` (shared movies / k, averaged over users) and
+    ``changed_users`` whose lists are not the same set.
+    """
+    a = before.select("userId", "movieId")
+    b = after.select("userId", "movieId")
+    both = a.select("userId").distinct().join(b.select("userId").distinct(), "userId")
+    shared = a.join(b, ["userId", "movieId"]).groupBy("userId").agg(F.count(F.lit(1)).alias("_shared"))
+    per_user = both.join(shared, "userId", "left").select(
+        "userId", F.coalesce(F.col("_shared"), F.lit(0)).alias("_shared"))
+    return per_user.agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg(F.col("_shared") / F.lit(k)).alias("mean_overlap"),
+        F.count_if(F.col("_shared") < F.lit(k)).alias("changed_users"),
+    )

@@ -16,8 +16,8 @@ from marquee.operators import analytics as A
 from marquee.operators import records as rec
 from marquee.operators import scoring as S
 from marquee.operators.ordering import one_row_side_by_side
-from marquee.operators.recommend import recommend_for_users
-from marquee.plans.models import model_home
+from marquee.operators.recommend import list_drift, recommend_for_all_users, recommend_for_users
+from marquee.plans.models import factor_model, model_home
 from marquee.sources import tables as tbl
 
 
@@ -125,3 +125,18 @@ def refresh_model_version(spark: SparkSession, root: str) -> DataFrame:
     """Retrain the serving model from all stored ratings and switch readers to it."""
     ratings = rec.ratings_from_store(tbl.stored_ratings(spark, root))
     return refresh_model(spark, ratings, f"{model_home(spark)}/serving")
+
+
+def recommendation_drift(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """How much top-5 lists would change if the stored model were replaced by a fresh fit.
+
+    The candidate is the quick preset fitted on every finite stored rating; both models rank
+    all their movies for every user they share. Run before switching readers to a retrained
+    version (``refresh_model``) to see how many users would get different recommendations.
+    """
+    current = factor_model(spark, root)
+    ratings = rec.ratings_from_store(tbl.stored_ratings(spark, root))
+    candidate = store.load_version(
+        spark, store.save_model(als.train(rec.training_triples(ratings), "quick"),
+                                f"{session.work_dir(spark, 'recommendation_drift')}/candidate"))
+    return list_drift(recommend_for_all_users(current, k), recommend_for_all_users(candidate, k), k)

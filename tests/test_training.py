@@ -108,3 +108,17 @@ def test_random_split_is_disjoint_and_whole(spark, small_dir):
     n = rows.count()
     train = rows.where("is_train").count()
     assert 0.7 * n < train < 0.9 * n and rows.where("is_train IS NULL").count() == 0
+
+
+def test_list_drift_against_brute_force(spark):
+    from marquee.operators.recommend import list_drift
+    # Made-up lists: user 1 unchanged, user 2 one movie swapped, user 3 only in the first set.
+    before = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 12), (3, 10), (3, 11)], "userId int, movieId int")
+    after = spark.createDataFrame([(1, 11), (1, 10), (2, 10), (2, 13)], "userId int, movieId int")
+    (users, overlap, changed), = list_drift(before, after, 2).collect()
+    assert (users, changed) == (2, 1) and abs(overlap - 0.75) < 1e-12
+
+
+def test_recommendation_drift_runs(spark, small_dir):
+    (users, overlap, changed), = P.recommendation_drift(spark, small_dir).collect()
+    assert users > 0 and 0.0 <= overlap <= 1.0 and 0 <= changed <= users
