@@ -30,7 +30,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 # Settings worth having for these jobs on any cluster: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed shuffle partitions; 256 MB shuffle
-# partitions keep aggregation and sort buffers well inside executor memory.
+# partitions keep aggregation and sort buffers well inside executor memory; RocksDB keeps
+# large streaming state (per-pair rater state) off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -38,6 +39,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
