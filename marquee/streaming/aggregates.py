@@ -85,6 +85,12 @@ def read_user_activity(spark: SparkSession, output: str) -> DataFrame:
     return latest_per_key(log, ["userId"]).drop("batch_id")
 
 
+def compact_scored_rmse(spark: SparkSession, output: str) -> int | None:
+    """Fold the model error log into its latest totals."""
+    return compact_log(spark, output, "rows bigint, sse double", lambda log: log.orderBy(F.desc("batch_id"))
+                       .limit(1).drop("batch_id"))
+
+
 def stream_scored_rmse(spark: SparkSession, folder: str, model: FactorModel, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the model's error on finite ratings arriving under ``folder`` that it can score."""
@@ -133,3 +139,9 @@ def read_hourly_message_counts(spark: SparkSession, output: str) -> DataFrame:
     """Current ``topic, hour, messages, valid`` from ``stream_hourly_message_counts``."""
     log = read_log(spark, output, "topic string, hour timestamp, messages bigint, valid bigint")
     return latest_per_key(log, ["topic", "hour"]).drop("batch_id")
+
+
+def compact_hourly_message_counts(spark: SparkSession, output: str) -> int | None:
+    """Fold the hourly counts log into the latest counts per topic and hour."""
+    return compact_log(spark, output, "topic string, hour timestamp, messages bigint, valid bigint",
+                       latest_fold(["topic", "hour"]))

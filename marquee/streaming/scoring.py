@@ -22,7 +22,7 @@ from marquee.operators import recommend as K
 from marquee.operators.scoring import predict
 from marquee.sources import files
 from marquee.sources.topic import Topics, stream_topic
-from marquee.streaming.sinks import latest_per_key, read_log, start, write_log_batch
+from marquee.streaming.sinks import compact_log, latest_fold, latest_per_key, read_log, start, write_log_batch
 
 
 def score_rating_file_stream(spark: SparkSession, folder: str, model: FactorModel, output: str,
@@ -111,3 +111,13 @@ def read_movie_audiences(spark: SparkSession, output: str) -> DataFrame:
     """One list per movie from ``stream_movie_audiences``."""
     log = read_log(spark, output, K.MOVIE_RECS + ", processed_at timestamp")
     return latest_per_key(log, ["movieId"]).drop("batch_id")
+
+
+def compact_user_recommendations(spark: SparkSession, output: str) -> int | None:
+    """Fold the per-user recommendation log into one list per user."""
+    return compact_log(spark, output, K.USER_RECS, latest_fold(["userId"]))
+
+
+def compact_movie_audiences(spark: SparkSession, output: str) -> int | None:
+    """Fold the per-movie audience log into one list per movie."""
+    return compact_log(spark, output, K.MOVIE_RECS + ", processed_at timestamp", latest_fold(["movieId"]))

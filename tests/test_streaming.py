@@ -207,3 +207,22 @@ def test_topic_quarantine_names_topic_partition_and_offset(spark):
     assert st.read(spark, store, "ratings").count() == 1
     bad = sorted((r.source, r.reason) for r in st.read(spark, store, "quarantine/ratings").collect())
     assert bad == [("ratings:0", "bad_number"), ("ratings:0", "field_count")]
+
+
+def test_compacting_latest_wins_logs_keeps_results(spark, small_dir):
+    from marquee.streaming import scoring as sc
+    root = small_dir
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    S.run(agg.stream_user_activity(spark, S.topic_log(root), f"{work}/a", f"{work}/ck_a"))
+    before = sorted(rows_of(agg.read_user_activity(spark, f"{work}/a")))
+    assert agg.compact_user_activity(spark, f"{work}/a") is not None
+    assert sorted(rows_of(agg.read_user_activity(spark, f"{work}/a"))) == before
+    S.run(sc.stream_user_recommendations(spark, S.topic_log(root), S.factor_model(spark, root), f"{work}/r",
+                                         f"{work}/ck_r", k=3))
+    before = sorted(rows_of(sc.read_user_recommendations(spark, f"{work}/r")))
+    sc.compact_user_recommendations(spark, f"{work}/r")
+    assert sorted(rows_of(sc.read_user_recommendations(spark, f"{work}/r"))) == before
+    S.run(agg.stream_hourly_message_counts(spark, S.topic_log(root), f"{work}/h", f"{work}/ck_h"))
+    before = sorted(rows_of(agg.read_hourly_message_counts(spark, f"{work}/h")))
+    agg.compact_hourly_message_counts(spark, f"{work}/h")
+    assert sorted(rows_of(agg.read_hourly_message_counts(spark, f"{work}/h"))) == before
