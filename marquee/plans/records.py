@@ -53,10 +53,6 @@ _LINE_TEXT = r"regexp_replace(regexp_replace(line, '\r$', ''), ',+$', '')"
 _MSG_TEXT = "regexp_replace(coalesce(decode(value), ''), ',+$', '')"
 
 
-def rating_lines_frame(spark: SparkSession, root: str) -> DataFrame:
-    return tbl.rating_lines(spark, root)
-
-
 READ_RATINGS_CSV_SQL = f"""
 SELECT source, line_no, userId, movieId, rating, timestamp
 FROM ({_rating_rule_sql('rating_lines', 'source, line_no, line', _LINE_TEXT)}) WHERE reason IS NULL
