@@ -16,7 +16,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from marquee.session import RECOMMENDED_CONF
+from marquee.session import configure
 
 PLAN_MODULES = ("reports", "records", "models", "recommend", "streams", "pipeline")
 
@@ -44,9 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     job = find_job(args.job)
     builder = SparkSession.builder.appName(f"marquee-{args.job}").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    configure(spark)
     result = job(spark, args.tables_dir)
     if args.output:
         result.write.format(args.format).save(args.output)

@@ -53,3 +53,18 @@ def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 *
     ones. 100 TB of ratings gives about 400,000 partitions.
     """
     return max(minimum, -(-int(input_bytes) // partition_bytes))
+
+
+def configure(spark: SparkSession, overrides: dict | None = None) -> None:
+    """Apply ``RECOMMENDED_CONF`` (and ``overrides``) for every runtime setting still unset.
+
+    Settings the cluster or the caller chose are kept; static settings such as the state
+    store provider take effect for streaming queries started afterwards.
+    """
+    wanted = dict(RECOMMENDED_CONF)
+    wanted.update(overrides or {})
+    for key, value in wanted.items():
+        if not spark.conf.isModifiable(key):
+            continue
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
