@@ -44,14 +44,20 @@ def _kafka(reader, topics: Topics, topic: str):
 
 
 def stream_topic(spark: SparkSession, topics: Topics, topic: str, starting_offsets: str = "earliest",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Messages of ``topic`` as a stream.
 
     ``starting_offsets`` is ``earliest`` or ``latest`` (Kafka's own values). On a file log,
-    ``latest`` means messages in files written after the query is defined.
+    ``latest`` means messages in files written after the query is defined. Micro-batches are
+    bounded by ``max_offsets_per_trigger`` messages on Kafka and ``max_files_per_trigger``
+    files on a file log, so a backlog is worked off in batches of a known size.
     """
     if topics.bootstrap_servers:
-        return _kafka(spark.readStream, topics, topic).option("startingOffsets", starting_offsets).load()
+        reader = _kafka(spark.readStream, topics, topic).option("startingOffsets", starting_offsets)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load()
     reader = spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
