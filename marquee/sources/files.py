@@ -1,10 +1,14 @@
 """Raw CSV files as rows of ``source, line_no, line``, in batch or as a stream.
 
-Files are read whole (one row per file) and cut into physical lines, so every line keeps
-its exact place: ``source`` is the file path relative to the watched folder and ``line_no``
-the 1-based line number. Line text keeps a trailing CR, as the record rules expect. Files
-are read by one task each (the usual unit for CSV drops and for compressed text), while
-any number of files are read in parallel; a stream takes them ``max_files_per_trigger`` at a
+By default files are read whole (one row per file) and cut into physical lines, so every
+line keeps its exact place: ``source`` is the file path relative to the watched folder and
+``line_no`` the 1-based line number. Line text keeps a trailing CR, as the record rules
+expect. Each file is read by one task (the usual unit for CSV drops and for compressed
+text) while any number of files are read in parallel. A file must then fit in one row
+(under 2 GB); for larger files pass ``whole_files=False``: lines are read by splittable
+byte ranges, any file size works, ``line_no`` is null because a task reading the middle
+of a file cannot know its line numbers, and (as in Spark's line reader) a bare CR also ends
+a line. A stream takes files ``max_files_per_trigger`` at a
 time and its checkpoint records which files are done, so a restart re-reads none.
 """
 
@@ -31,28 +35,40 @@ def _physical_lines(text: Column) -> Column:
 
 def to_lines(files: DataFrame, folder: str) -> DataFrame:
     """Whole-file rows (``value`` and the ``_metadata`` column) to ``source, line_no, line``."""
-    path = F.col("_metadata.file_path")
-    relative = F.regexp_extract(path, _folder_pattern(folder), 1)
-    source = F.when(relative != F.lit(""), relative).otherwise(path)
-    exploded = files.select(source.alias("source"), F.posexplode(_physical_lines(F.col("value"))))
+    exploded = files.select(_relative_source(folder).alias("source"), F.posexplode(_physical_lines(F.col("value"))))
     return exploded.select("source", (F.col("pos") + 1).cast("bigint").alias("line_no"),
                            F.col("col").alias("line"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _relative_source(folder: str):
+    path = F.col("_metadata.file_path")
+    relative = F.regexp_extract(path, _folder_pattern(folder), 1)
+    return F.when(relative != F.lit(""), relative).otherwise(path)
+
+
+def split_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Line rows (``value`` and ``_metadata``) to ``source, line_no, line`` with null ``line_no``."""
+    return lines.select(_relative_source(folder).alias("source"), F.lit(None).cast("bigint").alias("line_no"),
+                        F.col("value").alias("line"))
+
+
+def read_lines(spark: SparkSession, folder: str, whole_files: bool = True) -> DataFrame:
     """Every line of every file under ``folder`` (recursively)."""
-    files = (spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-             .load(folder).select("value", "_metadata"))
-    return to_lines(files, folder)
+    reader = spark.read.format("text").option("recursiveFileLookup", True)
+    if not whole_files:
+        return split_lines(reader.load(folder).select("value", "_metadata"), folder)
+    return to_lines(reader.option("wholetext", True).load(folder).select("value", "_metadata"), folder)
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                 whole_files: bool = True) -> DataFrame:
     """Lines of files arriving under ``folder``, as a stream of ``source, line_no, line``."""
-    reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", True))
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return to_lines(reader.load(folder).select("value", "_metadata"), folder)
+    if not whole_files:
+        return split_lines(reader.load(folder).select("value", "_metadata"), folder)
+    return to_lines(reader.option("wholetext", True).load(folder).select("value", "_metadata"), folder)
 
 
 def read_ratings_csv(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:

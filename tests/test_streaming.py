@@ -226,3 +226,17 @@ def test_compacting_latest_wins_logs_keeps_results(spark, small_dir):
     before = sorted(rows_of(agg.read_hourly_message_counts(spark, f"{work}/h")))
     agg.compact_hourly_message_counts(spark, f"{work}/h")
     assert sorted(rows_of(agg.read_hourly_message_counts(spark, f"{work}/h"))) == before
+
+
+def test_byte_range_reading_gives_the_same_ratings(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/rating_lines.parquet")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for src in [r.source for r in lines.select("source").distinct().collect()]:
+        rows = lines.where(F.col("source") == src).orderBy("line_no").collect()
+        _write(os.path.dirname(f"{work}/in/{src}"), os.path.basename(src), "".join(r.line + "\n" for r in rows))
+    store = st.Store(f"{work}/store", "stream_test_split")
+    S.run(ingest.ingest_rating_files(spark, f"{work}/in", store, f"{work}/ck", whole_files=False))
+    got = sorted(rows_of(st.read(spark, store, "ratings").drop("id")), key=repr)
+    assert got == sorted(rows_of(rec.parse_rating_lines(lines)), key=repr)
+    bad = st.read(spark, store, "quarantine/ratings")
+    assert bad.count() == rec.invalid_rating_lines(lines).count() and bad.where("position IS NOT NULL").count() == 0
