@@ -27,13 +27,13 @@ from marquee.streaming.sinks import compact_log, latest_fold, latest_per_key, re
 
 def score_rating_file_stream(spark: SparkSession, folder: str, model: FactorModel, output: str,
                              checkpoint: str, max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, whole_files: bool = True) -> StreamingQuery:
     """Append ``prediction`` to every valid rating line arriving under ``folder``.
 
     Lines whose user or movie the model lacks are dropped. Output columns: ``source, line_no,
     userId, movieId, rating, timestamp, prediction``.
     """
-    ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger))
+    ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger, whole_files))
     scored = predict(ratings, model.cached(), cold_start="drop")
     writer = scored.writeStream.format("parquet").option("path", output).outputMode("append")
     return start(writer, checkpoint, available_now)
@@ -91,9 +91,10 @@ def read_user_recommendations(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_movie_audiences(spark: SparkSession, folder: str, model: FactorModel, output: str,
                            checkpoint: str, k: int = 5, max_files_per_trigger: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, whole_files: bool = True) -> StreamingQuery:
     """Top-k users for each movie rated in files arriving under ``folder``, stamped ``processed_at``."""
-    movies = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger)).select("movieId")
+    lines = files.stream_lines(spark, folder, max_files_per_trigger, whole_files)
+    movies = rec.read_ratings_lines(lines).select("movieId")
     model = model.cached()
 
     def write(batch: DataFrame, batch_id: int) -> None:
