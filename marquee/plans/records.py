@@ -222,7 +222,8 @@ def hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
 ENCODE_RATINGS_SQL = """
 SELECT id, NULL::BLOB AS key,
        encode(user_id || ',' || movie_id || ',' ||
-              CASE WHEN NOT isfinite(rating) AND NOT isinf(rating) THEN 'NaN' ELSE CAST(rating AS VARCHAR) END || ',' || timestamp) AS value
+              CASE WHEN NOT isfinite(rating) AND NOT isinf(rating) THEN 'NaN' ELSE CAST(rating AS VARCHAR) END
+              || ',' || timestamp) AS value
 FROM stored_ratings
 """
 

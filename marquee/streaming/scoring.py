@@ -1,8 +1,8 @@
 """Streams scored with a factor model, and per-batch top-k lists for arriving ids.
 
 The model's factor tables are static DataFrames, cached on first read so the model is loaded
-once for the life of the query; each micro-batch joins its rows to them (stream-static joins, broadcast when the checked size
-allows). Scored rows go to an append-only Parquet sink whose commit log makes the output
+once for the life of the query; each micro-batch joins its rows to them (stream-static
+joins, broadcast when the checked size allows). Scored rows go to an append-only Parquet sink whose commit log makes the output
 exactly-once. Top-k lists cannot be an append-mode aggregation, so they are computed per
 micro-batch in ``foreachBatch`` for the distinct ids of the batch (kept in memory while the
 batch is ranked, so the source is read once) and written to a batch-keyed change log;

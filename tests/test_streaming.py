@@ -50,7 +50,8 @@ def test_topic_ingestion_equals_decoding(spark, scale):
     want = sql_rows(root, f"SELECT userId, movieId, rating, timestamp FROM ({R.DECODE_RATING_MESSAGES_SQL})")
     assert sorted(rows_of(ratings.drop("id")), key=repr) == sorted(want, key=repr)
     movies = S.ingest_movies_topic(spark, root)
-    decoded = rec.decode_movie_messages(spark.read.parquet(f"{root}/topic_messages.parquet")).drop("partition", "offset")
+    messages = spark.read.parquet(f"{root}/topic_messages.parquet")
+    decoded = rec.decode_movie_messages(messages).drop("partition", "offset")
     assert sorted(rows_of(movies.drop("id")), key=repr) == sorted(rows_of(decoded), key=repr)
 
 
