@@ -51,3 +51,16 @@ def test_repeated_pair_counts_once_per_row_in_rmse(spark):
     model = from_tables(users, items, rank=2)
     (rows, rmse), = S.rmse(S.pair_predictions(ratings, model)).collect()
     assert rows == 2 and math.isclose(rmse, math.sqrt(((4 - 4.5) ** 2 + (4 - 4.0) ** 2) / 2))
+
+
+def test_wholly_cold_test_set_gives_no_rows_and_null_error(spark):
+    ratings, _ = _frames(spark)
+    # Made-up model that knows none of the raters.
+    users = spark.createDataFrame([(999, [1.0, 1.0])], "id int, features array<float>")
+    items = spark.createDataFrame([(1, [2.0, 2.0])], "id int, features array<float>")
+    model = from_tables(users, items, rank=2)
+    assert tuple(S.rmse(S.pair_predictions(ratings, model)).first()) == (0, None)
+    (scored, rmse, base), = S.holdout_evaluation(model, ratings, ratings).collect()
+    assert (scored, rmse, base) == (0, None, None)
+    report = S.cold_start_report(ratings, model).first()
+    assert tuple(report) == (7, 7, 3, 0)
