@@ -122,3 +122,15 @@ def test_list_drift_against_brute_force(spark):
 def test_recommendation_drift_runs(spark, small_dir):
     (users, overlap, changed), = P.recommendation_drift(spark, small_dir).collect()
     assert users > 0 and 0.0 <= overlap <= 1.0 and 0 <= changed <= users
+
+
+def test_readers_keep_their_version_during_a_refresh(spark, small_dir):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/serving"
+    store.save_model(M.factor_model(spark, small_dir), path)
+    serving = store.load_model(spark, path)
+    before = sorted((r.kind, r.id, tuple(r.features)) for r in serving.factor_rows().collect())
+    ratings = M.ratings(spark, small_dir)
+    (prev, cur, *_), = P.refresh_model(spark, ratings, path).collect()
+    assert prev != cur and store.latest_version(spark, path) == cur
+    after = sorted((r.kind, r.id, tuple(r.features)) for r in serving.factor_rows().collect())
+    assert after == before
