@@ -49,6 +49,11 @@ def new_store(work: str) -> st.Store:
     return st.Store(f"{work}/store", namespace=f"recommendation_{uuid.uuid4().hex[:10]}")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for the stateful stream jobs: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def run(query: StreamingQuery) -> None:
     """Wait until a bounded query has consumed its input; re-raise its failure."""
     query.awaitTermination()
@@ -114,7 +119,8 @@ def stream_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def stream_user_activity(spark: SparkSession, root: str) -> DataFrame:
     """Valid ratings messages per user, kept up to date from the ratings topic."""
     work = session.work_dir(spark, "stream_user_activity")
-    run(agg.stream_user_activity(spark, topic_log(root), f"{work}/out", f"{work}/checkpoint"))
+    run(agg.stream_user_activity(spark, topic_log(root), f"{work}/out", f"{work}/checkpoint",
+                                 state_partitions=state_partitions(spark)))
     return agg.read_user_activity(spark, f"{work}/out")
 
 
@@ -138,5 +144,6 @@ STREAM_HOURLY_MESSAGE_COUNTS_SQL = R.HOURLY_MESSAGE_COUNTS_SQL
 def stream_hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages and valid messages per topic and broker hour, kept up to date by a stream."""
     work = session.work_dir(spark, "stream_hourly_message_counts")
-    run(agg.stream_hourly_message_counts(spark, topic_log(root), f"{work}/out", f"{work}/checkpoint"))
+    run(agg.stream_hourly_message_counts(spark, topic_log(root), f"{work}/out", f"{work}/checkpoint",
+                                         state_partitions=state_partitions(spark)))
     return agg.read_hourly_message_counts(spark, f"{work}/out")

@@ -30,7 +30,8 @@ MOVIE_STATS_LOG = "movieId int, maxr double, minr double, new_raters bigint"
 
 def stream_movie_rating_stats(spark: SparkSession, folder: str, output: str, checkpoint: str,
                               max_files_per_trigger: int | None = None,
-                              available_now: bool = True, whole_files: bool = True) -> StreamingQuery:
+                              available_now: bool = True, whole_files: bool = True,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-movie highest and lowest rating and distinct raters as rating files arrive."""
     ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger, whole_files))
     pairs = ratings.withColumn("_seen", F.current_timestamp()).groupBy("movieId", "userId").agg(
@@ -43,7 +44,8 @@ def stream_movie_rating_stats(spark: SparkSession, folder: str, output: str, che
             F.count_if(F.col("first") == F.col("last")).alias("new_raters"))
         write_log_batch(per_movie, output, batch_id)
 
-    return start(pairs.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start(pairs.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now,
+                 state_partitions=state_partitions, spark=spark)
 
 
 def read_movie_rating_stats(spark: SparkSession, output: str) -> DataFrame:
@@ -68,7 +70,7 @@ def compact_user_activity(spark: SparkSession, output: str) -> int | None:
 
 def stream_user_activity(spark: SparkSession, topics: Topics, output: str, checkpoint: str,
                          starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the number of valid ratings messages per user."""
     messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger)
     counts = rec.decode_rating_messages(messages).groupBy("userId").agg(F.count(F.lit(1)).alias("cnt"))
@@ -76,7 +78,8 @@ def stream_user_activity(spark: SparkSession, topics: Topics, output: str, check
     def write(changed: DataFrame, batch_id: int) -> None:
         write_log_batch(changed, output, batch_id)
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now,
+                 state_partitions=state_partitions, spark=spark)
 
 
 def read_user_activity(spark: SparkSession, output: str) -> DataFrame:
@@ -93,7 +96,7 @@ def compact_scored_rmse(spark: SparkSession, output: str) -> int | None:
 
 def stream_scored_rmse(spark: SparkSession, folder: str, model: FactorModel, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       whole_files: bool = True) -> StreamingQuery:
+                       whole_files: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the model's error on finite ratings arriving under ``folder`` that it can score."""
     ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger, whole_files))
     scored = predict(ratings.where(finite_rating()), model.cached(), cold_start="drop")
@@ -103,7 +106,8 @@ def stream_scored_rmse(spark: SparkSession, folder: str, model: FactorModel, out
     def write(changed: DataFrame, batch_id: int) -> None:
         write_log_batch(changed, output, batch_id)
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now,
+                 state_partitions=state_partitions, spark=spark)
 
 
 def read_scored_rmse(spark: SparkSession, output: str) -> DataFrame:
@@ -118,7 +122,7 @@ def read_scored_rmse(spark: SparkSession, output: str) -> DataFrame:
 def stream_hourly_message_counts(spark: SparkSession, topics: Topics, output: str, checkpoint: str,
                                  topic_names: tuple[str, ...] = ("ratings", "movies"),
                                  max_files_per_trigger: int | None = None,
-                                 available_now: bool = True) -> StreamingQuery:
+                                 available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep messages and valid messages per topic and UTC hour of broker time.
 
     No watermark: a message arriving hours late still lands in its own hour. The state is one
@@ -133,7 +137,8 @@ def stream_hourly_message_counts(spark: SparkSession, topics: Topics, output: st
     def write(changed: DataFrame, batch_id: int) -> None:
         write_log_batch(changed, output, batch_id)
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now,
+                 state_partitions=state_partitions, spark=spark)
 
 
 def read_hourly_message_counts(spark: SparkSession, output: str) -> DataFrame:

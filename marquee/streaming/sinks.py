@@ -61,8 +61,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str = "batch_id") -> D
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
-          processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start a query with its own checkpoint; ``available_now`` ends when the input is consumed."""
+          processing_time: str | None = None, name: str | None = None,
+          state_partitions: int | None = None, spark: SparkSession | None = None) -> StreamingQuery:
+    """Start a query with its own checkpoint; ``available_now`` ends when the input is consumed.
+
+    ``state_partitions`` (with ``spark``) sets the shuffle and state-store partition count of
+    a stateful query. The stream copies the session settings when it starts and a restart
+    keeps the count recorded in its checkpoint, so the session setting is changed only while
+    the query starts.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -70,7 +77,15 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if not state_partitions or spark is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def to_console(stream: DataFrame, checkpoint: str, rows: int = 20) -> StreamingQuery:
