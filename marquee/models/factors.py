@@ -27,12 +27,17 @@ class FactorModel:
         """The model with both factor tables kept by the executors once first read.
 
         Streaming queries use this to load a model once at start instead of re-reading it in
-        every micro-batch. Stored model versions never change, so a cache block lost with an
-        executor is rebuilt from the same files.
+        every micro-batch; call ``release`` when the query ends. Stored model versions never
+        change, so a cache block lost with an executor is rebuilt from the same files.
         """
         level = StorageLevel.MEMORY_AND_DISK
         return FactorModel(self.users.persist(level), self.movies.persist(level), self.rank)
 
+    def release(self) -> None:
+        """Drop the cached factor tables of a model made by ``cached``."""
+        self.users.unpersist()
+        self.movies.unpersist()
+
     def factor_rows(self) -> DataFrame:
         """Both factor tables as ``kind, id bigint, features``; kind is 'user' or 'movie'."""
         users = self.users.select(F.lit("user").alias("kind"), F.col("id").cast("bigint").alias("id"), "features")

@@ -90,9 +90,12 @@ def score_topic_stream(spark: SparkSession, root: str) -> DataFrame:
     The topic log here is a replay, so the query starts from its earliest message.
     """
     work = session.work_dir(spark, "score_topic_stream")
-    q = sc.score_topic_stream(spark, topic_log(root), factor_model(spark, root), f"{work}/out",
-                              f"{work}/checkpoint", starting_offsets="earliest")
-    run(q)
+    model = factor_model(spark, root).cached()
+    try:
+        run(sc.score_topic_stream(spark, topic_log(root), model, f"{work}/out", f"{work}/checkpoint",
+                                  starting_offsets="earliest"))
+    finally:
+        model.release()
     return sc.read_scored(spark, f"{work}/out").select(
         "partition", "offset", "userId", "movieId", "timeStamp", "prediction")
 
@@ -111,8 +114,11 @@ def user_feed(spark: SparkSession, root: str) -> DataFrame:
 def stream_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Top-3 movies for each user arriving on the ratings topic."""
     work = session.work_dir(spark, "stream_user_recommendations")
-    run(sc.stream_user_recommendations(spark, topic_log(root), factor_model(spark, root), f"{work}/out",
-                                       f"{work}/checkpoint", k=3))
+    model = factor_model(spark, root).cached()
+    try:
+        run(sc.stream_user_recommendations(spark, topic_log(root), model, f"{work}/out", f"{work}/checkpoint", k=3))
+    finally:
+        model.release()
     return sc.read_user_recommendations(spark, f"{work}/out")
 
 

@@ -1,8 +1,9 @@
 """Streams scored with a factor model, and per-batch top-k lists for arriving ids.
 
-The model's factor tables are static DataFrames, cached on first read so the model is loaded
-once for the life of the query; each micro-batch joins its rows to them (stream-static
-joins, broadcast when the checked size allows). Scored rows go to an append-only Parquet sink whose commit log makes the output
+The model's factor tables are static DataFrames; pass ``model.cached()`` to load the model
+once for the life of the query (and unpersist its tables when the query ends). Each
+micro-batch joins its rows to them (stream-static joins, broadcast when the checked size
+allows). Scored rows go to an append-only Parquet sink whose commit log makes the output
 exactly-once. Top-k lists cannot be an append-mode aggregation, so they are computed per
 micro-batch in ``foreachBatch`` for the distinct ids of the batch (kept in memory while the
 batch is ranked, so the source is read once) and written to a batch-keyed change log;
@@ -34,7 +35,7 @@ def score_rating_file_stream(spark: SparkSession, folder: str, model: FactorMode
     userId, movieId, rating, timestamp, prediction``.
     """
     ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger, whole_files))
-    scored = predict(ratings, model.cached(), cold_start="drop")
+    scored = predict(ratings, model, cold_start="drop")
     writer = scored.writeStream.format("parquet").option("path", output).outputMode("append")
     return start(writer, checkpoint, available_now)
 
@@ -44,7 +45,7 @@ def score_topic_stream(spark: SparkSession, topics: Topics, model: FactorModel,
                        available_now: bool = True) -> StreamingQuery:
     """Score each request on the ratings topic: ``partition, offset, userId, movieId, timeStamp, prediction``."""
     messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger)
-    scored = predict(rec.parse_score_requests(messages), model.cached(), cold_start="drop")
+    scored = predict(rec.parse_score_requests(messages), model, cold_start="drop")
     writer = scored.writeStream.format("parquet").option("path", output).outputMode("append")
     return start(writer, checkpoint, available_now)
 
@@ -71,7 +72,6 @@ def stream_user_recommendations(spark: SparkSession, topics: Topics, model: Fact
     messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger)
     users = messages.where(F.col("value").isNotNull() & (F.octet_length("value") > 0)).select(
         R.leading_user_id(F.col("value").cast("string")).alias("userId"))
-    model = model.cached()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ids = batch.distinct().persist()
@@ -95,7 +95,6 @@ def stream_movie_audiences(spark: SparkSession, folder: str, model: FactorModel,
     """Top-k users for each movie rated in files arriving under ``folder``, stamped ``processed_at``."""
     lines = files.stream_lines(spark, folder, max_files_per_trigger, whole_files)
     movies = rec.read_ratings_lines(lines).select("movieId")
-    model = model.cached()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ids = batch.distinct().persist()
