@@ -60,9 +60,8 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     listed) and ``contaminated`` (a word is hit, and so is at least one word in ``share``). Rows equal in
     ``key`` and text count as one document and come out alike.
     """
-    rows = packed(docs, doc=F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("h")),
-                  text=F.col(text))
-    said = words(ascii_lower(F.col("text")), NOT_ALPHANUMERIC)
+    rows = packed(docs, doc=F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("h")))
+    said = words(ascii_lower(F.col("row")[text]), NOT_ALPHANUMERIC)
     items = benchmark.select(F.col(item).cast("string").alias("item"),
                              words(ascii_lower(F.col(item_text)), NOT_ALPHANUMERIC).alias("words"))
 

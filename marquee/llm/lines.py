@@ -28,11 +28,12 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     Returns all rows with their columns, ``text`` without the removed lines, and
     ``n_removed_lines``, which replaces an input column of that name.
     """
-    lines = F.split(F.col("text"), "\n")
+    said = F.col("row")[text]
+    lines = F.split(said, "\n")
     numbered = F.transform(lines, lambda line, i: F.struct(i.alias("at"), line.alias("line")))
     filled = F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))
-    rows = packed(docs, text=F.col(text),
-                  doc=F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("hash")))
+    rows = packed(docs, doc=F.struct(F.col(key).alias("key"),
+                                     F.xxhash64(F.col(text)).alias("hash")))
 
     hashes = (rows.select("doc", F.transform(filled, lambda x: F.xxhash64(x["line"])).alias("h"))
               .where(F.size("h") >= WINDOW))
@@ -58,5 +59,5 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
            .withColumn("kept", F.when(found, kept)))
     shorter = F.array_join(F.transform("kept", lambda i: F.element_at("lines", i + 1)), "\n")
     return unpacked(cut, docs.columns, **{
-        text: F.when(found, shorter).otherwise(F.col("text")),
+        text: F.when(found, shorter).otherwise(said),
         "n_removed_lines": F.when(found, F.size("repeated")).otherwise(0)})
