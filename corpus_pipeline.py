@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, lines, mixing, quality, simhash
+from marquee.llm.columns import rows_where
 from marquee.session import work_dir
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality.assess(docs).where("kept").select(docs.columns)
+    return rows_where(quality.assess(docs), F.col("kept")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not contaminated with benchmark text."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return (decontamination.mark_contaminated(docs, benchmark)
-            .where("not contaminated").select(docs.columns))
+    marked = decontamination.mark_contaminated(docs, benchmark)
+    return rows_where(marked, ~F.col("contaminated")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,3 +31,15 @@ def unpacked(frame: DataFrame, columns: list[str], **results: Column) -> DataFra
            for c in columns]
     return done.select(*old, *[F.col(place[name.lower()]).alias(name) for name in results
                                if name.lower() in place])
+
+
+def rows_where(frame: DataFrame, condition: Column) -> DataFrame:
+    """The rows for which a condition on computed columns holds.
+
+    A plain filter is pushed below the projection that computes them, with copies of their
+    expressions, which would then run again, even once for each element inside a higher-order
+    function. It is not pushed past a column such as the partition's number.
+    """
+    columns = [F.col(quoted(c)) for c in frame.columns]
+    once = frame.select("*", F.spark_partition_id().alias("(partition)"))
+    return once.where(condition & (F.col("(partition)") >= 0)).select(*columns)

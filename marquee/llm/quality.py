@@ -141,17 +141,17 @@ def assess(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataF
     texts fail the base rule. The added columns replace input columns of the same names.
     """
     rows = packed(docs, m=measures(F.col(text)))
-    names = list(votes(F.col("m")))
     pattern = F.concat(*[v.cast("string") for v in votes(F.col("m")).values()])
     judged = rows.select("row", "m", pattern.alias("votes"))
-    seen = judged.where(~base_failed(F.col("m"))).groupBy("votes").count().collect()
+    counted = judged.groupBy("votes", base_failed(F.col("m")).alias("failed")).count()
+    seen = [r for r in counted.collect() if not r["failed"]]
     chance = {}
     if seen:
         patterns = np.array([[int(v) for v in r["votes"]] for r in seen])
         posterior = fit_rules(patterns, np.array([r["count"] for r in seen], dtype=float))
         chance = {r["votes"]: float(p) for r, p in zip(seen, posterior(patterns))}
     known = docs.sparkSession.createDataFrame(
-        list(chance.items()), f"pattern string, p_good double") if chance else None
+        list(chance.items()), "pattern string, p_good double") if chance else None
     if known is None:
         scored = judged.withColumn("p_good", F.lit(None).cast("double"))
     else:
