@@ -25,24 +25,23 @@ DEFAULT_HOT_SHARE = 0.01
 
 def fits_broadcast(df: DataFrame, row_bytes: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_bytes / row_bytes`` rows (one counting pass)."""
-    limit = max(1, max_bytes // max(1, row_bytes))
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= max(1, max_bytes // max(1, row_bytes))
 
 
 def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
-             sample_fraction: float = 0.01, max_keys: int = 64, seed: int = 7) -> list:
+             sample_fraction: float = 0.01, seed: int = 7) -> list:
     """Keys that hold at least ``share`` of the rows of ``df``, estimated from a sample.
 
     The sample only decides which keys get salted; a missed or extra key changes the plan,
-    never the result. At most ``1 / share`` keys can qualify, and at most ``max_keys`` are
-    returned, so what reaches the driver is bounded.
+    never the result. At most ``1 / share`` keys can qualify, so what reaches the driver is
+    bounded.
     """
     sample = df.select(key).sample(fraction=sample_fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return []
-    rows = counts.where(F.col("n") >= share * total).orderBy(F.desc("n")).limit(max_keys).collect()
+    rows = counts.where(F.col("n") >= share * total).collect()
     return [r[0] for r in rows]
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.split import is_train
+from marquee.functions.split import is_train, train_fraction_threshold
 from marquee.functions.vectors import dot
 from marquee.models.factors import FactorModel
 from marquee.operators.joins import join_dimension
@@ -59,7 +59,8 @@ def split_ratings(ratings: DataFrame, method: str = "hash", train: float = 0.8,
     seeded uniform number per row, like ``randomSplit``; it depends on the partitioning.
     """
     if method == "hash":
-        return ratings.withColumn("is_train", is_train(F.col("userId"), F.col("movieId")))
+        return ratings.withColumn("is_train", is_train(
+            F.col("userId"), F.col("movieId"), seed, train_fraction_threshold(train)))
     if method == "random":
         return ratings.withColumn("is_train", F.rand(seed) < F.lit(train))
     raise ValueError(f"method must be 'hash' or 'random', not {method!r}")

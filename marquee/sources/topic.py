@@ -45,11 +45,13 @@ def _kafka(reader, topics: Topics, topic: str):
 
 def stream_topic(spark: SparkSession, topics: Topics, topic: str, starting_offsets: str = "earliest",
                  max_files_per_trigger: int | None = None,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Messages of ``topic`` as a stream.
 
     ``starting_offsets`` is ``earliest`` or ``latest`` (Kafka's own values). On a file log,
-    ``latest`` means messages in files written after the query is defined. Micro-batches are
+    ``latest`` means messages in files written after the query is first defined. That time is kept
+    beside the query's ``checkpoint``, so that a restart also reads what arrived in between, as
+    Kafka does. Micro-batches are
     bounded by ``max_offsets_per_trigger`` messages on Kafka and ``max_files_per_trigger``
     files on a file log, so a backlog is worked off in batches of a known size.
     """
@@ -63,11 +65,24 @@ def stream_topic(spark: SparkSession, topics: Topics, topic: str, starting_offse
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     messages = reader.parquet(topics.log_path)
     if starting_offsets == "latest":
-        start = int(time.time() * 1000)
+        start = _first_start(spark, checkpoint)
         messages = messages.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(start)))
     return messages.where(F.col("topic") == F.lit(topic)).select(*schemas.MESSAGES.fieldNames())
 
 
+def _first_start(spark: SparkSession, checkpoint: str | None) -> int:
+    """Milliseconds at which the query with this checkpoint was defined for the first time."""
+    now = int(time.time() * 1000)
+    if checkpoint is None:
+        return now
+    path = f"{checkpoint.rstrip('/')}-start/{now}"
+    earlier = fs.list_names(spark, path.rpartition("/")[0])
+    if earlier:
+        return min(int(name) for name in earlier)
+    fs.write_text(spark, path, "")
+    return now
+
+
 def read_topic(spark: SparkSession, topics: Topics, topic: str) -> DataFrame:
     """Every message of ``topic`` now in the topic, as a batch DataFrame."""
     if topics.bootstrap_servers:

@@ -72,7 +72,8 @@ def stream_user_activity(spark: SparkSession, topics: Topics, output: str, check
                          starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
                          available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the number of valid ratings messages per user."""
-    messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger)
+    messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger,
+                            checkpoint=checkpoint)
     counts = rec.decode_rating_messages(messages).groupBy("userId").agg(F.count(F.lit(1)).alias("cnt"))
 
     def write(changed: DataFrame, batch_id: int) -> None:

@@ -44,7 +44,8 @@ def score_topic_stream(spark: SparkSession, topics: Topics, model: FactorModel,
                        starting_offsets: str = "latest", max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Score each request on the ratings topic: ``partition, offset, userId, movieId, timeStamp, prediction``."""
-    messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger)
+    messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger,
+                            checkpoint=checkpoint)
     scored = predict(rec.parse_score_requests(messages), model, cold_start="drop")
     writer = scored.writeStream.format("parquet").option("path", output).outputMode("append")
     return start(writer, checkpoint, available_now)
@@ -53,7 +54,7 @@ def score_topic_stream(spark: SparkSession, topics: Topics, model: FactorModel,
 def user_feed(spark: SparkSession, topics: Topics, output: str, checkpoint: str,
               every: str = "2 seconds", starting_offsets: str = "earliest") -> StreamingQuery:
     """The labelled user id of every non-empty ratings message, in ``every`` micro-batches."""
-    messages = stream_topic(spark, topics, "ratings", starting_offsets)
+    messages = stream_topic(spark, topics, "ratings", starting_offsets, checkpoint=checkpoint)
     feed = rec.extract_user_ids(messages)
     writer = feed.writeStream.format("parquet").option("path", output).outputMode("append")
     return start(writer, checkpoint, processing_time=every)
@@ -69,7 +70,8 @@ def stream_user_recommendations(spark: SparkSession, topics: Topics, model: Fact
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     """Top-k movies for each user arriving on the ratings topic, computed per micro-batch."""
-    messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger)
+    messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger,
+                            checkpoint=checkpoint)
     users = messages.where(F.col("value").isNotNull() & (F.octet_length("value") > 0)).select(
         R.leading_user_id(F.col("value").cast("string")).alias("userId"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,6 +174,31 @@ def test_file_log_latest_skips_messages_already_there(spark):
     assert [r.v for r in spark.sql("SELECT v FROM latest_probe").collect()] == ["5,6,7.0,8"]
 
 
+def test_latest_start_reads_what_arrives_while_stopped(spark, small_dir):
+    from marquee.plans.models import factor_model
+    from marquee.streaming import scoring
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topics, model = Topics(log_path=f"{work}/log"), factor_model(spark, small_dir)
+    user, movie = (f.orderBy("id").first()["id"] for f in (model.users, model.movies))
+
+    def ask(stamp):
+        request = spark.createDataFrame([(None, f"{user},{movie},4.0,{stamp}".encode())], "key binary, value binary")
+        publish(request, topics, "ratings", partitions=1)
+
+    def run():
+        S.run(scoring.score_topic_stream(spark, topics, model, f"{work}/out", f"{work}/ck"))
+
+    ask(1)
+    time.sleep(1.1)
+    run()
+    time.sleep(1.1)
+    ask(2)
+    time.sleep(1.1)
+    run()
+    run()
+    assert [r.timeStamp for r in spark.read.parquet(f"{work}/out").collect()] == [2]
+
+
 def test_compacted_log_reads_the_same(spark, mid_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = spark.read.parquet(f"{mid_dir}/rating_lines.parquet")

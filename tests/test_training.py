@@ -134,3 +134,20 @@ def test_readers_keep_their_version_during_a_refresh(spark, small_dir):
     assert prev != cur and store.latest_version(spark, path) == cur
     after = sorted((r.kind, r.id, tuple(r.features)) for r in serving.factor_rows().collect())
     assert after == before
+
+
+def test_hash_split_honours_fraction_and_seed(spark, small_dir):
+    ratings = M.ratings(spark, small_dir)
+
+    def share(**kwargs):
+        return S.split_ratings(ratings, **kwargs).agg(F.avg(F.col("is_train").cast("int"))).first()[0]
+
+    assert abs(share(train=0.5) - 0.5) < 0.1
+    assert share(seed=1) != share(seed=2)
+
+
+def test_als_blocks_follow_the_ratings_and_stay_bounded():
+    assert als.default_blocks(0) == (10, 10)
+    assert als.default_blocks(100_000_000) == (200, 20)
+    users, items = als.default_blocks(10**13)
+    assert users * items <= 200_000
