@@ -1,10 +1,10 @@
 """Write-once batch folders: the commit protocol behind the store and the streaming sinks.
 
-Every write of batch ``n`` by writer ``w`` goes to a new folder ``<w>-<n>-<attempt>`` and
-is marked committed (a ``_COMMITTED`` file) only after all its data files are in place.
-Readers take, per writer and batch, the first committed attempt. So a batch that is written
-again (a streaming retry after a failure, a restarted query replaying its last batch) is
-never counted twice, a half-written attempt is never read, and nothing is ever deleted.
+Batch ``n`` of writer ``w`` has one fixed folder, ``<w>-<n>``. Its files are written to a hidden
+folder first, which is then renamed, so every reader, SQL users of a catalogue table included,
+sees either the whole batch or nothing. A batch that is written again (a streaming retry after a
+failure, a restarted query replaying its last batch) finds its folder and is left as it is: no
+row is stored twice, row ids stay the same, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -16,39 +16,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.sources import fs
 
-MARKER = "_COMMITTED"
 SNAPSHOT = "snapshot"
-_NAME = re.compile(r"^(?P<writer>.+)-(?P<batch>[0-9]{12})-(?P<attempt>[0-9a-f]{12})$")
-
-
-def write_attempt(df: DataFrame, path: str, writer: str, batch_id: int) -> str:
-    """Write ``df`` as a new attempt of batch ``batch_id`` under ``path`` and commit it."""
-    folder = f"{path.rstrip('/')}/{writer}-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(folder)
-    fs.write_text(df.sparkSession, f"{folder}/{MARKER}", "")
+HIDDEN = "_writing"  # Spark's readers pass over names that start with an underscore
+_NAME = re.compile(r"^(?P<writer>[^_].*)-(?P<batch>[0-9]{12})$")
+
+
+def write_once(df: DataFrame, path: str, writer: str, batch_id: int) -> str:
+    """Write ``df`` as batch ``batch_id`` of ``writer`` under ``path``, unless it is there already."""
+    spark, root, name = df.sparkSession, path.rstrip("/"), f"{writer}-{batch_id:012d}"
+    folder = f"{root}/{name}"
+    if not fs.exists(spark, folder):
+        hidden = f"{root}/{HIDDEN}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(hidden)
+        fs.move_folder(spark, hidden, folder)
     return folder
 
 
 def committed_folders(spark: SparkSession, path: str) -> list[str]:
-    """The first committed attempt of every (writer, batch) under ``path``.
+    """The folder of every batch under ``path``, found by one listing.
 
     When a snapshot (writer ``snapshot``) folds a single-writer log up to batch ``n``, the
     newest snapshot replaces every batch up to ``n``.
     """
     root = path.rstrip("/")
-    chosen: dict[tuple[str, str], str] = {}
-    for name in fs.list_names(spark, root):
-        m = _NAME.match(name)
-        if not m or (m["writer"], m["batch"]) in chosen:
-            continue
-        if fs.exists(spark, f"{root}/{name}/{MARKER}"):
-            chosen[(m["writer"], m["batch"])] = f"{root}/{name}"
-    snapshots = [(int(batch), folder) for (writer, batch), folder in chosen.items() if writer == SNAPSHOT]
+    found = [(m["writer"], int(m["batch"]), f"{root}/{m[0]}")
+             for m in map(_NAME.match, fs.list_names(spark, root)) if m]
+    snapshots = [(batch, folder) for writer, batch, folder in found if writer == SNAPSHOT]
     if not snapshots:
-        return sorted(chosen.values())
+        return [folder for _, _, folder in found]
     covered, snapshot = max(snapshots)
-    later = [folder for (writer, batch), folder in chosen.items() if writer != SNAPSHOT and int(batch) > covered]
-    return sorted([snapshot, *later])
+    return [snapshot, *[folder for writer, batch, folder in found if writer != SNAPSHOT and batch > covered]]
 
 
 def read_committed(spark: SparkSession, path: str, schema) -> DataFrame:

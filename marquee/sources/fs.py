@@ -46,3 +46,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder in one step; fails if ``target`` exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(target)
+    context = hadoop.FileContext.getFileContext(
+        hadoop.Path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri(),
+        spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    context.rename(hadoop.Path(source), target, options)

@@ -2,9 +2,9 @@
 
 A store is a root folder holding ``ratings/`` and ``movies/`` (plus ``quarantine/`` for
 rejected records), registered as tables ``<namespace>.ratings`` and ``<namespace>.movies``.
-Writes follow ``sources.batches``: each batch lands in a write-once folder committed by a
-marker, and readers take one committed attempt per batch, so re-running a batch (a
-streaming retry after a failure, say) never adds its rows twice.
+Writes follow ``sources.batches``: each batch appears as a whole in a folder of its own, once,
+so re-running a batch (a streaming retry after a failure, say) never adds its rows twice, for
+``read`` and for SQL over the catalogue alike.
 """
 
 from __future__ import annotations
@@ -46,15 +46,14 @@ def _ddl(schema: T.StructType) -> str:
 def ensure_tables(spark: SparkSession, store: Store) -> None:
     """Create the namespace and both tables if they are absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{store.namespace}` LOCATION '{store.path('_catalog')}'")
-    # SQL users reading through the catalog see every attempt folder; jobs read with ``read``.
     for table, schema in TABLE_SCHEMAS.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{store.namespace}`.`{table}` ({_ddl(schema)}) USING parquet "
                   f"OPTIONS (recursiveFileLookup 'true') LOCATION '{store.path(table)}'")
 
 
 def write_batch(df: DataFrame, store: Store, table: str, writer: str, batch_id: int) -> None:
-    """Write batch ``batch_id`` of ``writer`` to ``table``; a repeated batch is read once."""
-    batches.write_attempt(df, store.path(table), writer, batch_id)
+    """Write batch ``batch_id`` of ``writer`` to ``table``; a repeated batch is stored once."""
+    batches.write_once(df, store.path(table), writer, batch_id)
 
 
 def append(df: DataFrame, store: Store, table: str) -> None:

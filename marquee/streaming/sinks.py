@@ -1,7 +1,7 @@
 """Batch-keyed change logs: the sink behind every ``foreachBatch`` query.
 
 A change log is a folder of write-once batch folders (``sources.batches``): a replayed batch
-is read once, and rows carry ``batch_id``. Readers take, for each key, the rows of the newest
+is stored once, and rows carry ``batch_id``. Readers take, for each key, the rows of the newest
 batch that wrote the key.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marquee.sources.batches import SNAPSHOT, read_committed, write_attempt
+from marquee.sources.batches import SNAPSHOT, read_committed, write_once
 
 
 def writer_name(checkpoint: str) -> str:
@@ -23,7 +23,7 @@ def writer_name(checkpoint: str) -> str:
 
 def write_log_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write batch ``batch_id`` of the change log at ``path``."""
-    write_attempt(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, "batch", batch_id)
+    write_once(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, "batch", batch_id)
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -45,7 +45,7 @@ def compact_log(spark: SparkSession, path: str, schema: str, fold) -> int | None
     if covered is None:
         return None
     snapshot = fold(log.where(F.col("batch_id") <= covered)).withColumn("batch_id", F.lit(covered).cast("bigint"))
-    write_attempt(snapshot, path, SNAPSHOT, int(covered))
+    write_once(snapshot, path, SNAPSHOT, int(covered))
     return int(covered)
 
 

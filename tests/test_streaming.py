@@ -144,17 +144,22 @@ def test_folder_csv_reader_equals_line_table(spark, small_dir):
     assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)
 
 
-def test_repeated_batch_is_read_once_and_partial_attempt_never(spark):
-    from marquee.sources import batches
+def test_repeated_batch_is_stored_once_for_every_reader(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    batches.write_attempt(rows, f"{work}/t", "w", 0)
-    batches.write_attempt(rows, f"{work}/t", "w", 0)
-    batches.write_attempt(rows.limit(1), f"{work}/t", "w", 1)
-    # An attempt whose data was written but which never got its commit marker.
-    rows.write.parquet(f"{work}/t/w-000000000002-0123456789ab")
-    got = sorted(tuple(r) for r in batches.read_committed(spark, f"{work}/t", "k int, v string").collect())
-    assert len(got) == 3 and got.count((1, "a")) == 2
+    store = st.Store(f"{work}/store", "replayed_batches")
+    st.ensure_tables(spark, store)
+    rated = spark.createDataFrame([(1, 10, 3.5, 7), (2, 10, 4.0, 8)],
+                                  "userId int, movieId int, rating double, timestamp long")
+    for _ in range(2):  # each call makes new record ids
+        st.write_batch(rec.ratings_to_store(rated), store, "ratings", "w", 0)
+        first = sorted(rows_of(st.read(spark, store, "ratings")), key=repr)
+    st.write_batch(rec.ratings_to_store(rated.limit(1)), store, "ratings", "w", 1)
+    # A batch whose writer was lost before it was complete.
+    rec.ratings_to_store(rated).write.parquet(f"{store.path('ratings')}/_writing/w-000000000002-0123456789ab")
+    spark.catalog.refreshTable("replayed_batches.ratings")
+    got = sorted(rows_of(st.read(spark, store, "ratings")), key=repr)
+    assert len(got) == 3 and set(map(repr, first)) <= set(map(repr, got))
+    assert sorted(rows_of(spark.table("replayed_batches.ratings")), key=repr) == got
 
 
 def test_file_log_latest_skips_messages_already_there(spark):
