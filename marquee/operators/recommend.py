@@ -101,12 +101,11 @@ def list_drift(before: DataFrame, after: DataFrame, k: int) -> DataFrame:
     ``users`` compared, ``mean_overlap`` (shared movies / k, averaged over users) and
     ``changed_users`` whose lists are not the same set.
     """
-    a = before.select("userId", "movieId")
-    b = after.select("userId", "movieId")
-    both = a.select("userId").distinct().join(b.select("userId").distinct(), "userId")
-    shared = a.join(b, ["userId", "movieId"]).groupBy("userId").agg(F.count(F.lit(1)).alias("_shared"))
-    per_user = both.join(shared, "userId", "left").select(
-        "userId", F.coalesce(F.col("_shared"), F.lit(0)).alias("_shared"))
+    def lists(recs: DataFrame, name: str) -> DataFrame:
+        return recs.groupBy("userId").agg(F.collect_set("movieId").alias(name))
+
+    per_user = lists(before, "_old").join(lists(after, "_new"), "userId").select(
+        F.size(F.array_intersect("_old", "_new")).alias("_shared"))
     return per_user.agg(
         F.count(F.lit(1)).alias("users"),
         F.avg(F.col("_shared") / F.lit(k)).alias("mean_overlap"),

@@ -8,7 +8,7 @@ the rules are column expressions, evaluated in generated code next to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -111,11 +111,12 @@ def quarantine_summary(ratings_lines: DataFrame, movies_lines: DataFrame) -> Dat
     """
     def summary(parsed: DataFrame, field: str, kind: str) -> DataFrame:
         reason = F.col(f"{field}.reason")
-        per_file = rows_where(parsed, reason.isNull() | (reason != "header")).groupBy("source").agg(
-            F.count(F.lit(1)).alias("lines"))
-        bad = rows_where(parsed, reason.isNotNull() & (reason != "header")).groupBy(
-            "source", reason.alias("reason")).agg(F.count(F.lit(1)).alias("rejected"))
-        return bad.join(per_file, "source").select(F.lit(kind).alias("kind"), "source", "reason", "rejected", "lines")
+        counts = parsed.groupBy("source", reason.alias("reason")).agg(F.count(F.lit(1)).alias("rejected")).where(
+            F.col("reason").isNull() | (F.col("reason") != "header"))
+        # A window holds one row per reason.
+        lines = F.sum("rejected").over(Window.partitionBy("source")).alias("lines")
+        return counts.select(F.lit(kind).alias("kind"), "source", "reason", "rejected", lines).where(
+            F.col("reason").isNotNull() & F.col("source").isNotNull())
 
     return summary(_rating_lines(ratings_lines), "_r", "ratings").unionByName(
         summary(_movie_lines(movies_lines), "_m", "movies"))
