@@ -241,12 +241,22 @@ def movies_to_store(movies: DataFrame) -> DataFrame:
 def cast_ratings(df: DataFrame) -> DataFrame:
     """Ratings held as text (a CSV read without a schema) typed by column name.
 
-    Values that do not convert become null instead of failing the job.
+    Values that do not convert become null instead of failing the job; other columns come first.
     """
-    return df.select(F.col("userId").try_cast("int").alias("userId"),
-                     F.col("movieId").try_cast("int").alias("movieId"),
-                     F.col("rating").try_cast("double").alias("rating"),
-                     F.col("timestamp").try_cast("bigint").alias("timestamp"))
+    others = [c for c in df.columns if c not in RATING_FIELDS]
+    return df.select(*others, R.to_int(F.col("userId")).alias("userId"), R.to_int(F.col("movieId")).alias("movieId"),
+                     R.to_double(F.col("rating")).alias("rating"), R.to_long(F.col("timestamp")).alias("timestamp"))
+
+
+def ratings_as_text(lines: DataFrame) -> DataFrame:
+    """Ratings CSV lines cut into text columns, as a reader without a schema loads them.
+
+    Empty lines and headers are no data. Missing fields are null, further ones ignored.
+    """
+    text = F.regexp_replace("line", "\r\\z", "")
+    fields = F.split(text, ",", -1)
+    return lines.where((text != "") & (text != F.lit(schemas.RATINGS_HEADER))).select(
+        "source", "line_no", *[F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(RATING_FIELDS)])
 
 
 def training_triples(ratings: DataFrame) -> DataFrame:

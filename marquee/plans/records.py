@@ -328,3 +328,26 @@ GROUP BY b.kind, b.source, b.reason
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected ratings and movies lines per file and reason, with each file's line count."""
     return rec.quarantine_summary(tbl.rating_lines(spark, root), tbl.movie_lines(spark, root))
+
+
+CAST_RATINGS_SQL = r"""
+WITH data AS (
+  SELECT source, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS f
+  FROM rating_lines
+  WHERE regexp_replace(line, '\r$', '') NOT IN ('', 'userId,movieId,rating,timestamp')),
+trimmed AS (
+  SELECT source, line_no, trim(f[1], ' ') AS u, trim(f[2], ' ') AS m, trim(f[3], ' ') AS r, trim(f[4], ' ') AS t
+  FROM data)
+SELECT source, line_no,
+       CASE WHEN regexp_full_match(u, '[+-]?[0-9]+') THEN try_cast(u AS INTEGER) END AS userId,
+       CASE WHEN regexp_full_match(m, '[+-]?[0-9]+') THEN try_cast(m AS INTEGER) END AS movieId,
+       CASE WHEN regexp_full_match(r, '[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)')
+            THEN try_cast(r AS DOUBLE) END AS rating,
+       CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN try_cast(t AS BIGINT) END AS timestamp
+FROM trimmed
+"""
+
+
+def cast_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every ratings data line with its fields typed one by one, null where one does not convert."""
+    return rec.cast_ratings(rec.ratings_as_text(tbl.rating_lines(spark, root)))

@@ -187,3 +187,29 @@ GROUP BY g.genre
 def genre_audience(spark: SparkSession, root: str) -> DataFrame:
     """Ratings, distinct raters and rated movies per catalogue genre."""
     return A.genre_audience(_ratings(spark, root), tbl.movie_catalog(spark, root))
+
+
+# Over the views ``ratings`` and ``movies``.
+KNOWN_TO_ONE_VIEW = """
+SELECT CAST(coalesce(m.movieId, r.movieId) AS BIGINT) AS movieId,
+       CASE WHEN r.movieId IS NULL THEN 'unrated' ELSE 'unlisted' END AS side,
+       coalesce(r.n, 0) AS ratings, m.title AS title
+FROM movies m FULL OUTER JOIN (SELECT movieId, count(*) AS n FROM ratings GROUP BY movieId) r
+  ON m.movieId = r.movieId
+WHERE m.movieId IS NULL OR r.movieId IS NULL
+"""
+
+SQL_OVER_VIEWS_SQL = f"""
+WITH ratings AS (SELECT movie_id AS movieId FROM stored_ratings),
+     movies AS (SELECT movie_id AS movieId, title FROM movie_catalog)
+{KNOWN_TO_ONE_VIEW}
+"""
+
+
+def sql_over_views(spark: SparkSession, root: str, query: str = KNOWN_TO_ONE_VIEW) -> DataFrame:
+    """Answer an analyst's SQL over the views ``ratings`` and ``movies``.
+
+    By default: the movies that only one of the two knows, unrated or missing from the catalogue.
+    """
+    tbl.register_views(_ratings(spark, root), tbl.movie_catalog(spark, root))
+    return spark.sql(query)

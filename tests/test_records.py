@@ -29,6 +29,7 @@ CASES = [
     ("movies_from_store", P.movies_from_store, P.MOVIES_FROM_STORE_SQL),
     ("training_triples", P.training_triples, P.TRAINING_TRIPLES_SQL),
     ("movie_report_from_files", P.movie_report_from_files, P.MOVIE_REPORT_FROM_FILES_SQL),
+    ("cast_ratings", P.cast_ratings, P.CAST_RATINGS_SQL),
     ("quarantine_summary", P.quarantine_summary, P.QUARANTINE_SUMMARY_SQL),
 ]
 
@@ -140,7 +141,9 @@ def test_to_store_ids_are_fresh_uuids(spark, small_dir):
     ids = [r.id for r in rows]
     assert len(set(ids)) == len(ids) and all(len(i) == 36 and i[14] == "4" for i in ids)
     assert len(rows) == P.parse_rating_lines(spark, small_dir).count()
-    assert rows_of(P.movies_to_store(spark, small_dir).drop("id")) is not None
+    movies = P.movies_to_store(spark, small_dir).drop("id")
+    assert movies.columns == ["movie_id", "title", "genres"]
+    assert sorted(rows_of(movies)) == sorted(rows_of(P.parse_movie_lines(spark, small_dir)))
 
 
 def test_fail_mode_stops_at_invalid_line(spark):

@@ -21,6 +21,7 @@ CASES = [
     ("duplicate_rating_records", P.duplicate_rating_records, P.DUPLICATE_RATING_RECORDS_SQL, False),
     ("rerated_pairs", P.rerated_pairs, P.RERATED_PAIRS_SQL, False),
     ("genre_audience", P.genre_audience, P.GENRE_AUDIENCE_SQL, False),
+    ("sql_over_views", P.sql_over_views, P.SQL_OVER_VIEWS_SQL, False),
 ]
 
 
