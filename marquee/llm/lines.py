@@ -9,19 +9,22 @@ from marquee.llm.columns import packed, unpacked
 from marquee.llm.words import bounded_range
 
 WINDOW = 3
+SPACE = r"\x20\x09-\x0D"
+# More than 50 words: a paragraph, long enough to be a passage by itself.
+PARAGRAPH = rf"^[{SPACE}]*+(?:[^{SPACE}]++[{SPACE}]++){{50}}[^{SPACE}]"
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Keep the first occurrence of every passage of three or more lines, remove later ones.
+    """Keep the first occurrence of every repeated passage, remove later ones.
 
-    Each three consecutive lines that hold a word form a window. Where a window occurs again, in
-    another document or further down in the same one, the lines it covers are removed; windows
-    that overlap are merged. The occurrence with the smallest ``key``, then the smallest text
+    Each three consecutive lines that hold a word form a window; a line of more than 50 words
+    also forms one by itself. Where a window occurs again, in another document or further down in
+    the same one, the lines it covers are removed; windows that overlap are merged. The occurrence with the smallest ``key``, then the smallest text
     hash, then the highest place in the text is the first. Every different line of the corpus
     stays at least once.
 
-    Blank lines are skipped when windows are formed and stay. Single repeated lines stay, and
-    so do texts with fewer than three lines that hold a word. A document of which all lines
+    Blank lines are skipped when windows are formed and stay. Shorter lines that are repeated
+    alone or in twos stay. A document of which all lines
     were repeats keeps its row, with no text left but blank lines. Null texts stay null. Rows
     equal in ``key`` and text count as one document and come out alike.
 
@@ -31,16 +34,21 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
     said = F.col("row")[text]
     lines = F.split(said, "\n")
     numbered = F.transform(lines, lambda line, i: F.struct(i.alias("at"), line.alias("line")))
-    filled = F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))
+    filled = F.filter(numbered, lambda x: x["line"].rlike(f"[^{SPACE}]"))
     rows = packed(docs, doc=F.struct(F.col(key).alias("key"),
                                      F.xxhash64(F.col(text)).alias("hash")))
 
-    hashes = (rows.select("doc", F.transform(filled, lambda x: F.xxhash64(x["line"])).alias("h"))
-              .where(F.size("h") >= WINDOW))
-    windows = hashes.select("doc", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.size("h") - (WINDOW - 1)),
-        lambda i: F.xxhash64(*[F.element_at("h", i + k) for k in range(WINDOW)])))
-        .alias("place", "window"))
+    hashes = rows.select("doc", F.transform(filled, lambda x: F.struct(
+        F.xxhash64(x["line"]).alias("hash"), x["line"].rlike(PARAGRAPH).alias("paragraph")))
+        .alias("h"))
+    overlapping = F.transform(bounded_range(F.lit(1), F.size("h") - (WINDOW - 1)), lambda i: F.struct(
+        (i - 1).alias("start"), F.lit(WINDOW).alias("length"),
+        F.xxhash64(*[F.element_at("h", i + k)["hash"] for k in range(WINDOW)]).alias("window")))
+    paragraphs = F.filter(F.transform("h", lambda x, i: F.struct(
+        i.alias("start"), F.lit(1).alias("length"),
+        F.when(x["paragraph"], x["hash"]).alias("window"))), lambda w: w["window"].isNotNull())
+    windows = (hashes.select("doc", F.inline(F.concat(overlapping, paragraphs)))
+               .select("doc", F.struct("start", "length").alias("place"), "window"))
     place = F.struct("doc", "place")
     first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
@@ -49,7 +57,7 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
                .agg(F.collect_set("place").alias("places")))
 
     repeated = F.flatten(F.transform("places", lambda p: F.transform(
-        F.sequence(p, p + WINDOW - 1), lambda k: F.element_at("filled", k + 1)["at"])))
+        F.sequence(p["start"], p["start"] + p["length"] - 1), lambda k: F.element_at("filled", k + 1)["at"])))
     kept = F.array_except(bounded_range(F.lit(0), F.size("lines") - 1), F.col("repeated"))
     found = F.col("places").isNotNull()
     cut = (rows.join(covered, F.col("doc") == F.col("of"), "left")

@@ -51,24 +51,28 @@ def test_contamination_equals_brute_force(spark):
 
 
 def slow_lines(docs):
-    """Texts without later repeats of three consecutive lines that hold a word."""
+    """Texts without later repeats of three lines that hold a word, or of one of over 50 words."""
     seen, result = set(), {}
     for key, text in sorted(docs.items()):
         said = text.split("\n")
         filled = [i for i, line in enumerate(said) if line.split()]
         gone = set()
-        for i in range(len(filled) - 2):
-            window = tuple(said[j] for j in filled[i:i + 3])
-            if window in seen:
-                gone.update(filled[i:i + 3])
-            seen.add(window)
+        for i in range(len(filled)):
+            for size in (1, 3):
+                window = tuple(said[j] for j in filled[i:i + size])
+                if len(window) < size or size == 1 and len(window[0].split()) <= 50:
+                    continue
+                if window in seen:
+                    gone.update(filled[i:i + size])
+                seen.add(window)
         result[key] = "\n".join(line for i, line in enumerate(said) if i not in gone)
     return result
 
 
 def test_line_removal_equals_brute_force(spark):
     rng = random.Random(2)
-    docs = {i: "\n".join(rng.choice(["", " ", "one", "two", "three", "four five", f"own {i}"])
+    docs = {i: "\n".join(rng.choice(["", " ", "one", "two", "three", "four five", f"own {i}",
+                                     "fifty " * 50, " fifty-one\t" * 51, f"{i % 9} " * 99])
                          for _ in range(rng.choice([1, 2, 3, 9, 30]))) for i in range(60)}
     docs |= {60: docs[10], 61: docs[11] + "\n\nnew\nlines\nhere\n", 62: "a\na\na\na\na\na"}
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
