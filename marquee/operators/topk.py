@@ -4,31 +4,33 @@ Recommending the k best movies for every user is a maximum-inner-product search:
 (user, movie) score has to be looked at once, but only k per user may leave the task that
 computed them. The job therefore never materialises score rows:
 
-1. both factor tables are cut into blocks of bounded size (hash of the id), each block one
-   row holding its ids and a flat float array;
-2. every query block is paired with every candidate block by an equi-join on the candidate
-   block number (a block grid, not a row-level product);
-3. a vectorised task scores one block pair as a matrix, in float32 accumulated in element
-   order (the same arithmetic as a factor model's prediction), and keeps the k best per
-   query row, ties broken by the smaller candidate id;
-4. when the candidate blocks fit a checked broadcast budget, all blocks of one query block
-   meet in one group and the final ranking is done there; otherwise the grid is a shuffle
-   join that copies the cheaper side to every block of the other, each block pair yields
-   its partial top-k and a window over at most ``k * blocks`` rows per query merges them.
+- While the candidates fit a checked broadcast budget, every task holds all of them, scores its
+  query rows in blocks as they stream by and emits their final lists. No score is shuffled.
+- Beyond the budget both tables are cut into blocks of bounded size (hash of the id). An
+  equi-join on block numbers pairs every query block with every candidate block and copies the
+  cheaper side; each pair yields its partial top k, and a window over at most ``k * blocks`` rows
+  per query merges them.
+
+Scores are float32 sums in element order, the same arithmetic as a factor model's prediction.
+Ties go to the smaller candidate id, and each block is cut to ``k`` rows per query at once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import DEFAULT_BROADCAST_BYTES
 
 RESULT_SCHEMA = "qid int, rank int, cid int, score float"
+# A second or two of work for one core.
+SCORES_PER_TASK = 100_000_000
 
 
 def block_scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -74,17 +76,25 @@ def _matrix(flat, rank: int) -> np.ndarray:
     return np.asarray(flat, dtype=np.float32).reshape(-1, rank)
 
 
-def _top_k_all_blocks(k: int, rank: int):
-    """Group function: one query block against every candidate block, final ranks."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q_ids = np.asarray(pdf["q_ids"].iloc[0], dtype=np.int64)
-        q = _matrix(pdf["q_feats"].iloc[0], rank)
-        parts = []
-        for c_ids, c_feats in zip(pdf["c_ids"], pdf["c_feats"]):
-            c_ids = np.asarray(c_ids, dtype=np.int64)
-            parts.append(rowwise_candidates(block_scores(q, _matrix(c_feats, rank)), c_ids, k))
-        rows, ids, scores = (np.concatenate([p[i] for p in parts]) for i in range(3))
-        return _frame(q_ids, *select_top_k(rows, ids, scores, k))
+def _candidate_blocks(candidates: DataFrame, rank: int, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All candidates as (ids, matrix) blocks of at most ``size`` rows; for tables of a checked size."""
+    table = candidates.select(F.col("id").cast("int"), F.col("features").cast("array<float>")).toArrow()
+    ids = table.column(0).to_numpy().astype(np.int64)
+    features = _matrix(table.column(1).combine_chunks().flatten(), rank)
+    return [(ids[at:at + size], features[at:at + size]) for at in range(0, len(ids), size)]
+
+
+def _top_k_rows(blocks: Broadcast, k: int, rank: int, query_block: int):
+    """Map function: final top k of query rows against all candidate blocks."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), query_block):
+                part = batch.iloc[at:at + query_block]
+                q = _matrix(np.concatenate(part["features"].to_list()), rank)
+                best = [select_top_k(*rowwise_candidates(block_scores(q, c), ids, k), k)
+                        for ids, c in blocks.value]
+                rows, ids, scores = (np.concatenate([b[i] for b in best]) for i in range(3))
+                yield _frame(part["id"].to_numpy(), *select_top_k(rows, ids, scores, k))
     return run
 
 
@@ -125,15 +135,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
     if n_cand == 0 or k <= 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
     n_query = queries.count()
+    cand_bytes = n_cand * (4 * rank + 16)
+    if cand_bytes <= max_broadcast_bytes:
+        blocks = spark.sparkContext.broadcast(_candidate_blocks(candidates, rank, candidate_block))
+        tasks = min(math.ceil(n_query / query_block), math.ceil(n_query * n_cand / SCORES_PER_TASK))
+        rows = queries.select(F.col("id").cast("int").alias("id"), "features").repartition(max(1, tasks))
+        return rows.mapInPandas(_top_k_rows(blocks, k, rank, query_block), RESULT_SCHEMA)
     cand_blocks = max(1, math.ceil(n_cand / candidate_block))
     query_blocks = max(1, math.ceil(n_query / query_block))
     q = _blocks(queries, query_blocks, "qb", "q")
     c = _blocks(candidates, cand_blocks, "cb", "c")
     pairs = q.select("qb", "q_ids", "q_feats", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1))).alias("cb"))
-    cand_bytes = n_cand * (4 * rank + 16)
-    if cand_bytes <= max_broadcast_bytes:
-        grid = pairs.join(F.broadcast(c), "cb")
-        return grid.groupBy("qb").applyInPandas(_top_k_all_blocks(k, rank), RESULT_SCHEMA)
     # Beyond the budget the grid is a shuffle join; copy whichever side costs less to send to
     # every block of the other (query blocks to each candidate block, or the reverse).
     query_bytes = n_query * (4 * rank + 16)

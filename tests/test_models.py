@@ -64,6 +64,7 @@ def test_top_k_ties_and_blocks(spark, broadcast_bytes, query_block, candidate_bl
     # Made-up factors with many exact ties and several blocks on both sides.
     rng = np.random.default_rng(3)
     q = [(i, [float(x) for x in rng.integers(-2, 3, 3)]) for i in range(37)]
+    q.append((37, [0.0, 0.0, 0.0]))  # ties with every candidate
     c = [(100 + j, [float(x) for x in rng.integers(-2, 3, 3)]) for j in range(53)]
     qdf = spark.createDataFrame(q, "id int, features array<float>")
     cdf = spark.createDataFrame(c, "id int, features array<float>")
@@ -71,6 +72,7 @@ def test_top_k_ties_and_blocks(spark, broadcast_bytes, query_block, candidate_bl
                      max_broadcast_bytes=broadcast_bytes)
     rows = sorted((r.qid, r.rank, r.cid, float(r.score)) for r in got.collect())
     assert rows == _brute(q, c, 4)
+    assert not broadcast_bytes or "Sort" not in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_top_k_fewer_candidates_than_k(spark):
