@@ -12,12 +12,16 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.sources import fs
 
+# What one micro-batch takes of a backlog unless the caller says otherwise.
+BATCH_FILES = 64
+BATCH_OFFSETS = 20_000_000
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -45,7 +49,7 @@ def _kafka(reader, topics: Topics, topic: str):
 
 def stream_topic(spark: SparkSession, topics: Topics, topic: str, starting_offsets: str = "earliest",
                  max_files_per_trigger: int | None = None,
-                 max_offsets_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int = BATCH_OFFSETS, checkpoint: str | None = None) -> DataFrame:
     """Messages of ``topic`` as a stream.
 
     ``starting_offsets`` is ``earliest`` or ``latest`` (Kafka's own values). On a file log,
@@ -53,16 +57,13 @@ def stream_topic(spark: SparkSession, topics: Topics, topic: str, starting_offse
     beside the query's ``checkpoint``, so that a restart also reads what arrived in between, as
     Kafka does. Micro-batches are
     bounded by ``max_offsets_per_trigger`` messages on Kafka and ``max_files_per_trigger``
-    files on a file log, so a backlog is worked off in batches of a known size.
+    files (``BATCH_FILES`` if none is given) on a file log, so a backlog is worked off in batches of a known size.
     """
     if topics.bootstrap_servers:
         reader = _kafka(spark.readStream, topics, topic).option("startingOffsets", starting_offsets)
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-        return reader.load()
+        return reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger).load()
     reader = spark.readStream.schema(schemas.MESSAGES).option("recursiveFileLookup", True)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or BATCH_FILES)
     messages = reader.parquet(topics.log_path)
     if starting_offsets == "latest":
         start = _first_start(spark, checkpoint)
@@ -97,7 +98,8 @@ def publish(messages: DataFrame, topics: Topics, topic: str, partitions: int = 6
 
     On Kafka the broker assigns partitions and offsets. On a file log the rows are spread over
     ``partitions`` partitions and numbered after the highest offset already there, each
-    partition's offsets consecutive; the per-partition bases are one row per partition.
+    partition's offsets consecutive. As many tasks write as ``messages`` has partitions; what is
+    broadcast has one row per task and topic partition.
     """
     if topics.bootstrap_servers:
         writer = messages.select("key", "value").write.format("kafka")
@@ -113,14 +115,20 @@ def publish(messages: DataFrame, topics: Topics, topic: str, partitions: int = 6
             (F.max("offset") + 1).alias("_base"))
     else:
         existing = spark.createDataFrame([], "partition int, _base bigint")
-    spread = messages.select("key", "value").repartition(partitions)
-    numbered = spread.select(
-        "key", "value", F.spark_partition_id().alias("partition"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("_local"))
-    with_base = numbered.join(F.broadcast(existing), "partition", "left")
+    # Every writing task deals its rows to all partitions in turn. The written rows are counted by
+    # task and partition, which tells where each task's offsets start.
+    task, row = F.spark_partition_id(), F.monotonically_increasing_id()
+    dealt = messages.select("key", "value", task.alias("_task"), row.alias("_row")).checkpoint()
+    dealt = dealt.withColumn("_row", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))).withColumn(
+        "partition", F.pmod(F.col("_row") + F.col("_task"), F.lit(partitions)).cast("int"))
+    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy("partition", "_task").count().join(existing, "partition", "left")
+              .select("partition", "_task", (F.coalesce("_base", F.lit(0)) + F.coalesce(
+                  F.sum("count").over(earlier), F.lit(0))).alias("_start")))
+    with_base = dealt.join(F.broadcast(starts), ["partition", "_task"])
     out = with_base.select(
         "key", "value", F.lit(topic).alias("topic"), "partition",
-        (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_local")).alias("offset"),
+        (F.col("_start") + F.floor(F.col("_row") / partitions)).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
     out.write.parquet(f"{folder}/{topic}-{uuid.uuid4().hex[:12]}")
 

@@ -110,10 +110,11 @@ def test_file_log_publish_appends_offsets(spark):
     topics = Topics(log_path=f"{work}/log")
     msgs = spark.createDataFrame([(None, f"m{i}".encode()) for i in range(10)], "key binary, value binary")
     publish(msgs, topics, "t", partitions=3)
-    publish(msgs, topics, "t", partitions=3)
+    publish(msgs.union(msgs).repartition(7), topics, "t", partitions=3)
+    assert len(read_topic(spark, topics, "t").inputFiles()) > 7  # more tasks than topic partitions
     got = read_topic(spark, topics, "t").collect()
     keys = {(r.partition, r.offset) for r in got}
-    assert len(got) == 20 and len(keys) == 20
+    assert len(got) == 30 and len(keys) == 30 and {r.partition for r in got} == {0, 1, 2}
     for p in {r.partition for r in got}:
         offs = sorted(r.offset for r in got if r.partition == p)
         assert offs == list(range(len(offs)))
