@@ -7,6 +7,8 @@ afterwards; the job returns the evaluation row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from marquee.models import als, store
 from marquee.operators import analytics as A
 from marquee.operators import records as rec
 from marquee.operators import scoring as S
-from marquee.operators.ordering import one_row_side_by_side
+from marquee.operators.ordering import one_row_side_by_side, with_position
 from marquee.operators.recommend import list_drift, recommend_for_all_users, recommend_for_users
 from marquee.plans.models import factor_model, model_home
 from marquee.sources import tables as tbl
@@ -32,25 +34,29 @@ def exploratory_reports(ratings: DataFrame, movies: DataFrame, user_id: int = sc
     }
 
 
-def as_sections(reports: dict[str, DataFrame]) -> DataFrame:
-    """All reports in one frame of ``section, record`` (each row as JSON text)."""
-    frames = [df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("record"))
-              for name, df in reports.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def report_order(name: str) -> list:
+    """The columns by which the exploratory report ``name`` is read."""
+    return {"summary": ["numRatings"], "audience": list(A.audience_order()),
+            "most_active": [F.desc("cnt"), "userId"],
+            "favorites": [F.desc("rating"), "movieId", "title"]}[name]
 
 
-def print_reports(reports: dict[str, DataFrame], rows: int = 20) -> None:
-    """Show each report on standard output, as an interactive session would."""
-    for name, df in reports.items():
-        print(f"== {name}")
-        df.show(rows, truncate=False)
+def as_sections(reports: dict[str, DataFrame]) -> DataFrame:
+    """All reports in one frame of ``section, position, record``.
+
+    ``position`` counts from 1 in each report's own order; ``record`` is the row as JSON text.
+    """
+    sections = [with_position(df, report_order(name)).select(
+        F.lit(name).alias("section"), "position", F.to_json(F.struct(*df.columns)).alias("record"))
+        for name, df in reports.items()]
+    return reduce(DataFrame.unionByName, sections)
 
 
 def exploratory_report(spark: SparkSession, root: str) -> DataFrame:
-    """Summary, audience report, most active users and the example user's favourites, as sections."""
+    """Summary, audience report, most active users and the example user's favourites, as sections.
+
+    ``python -m marquee exploratory_report <tables folder>`` prints it.
+    """
     ratings = rec.ratings_from_store(tbl.stored_ratings(spark, root))
     return as_sections(exploratory_reports(ratings, tbl.movie_catalog(spark, root)))
 
@@ -59,21 +65,24 @@ def train_evaluate(spark: SparkSession, ratings: DataFrame, movies: DataFrame, w
                    preset: str = "standard", user_id: int = schemas.EXAMPLE_USER) -> DataFrame:
     """Explore, split, fit ``preset``, store and reload the model, evaluate it and recommend.
 
-    ``ratings`` are canonical ratings (non-finite ones are dropped here). Returns one row:
+    ``ratings`` are canonical ratings (non-finite ones are dropped here); they are read and split
+    once, into a table in ``work`` that all later steps read. Returns one row:
     ``train_rows, test_rows, scored_rows, rmse, baseline_rmse``; ``scored_rows`` are test
     rows whose user and movie were both trained, and the baseline predicts the mean
     training rating.
     """
-    finite = ratings.where(S.finite_rating())
+    S.split_ratings(ratings.where(S.finite_rating())).write.parquet(f"{work}/split")
+    split = spark.read.parquet(f"{work}/split")
+    finite = split.drop("is_train")
     for name, df in exploratory_reports(finite, movies, user_id).items():
         df.write.parquet(f"{work}/reports/{name}")
-    train, test = S.train_side(finite), S.test_side(finite)
+    train, test = (split.where(side).drop("is_train") for side in ("is_train", "NOT is_train"))
     fitted = als.train(rec.training_triples(train), preset)
     folder = store.save_model(fitted, model_path)
     model = store.load_version(spark, folder)
     wanted = spark.range(1).select(F.lit(user_id).alias("userId"))
     recommend_for_users(model, wanted, 5).write.parquet(f"{work}/recommendations")
-    sizes = S.split_sizes(finite)
+    sizes = split.agg(F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("test_rows"))
     quality = S.holdout_evaluation(model, train, test)
     return one_row_side_by_side(sizes, quality).select(
         "train_rows", "test_rows", "scored_rows", "rmse", "baseline_rmse")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
+from marquee.plans import pipeline
 from marquee.plans import reports as P
 from tests.oracle import assert_same, rows_of, sql_rows
 
@@ -96,3 +99,18 @@ def test_sql_over_registered_views_matches_the_report(spark, mid_dir):
               FROM t_ratings GROUP BY movieId) s JOIN t_movies m ON m.movieId = s.movieId
         ORDER BY cntu DESC, movieId""")
     assert rows_of(sql) == rows_of(P.movie_rating_report(spark, mid_dir))
+
+
+def test_exploratory_report_keeps_each_order(spark, small_dir):
+    found = {}
+    for r in pipeline.exploratory_report(spark, small_dir).orderBy("section", "position").collect():
+        found.setdefault(r.section, []).append((r.position, json.loads(r.record)))
+    for rows in found.values():
+        assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
+    audience = [r for _, r in found["audience"]]
+    assert [r["movieId"] for r in audience] == [
+        r.movieId for r in P.movie_rating_report(spark, small_dir).collect()]
+    active = [(r["userId"], r["cnt"]) for _, r in found["most_active"]]
+    assert active == [
+        (r.userId, r.cnt) for r in P.most_active_users(spark, small_dir).collect()]
+    assert len(found["summary"]) == 1 and found["favorites"]
