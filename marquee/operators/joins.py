@@ -48,7 +48,8 @@ def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
                    row_bytes: int = 64, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                    hot: Sequence | None = None, salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                   dim_rows: int | None = None, fact_is_costly: bool = False) -> DataFrame:
+                   dim_rows: int | None = None, fact_is_costly: bool = False,
+                   keys_from: DataFrame | None = None) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``fact_key == dim_key`` (``dim_key`` unique in ``dim``).
 
     ``how`` is ``inner`` or ``left``. The result has the columns of both sides. On a
@@ -56,7 +57,8 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     ``dim_rows`` is a known upper bound on the rows of ``dim``; with it the size check does
     not run ``dim`` (useful when ``dim`` is expensive to compute). ``fact_is_costly`` marks
     a ``fact`` that is expensive to recompute: on the shuffle path it is checkpointed first,
-    so that sampling it for hot keys and joining it read it once.
+    so that sampling it for hot keys and joining it read it once. Where ``fact`` is itself a join
+    of a plain table, pass that as ``keys_from``: it is sampled instead, so the join runs once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -71,7 +73,7 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     else:
         if fact_is_costly:
             fact = fact.checkpoint(eager=True)
-        keys = hot_keys(fact, fact_key)
+        keys = hot_keys(fact if keys_from is None else keys_from, fact_key)
     if not keys:
         return fact.join(dim, fact[fact_key] == dim[dim_key], how)
     is_hot_fact = F.col(fact_key).isin(keys)

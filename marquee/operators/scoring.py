@@ -29,7 +29,7 @@ def with_factors(ratings: DataFrame, model: FactorModel, how: str = "left") -> D
     users = model.users.select(F.col("id").alias("_uid"), F.col("features").alias("_uf"))
     movies = model.movies.select(F.col("id").alias("_mid"), F.col("features").alias("_mf"))
     joined = join_dimension(ratings, users, "userId", "_uid", how, row_bytes=size)
-    joined = join_dimension(joined, movies, "movieId", "_mid", how, row_bytes=size)
+    joined = join_dimension(joined, movies, "movieId", "_mid", how, row_bytes=size, keys_from=ratings)
     return joined.drop("_uid", "_mid")
 
 
@@ -100,7 +100,7 @@ def cold_start_report(test: DataFrame, model: FactorModel) -> DataFrame:
     users = model.users.select(F.col("id").alias("_uid"), F.lit(True).alias("_u"))
     movies = model.movies.select(F.col("id").alias("_mid"), F.lit(True).alias("_m"))
     joined = join_dimension(test, users, "userId", "_uid", "left", row_bytes=24)
-    joined = join_dimension(joined, movies, "movieId", "_mid", "left", row_bytes=24)
+    joined = join_dimension(joined, movies, "movieId", "_mid", "left", row_bytes=24, keys_from=test)
     u, m = F.col("_u").isNotNull(), F.col("_m").isNotNull()
     return joined.agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(~u).alias("cold_user_rows"),
                       F.count_if(~m).alias("cold_movie_rows"), F.count_if(u & m).alias("scored_rows"))

@@ -44,3 +44,21 @@ def test_console_sink_prints_arriving_lines(spark):
     finally:
         q.stop()
     assert q.lastProgress is not None and q.lastProgress["numInputRows"] == 1
+
+
+def test_hot_keys_are_sampled_below_no_join(spark, monkeypatch):
+    from marquee.models.factors import FactorModel
+    from marquee.operators import joins, scoring
+    ratings = spark.range(3000).selectExpr(
+        "CAST(IF(id % 3 = 0, 0, id % 50) AS INT) AS userId", "CAST(IF(id % 2 = 0, 1, id % 40) AS INT) AS movieId",
+        "CAST(id % 5 AS DOUBLE) AS rating")
+    factors = spark.range(45).selectExpr("id", "array(CAST(id AS FLOAT), CAST(1 AS FLOAT)) AS features")
+    model = FactorModel(factors, factors, 2)
+    want = sorted(map(tuple, scoring.predict(ratings, model).collect()))
+    sampled = []
+    find = joins.hot_keys
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *a: False)
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key: sampled.append(df) or find(df, key, sample_fraction=1.0))
+    assert sorted(map(tuple, scoring.predict(ratings, model).collect())) == want
+    assert len(sampled) == 2
+    assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in sampled)
