@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import packed, unpacked
@@ -10,22 +10,21 @@ from marquee.llm.words import bounded_range
 
 WINDOW = 3
 SPACE = r"\x20\x09-\x0D"
-# More than 50 words: a paragraph, long enough to be a passage by itself.
-PARAGRAPH = rf"^[{SPACE}]*+(?:[^{SPACE}]++[{SPACE}]++){{50}}[^{SPACE}]"
+# Fewer lines than a window are a passage too if they hold more words than this.
+PASSAGE_WORDS = 50
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Keep the first occurrence of every repeated passage, remove later ones.
 
-    Each three consecutive lines that hold a word form a window; a line of more than 50 words
-    also forms one by itself. Where a window occurs again, in another document or further down in
-    the same one, the lines it covers are removed; windows that overlap are merged. The occurrence with the smallest ``key``, then the smallest text
-    hash, then the highest place in the text is the first. Every different line of the corpus
-    stays at least once.
+    Each three consecutive lines that hold a word form a window; so do one or two such lines that
+    hold more than 50 words together. Where a window occurs again, in another document or further
+    down in the same one, the lines it covers are removed; windows that overlap are merged. The
+    occurrence with the smallest ``key``, then the smallest text hash, then the highest place in
+    the text is the first. Every different line of the corpus stays at least once.
 
     Blank lines are skipped when windows are formed and stay. Shorter lines that are repeated
-    alone or in twos stay. A document of which all lines
-    were repeats keeps its row, with no text left but blank lines. Null texts stay null. Rows
+    alone or in twos stay. A document of which all lines were repeats keeps its row, with no text left but blank lines. Null texts stay null. Rows
     equal in ``key`` and text count as one document and come out alike.
 
     Returns all rows with their columns, ``text`` without the removed lines, and
@@ -39,15 +38,21 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_i
                                      F.xxhash64(F.col(text)).alias("hash")))
 
     hashes = rows.select("doc", F.transform(filled, lambda x: F.struct(
-        F.xxhash64(x["line"]).alias("hash"), x["line"].rlike(PARAGRAPH).alias("paragraph")))
-        .alias("h"))
-    overlapping = F.transform(bounded_range(F.lit(1), F.size("h") - (WINDOW - 1)), lambda i: F.struct(
-        (i - 1).alias("start"), F.lit(WINDOW).alias("length"),
-        F.xxhash64(*[F.element_at("h", i + k)["hash"] for k in range(WINDOW)]).alias("window")))
-    paragraphs = F.filter(F.transform("h", lambda x, i: F.struct(
-        i.alias("start"), F.lit(1).alias("length"),
-        F.when(x["paragraph"], x["hash"]).alias("window"))), lambda w: w["window"].isNotNull())
-    windows = (hashes.select("doc", F.inline(F.concat(overlapping, paragraphs)))
+        F.xxhash64(x["line"]).alias("hash"),
+        F.regexp_count(x["line"], F.lit(f"[^{SPACE}]++")).alias("words"))).alias("h"))
+
+    def windows_of(length: int) -> Column:
+        def window(i: Column) -> Column:
+            said = [F.element_at("h", i + k) for k in range(length)]
+            value = F.xxhash64(*[line["hash"] for line in said])
+            if length < WINDOW:
+                value = F.when(sum(line["words"] for line in said) > PASSAGE_WORDS, value)
+            return F.struct((i - 1).alias("start"), F.lit(length).alias("length"), value.alias("window"))
+
+        every = F.transform(bounded_range(F.lit(1), F.size("h") - (length - 1)), window)
+        return every if length == WINDOW else F.filter(every, lambda w: w["window"].isNotNull())
+
+    windows = (hashes.select("doc", F.inline(F.concat(*[windows_of(n + 1) for n in range(WINDOW)])))
                .select("doc", F.struct("start", "length").alias("place"), "window"))
     place = F.struct("doc", "place")
     first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))

@@ -51,16 +51,16 @@ def test_contamination_equals_brute_force(spark):
 
 
 def slow_lines(docs):
-    """Texts without later repeats of three lines that hold a word, or of one of over 50 words."""
+    """Texts without later repeats of three lines that hold a word, or of fewer with over 50 words."""
     seen, result = set(), {}
     for key, text in sorted(docs.items()):
         said = text.split("\n")
         filled = [i for i, line in enumerate(said) if line.split()]
         gone = set()
         for i in range(len(filled)):
-            for size in (1, 3):
+            for size in (1, 2, 3):
                 window = tuple(said[j] for j in filled[i:i + size])
-                if len(window) < size or size == 1 and len(window[0].split()) <= 50:
+                if len(window) < size or size < 3 and len(" ".join(window).split()) <= 50:
                     continue
                 if window in seen:
                     gone.update(filled[i:i + size])
@@ -72,7 +72,7 @@ def slow_lines(docs):
 def test_line_removal_equals_brute_force(spark):
     rng = random.Random(2)
     docs = {i: "\n".join(rng.choice(["", " ", "one", "two", "three", "four five", f"own {i}",
-                                     "fifty " * 50, " fifty-one\t" * 51, f"{i % 9} " * 99])
+                                     "fifty " * 50, "half " * 25, "more " * 26, " fifty-one\t" * 51, f"{i % 9} " * 99])
                          for _ in range(rng.choice([1, 2, 3, 9, 30]))) for i in range(60)}
     docs |= {60: docs[10], 61: docs[11] + "\n\nnew\nlines\nhere\n", 62: "a\na\na\na\na\na"}
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
@@ -85,6 +85,15 @@ def test_line_removal_equals_brute_force(spark):
     assert before - {""} <= {line for r in found.values() for line in r["text"].split("\n")}
 
 
+def test_long_passage_of_two_lines_is_removed(spark):
+    first, second = "left " * 26, "right " * 25
+    docs = {1: f"{first}\n\n{second}", 2: f"{first}\n{second}", 3: f"own\n{first}\n{second}\nend",
+            4: f"{first}\nshort", 5: f"{first}\nshort"}
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(frame).collect()}
+    assert found == docs | {2: "", 3: "own\nend"}
+
+
 # Made-up credentials for the test.
 KEY = "AKIA" + "Q7" * 8
 SECRETS = ["password = hunter2hunter2", f"x {KEY} y {KEY}", "ff" * 16 + "g", "password=abc token=longer-value",
