@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,19 +20,22 @@ from pyspark.sql import functions as F
 from marquee.llm.columns import packed, unpacked
 
 BUCKET_ROWS = 10_000
-CYCLE = 1_000
+PIECE_BLOCKS = 1_000
+BROADCAST_BLOCKS = 10_000_000
 
 
-def whole_weights(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """The weights as whole numbers of slots, at least one each, of about ``cycle`` in all."""
-    total = sum(weights.values())
-    return {source: max(1, round(cycle * w / total)) for source, w in weights.items()}
+def whole_weights(weights: dict[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the proportion of the weights."""
+    exact = {source: Fraction(w) for source, w in weights.items()}
+    scale = math.lcm(*[w.denominator for w in exact.values()])
+    return {source: int(w * scale) for source, w in exact.items()}
 
 
-def schedule_cycle(shares: dict[str, int]) -> dict[str, list[int]]:
+def schedule_cycle(shares: dict[str, int], blocks: dict[str, int] | None = None) -> dict[str, list[int]]:
     """The slots each source gets in one cycle of ``sum(shares.values())`` slots.
 
-    Deadlines and releases repeat with every cycle, so one cycle describes the whole mix.
+    Deadlines and releases repeat with every cycle, so one cycle describes the whole mix. It ends
+    early when a source has used up its ``blocks``.
     """
     cycle = sum(shares.values())
     slots: dict[str, list[int]] = {source: [] for source in shares}
@@ -40,10 +45,13 @@ def schedule_cycle(shares: dict[str, int]) -> dict[str, list[int]]:
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
             block = len(slots[source]) + 1
-            heapq.heappush(ready, (math.ceil(block * cycle / shares[source]), source))
+            heapq.heappush(ready, (-(-block * cycle // shares[source]), source))
         _, source = heapq.heappop(ready)
         slots[source].append(slot)
-        if (done := len(slots[source])) < shares[source]:
+        done = len(slots[source])
+        if blocks and done == blocks[source]:
+            break
+        if done < shares[source]:
             heapq.heappush(waiting, (done * cycle // shares[source], source))
     return slots
 
@@ -52,26 +60,41 @@ def schedule(blocks: dict[str, int], shares: dict[str, int]) -> list[tuple]:
     """Phases of the mix as rows (source, first block, end block, start slot, cycle, slots).
 
     A phase lasts until a source has no blocks left. The others share the next phase in
-    proportion to their weights.
+    proportion to their weights. Sources without weight come when no others are left.
     """
     phases, start = [], 0
     done = dict.fromkeys(blocks, 0)
     while left := {s: n - done[s] for s, n in blocks.items() if n > done[s]}:
-        active = {s: shares[s] for s in left}
+        active = {s: shares[s] for s in left if shares[s] > 0} or dict.fromkeys(left, 1)
         divisor = math.gcd(*active.values())
         active = {s: share // divisor for s, share in active.items()}
-        cycle, slots = sum(active.values()), schedule_cycle(active)
-        length = min((n - 1) // active[s] * cycle + slots[s][(n - 1) % active[s]] + 1
-                     for s, n in left.items())
-        for s in left:
-            used = (length // cycle * active[s]
-                    + sum(slot < length % cycle for slot in slots[s]))
-            phases.append((s, done[s], done[s] + used, start, cycle, slots[s]))
+        slots = schedule_cycle(active, left)
+        cycle = length = sum(map(len, slots.values()))
+        if cycle == sum(active.values()):
+            length = min((left[s] - 1) // share * cycle + slots[s][(left[s] - 1) % share] + 1
+                         for s, share in active.items())
+        for s, own in slots.items():
+            used = length // cycle * len(own) + sum(slot < length % cycle for slot in own)
+            if used:
+                phases.append((s, done[s], done[s] + used, start, cycle, own))
             done[s] += used
         start += length
     return phases
 
 
+def pieces(phases: list[tuple]) -> Iterator[tuple]:
+    """The slot of every block, in rows (source, piece, first block, end block, slots).
+
+    A piece is ``PIECE_BLOCKS`` blocks of a source; it has a row for each phase it lies in.
+    """
+    for source, first, end, start, cycle, slots in phases:
+        for piece in range(first // PIECE_BLOCKS, (end - 1) // PIECE_BLOCKS + 1):
+            low, high = max(first, piece * PIECE_BLOCKS), min(end, (piece + 1) * PIECE_BLOCKS)
+            yield (source, piece, low, high, [
+                start + turn // len(slots) * cycle + slots[turn % len(slots)]
+                for turn in range(low - first, high - first)])
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
                 exponent: float = 0.5, block_rows: int = 100,
                 source: str = "source") -> DataFrame:
@@ -86,8 +109,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     replace input columns of the same names. Equal rows are kept and get places of their own.
     The result is sorted by ``mix_position`` across and within partitions.
 
-    The driver sees one count per source; the number of sources, not of rows, bounds the
-    schedule that is broadcast.
+    The driver sees one count per source, and makes a schedule with one number per block. Weights
+    are not rounded, so the shares hold however long the mix is.
     """
     spark, columns = docs.sparkSession, docs.columns
     rows = packed(docs, source=F.coalesce(F.col(source).cast("string"), F.lit("")),
@@ -95,11 +118,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     counts = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}
     if weights is None:
         weights = {s: n ** exponent for s, n in counts.items()}
-    shares = whole_weights({s: weights.get(s, 1.0) for s in counts},
-                           max(CYCLE, 10 * len(counts))) if counts else {}
-    phases = schedule({s: -(-n // block_rows) for s, n in counts.items()}, shares)
-    plan = spark.createDataFrame(phases, "source string, first_block long, end_block long, "
-                                         "start_slot long, cycle long, slots array<int>")
+    blocks = {s: -(-n // block_rows) for s, n in counts.items()}
+    phases = schedule(blocks, whole_weights({s: weights.get(s, 1.0) for s in counts}))
+    plan = spark.createDataFrame(list(pieces(phases)), "of string, of_piece long, first_block long, "
+                                                       "end_block long, slots array<long>")
+    if sum(blocks.values()) <= BROADCAST_BLOCKS:
+        plan = F.broadcast(plan)
     sizes = spark.createDataFrame([(s, -(-n // BUCKET_ROWS)) for s, n in counts.items()],
                                   "source string, buckets long")
 
@@ -117,17 +141,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
                 .withColumn("number", F.col("number") + F.col("offset"))
                 .withColumn("block", F.floor(F.col("number") / block_rows)))
 
-    share = F.size("slots")
-    turn = F.col("block") - F.col("first_block")
-    slot = (F.col("start_slot") + F.floor(turn / share) * F.col("cycle")
-            + F.element_at("slots", (turn % share + 1).cast("int")))
-    in_phase = ((F.col("block") >= F.col("first_block")) & (F.col("block") < F.col("end_block")))
-    placed = (numbered.join(F.broadcast(plan.withColumnRenamed("source", "of")),
-                            (F.col("source") == F.col("of")) & in_phase)
+    in_piece = ((F.col("source") == F.col("of"))
+                & (F.floor(F.col("block") / PIECE_BLOCKS) == F.col("of_piece"))
+                & (F.col("block") >= F.col("first_block")) & (F.col("block") < F.col("end_block")))
+    slot = F.element_at("slots", (F.col("block") - F.col("first_block") + 1).cast("int"))
+    placed = (numbered.join(plan, in_piece)
               .withColumn("slot", slot)
               .withColumn("position", F.col("slot") * block_rows + F.col("number") % block_rows))
 
-    total = max(1, sum(-(-n // block_rows) for n in counts.values()) * block_rows)
+    total = max(1, sum(blocks.values()) * block_rows)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // 100_000))
     mixed = unpacked(placed, columns, mix_block=F.col("block"), mix_slot=F.col("slot"),
                      mix_position=F.col("position"))
