@@ -18,6 +18,7 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{12}", r"AKIA[A-Z0-9]{12,}", 0),
     ("hex", r"[0-9a-f]{32}", r"[0-9a-f]{32,}", 0),
     ("token", r"[A-Za-z0-9_-]{20}", r"[A-Za-z0-9_-]{20,}", 0),
+    ("base64", r"[A-Za-z0-9+/]{38}", r"(?<![\w+/.%-])[A-Za-z0-9+/]{38,}+={0,2}(?![\w+/%-]|\.\w)", 0),
 )
 FIXED_KINDS = ("assign", "access", "hex")
 SHORTEST_SECRET = 8
@@ -44,6 +45,9 @@ def spans(text: Column, rank: int) -> Column:
         counts = F.char_length(m["secret"]) >= SHORTEST_SECRET
         if kind == "token":
             counts = m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]")
+        if kind == "base64":  # without + / = it is a token
+            counts = ((F.char_length(m["match"]) >= 40) & m["match"].rlike("[+/=]") & m["match"].rlike("[0-9]")
+                      & m["match"].rlike("[A-Z]") & m["match"].rlike("[a-z]"))
         return F.struct(end.alias("at"), F.when(counts, F.array_append(done["found"], span))
                         .otherwise(done["found"]).alias("found"))
 
@@ -60,7 +64,9 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
     Each secret has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``owners`` and
     ``documents`` (how many have the same secret). Kinds ``assign``, ``access`` and ``hex`` follow
     fixed patterns and are always listed. Kind ``token`` is any other run of 20 or more letters,
-    digits, ``_`` and ``-`` with both a letter and a digit; it is listed if only one owner has it.
+    digits, ``_`` and ``-`` with both a letter and a digit. Kind ``base64`` is a run of 40 or more
+    characters with ``+``, ``/`` or ``=``, a digit, and letters of both cases; tokens inside it are parts
+    of it. These two kinds are listed if only one owner has them.
 
     Null texts have no secrets, a null owner counts as one of its own, and repeated rows come out
     repeated. Only hashes of secrets are shuffled or stored.
@@ -71,8 +77,13 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
              .select("row", "key", "owner", *[spans(F.col("text"), rank).alias(kind)
                                               for rank, (kind, *_) in enumerate(PATTERNS)]))
     fixed = F.concat(*FIXED_KINDS)
-    others = F.filter("token", lambda t: ~F.exists(
-        fixed, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+
+    def apart(spans: Column | str, taken: Column) -> Column:
+        return F.filter(spans, lambda t: ~F.exists(
+            taken, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+
+    encoded = apart("base64", fixed)
+    others = F.concat(encoded, apart("token", F.concat(fixed, encoded)))
     # The row numbers are read from what is written here, so they can't change later.
     marked = found.select("row", "key", "owner", F.concat(fixed, others).alias("spans")).checkpoint()
 

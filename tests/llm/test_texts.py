@@ -124,6 +124,18 @@ def test_secrets_equal_brute_force_and_owners_decide(spark):
     assert not others & {len(texts) - 1, len(texts) - 2}
 
 
+def test_base64_secrets_are_found_whole(spark):
+    # Made-up keys for the test.
+    key, common = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "Ab3+" * 9 + "Cd=="
+    texts = [f"aws_secret_access_key = {key}.", f"one {common}", f"two {common}",
+             "https://a.org/Some/Long/Path/2020/With/Parts/And/More/Of/Them"]
+    docs = spark.createDataFrame([(i, t, f"owner{i}") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][s["start"]:s["end"]]) for s in r["secrets"]]
+             for r in credentials.find_secrets(docs).collect()}
+    assert found == {0: [("base64", key)], 1: [], 2: [], 3: []}
+
+
 def test_token_counts_equal_the_library(spark, mid_dir):
     file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if not os.path.exists(file):
