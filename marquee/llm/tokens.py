@@ -36,9 +36,11 @@ class TokenCounter:
 
     def __call__(self, text: str | None) -> int:
         text = text or ""
-        if not PLAIN.fullmatch(text) or any(s in text for s in self.special):
+        lower = text.lower()
+        # In lower case, a word could become a special token that the text does not hold.
+        if not PLAIN.fullmatch(text) or any(s in text or s in lower for s in self.special):
             return len(self.tokenizer.encode(text, add_special_tokens=False))
-        words = text.lower().split()
+        words = lower.split()
         if missing := set(words).difference(self.known):
             if len(self.known) > len(self.frequent) + CACHE_SIZE:
                 self.known = dict(self.frequent)

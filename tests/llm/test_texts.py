@@ -140,7 +140,7 @@ def test_token_counts_equal_the_library(spark, mid_dir):
     file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if not os.path.exists(file):
         pytest.skip("no tokenizer file")
-    odd = ["a<|endoftext|>b", "İstanbul ΣΑΣ", "don't we'll 12½ ²", "\x1c\x85 x y", "é 日本語", "\0"]
+    odd = ["a<|endoftext|>b", "<|EndOfText|>", "İstanbul ΣΑΣ", "don't we'll 12½ ²", "\x1c\x85 x y", "é 日本語", "\0"]
     texts = [r["text"] for r in spark.read.parquet(f"{mid_dir}/documents.parquet").collect()] + odd
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["n_tokens"] for r in tokens.count_tokens(docs, file).collect()}
