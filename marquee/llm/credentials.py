@@ -1,8 +1,8 @@
 """Finding credentials in documents.
 
 Fixed patterns find the usual kinds. Other long tokens may be credentials or not; how many owners
-have the same one tells them apart. A live credential is known to its owner alone, while examples
-from manuals, test keys and version hashes are copied widely.
+and documents have the same one tells them apart. A live credential is known to its owner alone and
+stands in few places, while examples from manuals, test keys and version hashes are copied widely.
 """
 
 from __future__ import annotations
@@ -22,9 +22,16 @@ PATTERNS = (
 )
 FIXED_KINDS = ("assign", "access", "hex")
 SHORTEST_SECRET = 8
+# A credential in more different documents than this is an example, even if one owner has them all.
+MOST_DOCUMENTS = 10
 SPAN = "struct<start:int,rank:int,kind:string,end:int,hash:string>"
 
 
+def is_live(secret: Column) -> Column:
+    """Whether a secret's ``owners`` and ``documents`` are as few as those of a live credential."""
+    return (secret["owners"] == 1) & (secret["documents"] <= MOST_DOCUMENTS)
+
+
 def spans(text: Column, rank: int) -> Column:
     """The matches of one pattern from left to right, with their places in code points.
 
@@ -62,11 +69,11 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """A row per document with its ``key`` and ``secrets``, sorted by start and kind.
 
     Each secret has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``owners`` and
-    ``documents`` (how many have the same secret). Kinds ``assign``, ``access`` and ``hex`` follow
+    ``documents`` (how many have the same secret; exact copies of a text count once). Kinds ``assign``, ``access`` and ``hex`` follow
     fixed patterns and are always listed. Kind ``token`` is any other run of 20 or more letters,
     digits, ``_`` and ``-`` with both a letter and a digit. Kind ``base64`` is a run of 40 or more
     characters with ``+``, ``/`` or ``=``, a digit, and letters of both cases; tokens inside it are parts
-    of it. These two kinds are listed if only one owner has them.
+    of it. These two kinds are listed if only one owner has them, in ``MOST_DOCUMENTS`` documents at most.
 
     Null texts have no secrets, a null owner counts as one of its own, and repeated rows come out
     repeated. Only hashes of secrets are shuffled or stored.
@@ -74,7 +81,7 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
     found = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
                          F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                          F.coalesce(F.col(text), F.lit("")).alias("text"))
-             .select("row", "key", "owner", *[spans(F.col("text"), rank).alias(kind)
+             .select("row", "key", "owner", F.xxhash64("text").alias("copy"), *[spans(F.col("text"), rank).alias(kind)
                                               for rank, (kind, *_) in enumerate(PATTERNS)]))
     fixed = F.concat(*FIXED_KINDS)
 
@@ -85,15 +92,14 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
     encoded = apart("base64", fixed)
     others = F.concat(encoded, apart("token", F.concat(fixed, encoded)))
     # The row numbers are read from what is written here, so they can't change later.
-    marked = found.select("row", "key", "owner", F.concat(fixed, others).alias("spans")).checkpoint()
+    marked = found.select("row", "key", "owner", "copy", F.concat(fixed, others).alias("spans")).checkpoint()
 
     hashes = F.array_distinct(F.transform("spans", lambda s: s["hash"]))
-    usage = (marked.select("owner", F.explode(hashes).alias("hash"))
-             .groupBy("hash", "owner").agg(F.count("*").alias("documents"))
-             .groupBy("hash").agg(F.count("*").alias("owners"),
-                                  F.sum("documents").alias("documents")))
+    usage = (marked.select("owner", "copy", F.explode(hashes).alias("hash"))
+             .groupBy("hash").agg(F.count_distinct("owner").alias("owners"),
+                                  F.count_distinct("copy").alias("documents")))
     listed = (marked.select("row", F.inline("spans")).join(usage, "hash")
-              .where(F.col("kind").isin(*FIXED_KINDS) | (F.col("owners") == 1))
+              .where(F.col("kind").isin(*FIXED_KINDS) | is_live(F.struct("owners", "documents")))
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                   "start", "rank", "kind", "end", "owners", "documents"))).alias("secrets")))
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,owners:bigint,"

@@ -89,7 +89,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds credentials, and how many only its owner has."""
+    """Where each document holds credentials, and how many of them look live."""
     found = credentials.find_secrets(_table(spark, folder, "documents"))
     base = F.filter("secrets", lambda s: s["kind"].isin(*credentials.FIXED_KINDS))
 
@@ -103,4 +103,4 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", number("assign"), number("access"), number("hex"),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
-        F.size(F.filter("secrets", lambda s: s["owners"] == 1)).cast("long").alias("n_live"))
+        F.size(F.filter("secrets", credentials.is_live)).cast("long").alias("n_live"))

@@ -136,6 +136,15 @@ def test_base64_secrets_are_found_whole(spark):
     assert found == {0: [("base64", key)], 1: [], 2: [], 3: []}
 
 
+def test_key_in_many_documents_of_one_owner_is_an_example(spark):
+    # Made-up keys for the test.
+    texts = [f"manual {i} example-key-Value-00019" for i in range(30)] + ["copied live-key-Value-000020"] * 30
+    docs = spark.createDataFrame([(i, t, "one") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    found = {r["doc_id"]: [s["documents"] for s in r["secrets"]] for r in credentials.find_secrets(docs).collect()}
+    assert found == {i: [] if i < 30 else [1] for i in range(60)}
+
+
 def test_token_counts_equal_the_library(spark, mid_dir):
     file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
     if not os.path.exists(file):
