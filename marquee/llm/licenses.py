@@ -26,19 +26,36 @@ TEMPLATES = {
             "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "it under the terms of the GNU General Public License as published by the Free "
-                "Software Foundation, either version 3 of the License"],
-    "GPL-2.0": ["it under the terms of the GNU General Public License as published by the Free "
-                "Software Foundation, either version 2 of the License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies",
+            "Licensed under the ISC License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0"],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0",
+                "made available under the terms of the Eclipse Public License v. 2.0",
+                "made available under the terms of the Eclipse Public License v2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["has waived all copyright and related or neighboring rights to",
+                "Licensed under CC0 1.0"],
+    "CC-BY-3.0": ["Licensed under CC BY 3.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0"],
+    "CC-BY-SA-3.0": ["Licensed under CC BY-SA 3.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
 }
+# The GNU licenses share their wording; the first name of each is for notices without a version.
+for _name, _title, _versions in (("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")),
+                                 ("AGPL", "Affero General", ("3",))):
+    TEMPLATES[_name] = [f"This work is licensed under the GNU {_title} Public License"]
+    for _version in _versions:
+        TEMPLATES[f"{_name}-{_version if '.' in _version else _version + '.0'}"] = [
+            f"This work is licensed under the GNU {_title} Public License, version {_version}",
+            f"it under the terms of the GNU {_title} Public License as published by the Free "
+            f"Software Foundation, either version {_version} of the License"]
 
 
 def shingles(said: Column, length: Column) -> Column:
@@ -82,7 +99,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     """All rows of ``docs`` with ``licenses``, the sorted names of the licenses they give notice of.
 
     A notice is found if a window of the text holds at least the share ``containment`` of the
-    template's different five-word shingles. Case and punctuation do not count. Null and empty texts
+    template's different five-word shingles. Where templates of several licenses share wording, only
+    the one found most completely counts, and of equally complete ones the longest. Case and punctuation do not count. Null and empty texts
     have no license. ``licenses`` replaces an input column of that name. The job has no shuffle.
     """
     known = _prepared(docs.sparkSession, TEMPLATES if templates is None else templates)
@@ -93,12 +111,26 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     def holds(t: dict) -> Column:
         size = len(t["h"])
         own = _longs(t["h"])
-        windows = F.transform(F.sequence(F.lit(1), F.size("h"), F.lit(size)),
-                              lambda i: F.slice("h", i, 2 * size))
-        similar = F.filter(windows, lambda w: F.exists(
-            F.zip_with(minima(w), _longs(t["minima"]), lambda a, b: a == b), lambda same: same))
-        enough = F.exists(similar, lambda w: F.size(F.array_intersect(w, own))
-                          >= containment * size)
+        rivals = [r for r in known if r["license"] != t["license"] and set(r["h"]) & set(t["h"])]
+        # A window may cut off what its template can miss, which may be what a rival has.
+        margin = int((1 - containment) * size) + SHINGLE
+
+        def held(part: Column, r: dict) -> Column:
+            n = F.size(F.array_intersect(part, _longs(r["h"])))
+            return F.struct((n / len(r["h"])).alias("share"), n.alias("n"))
+
+        def best(i: Column) -> Column:
+            first = F.greatest(i - margin, F.lit(1))
+            around = F.slice("h", first, i + 2 * size + margin - first)
+            found = F.size(F.array_intersect(F.slice("h", i, 2 * size), own)) >= containment * size
+            for r in rivals:
+                found = found & (held(around, r) <= held(around, t))
+            return found
+
+        similar = F.filter(F.sequence(F.lit(1), F.size("h"), F.lit(size)), lambda i: F.exists(
+            F.zip_with(minima(F.slice("h", i, 2 * size)), _longs(t["minima"]), lambda a, b: a == b),
+            lambda same: same))
+        enough = F.exists(similar, best)
         # A window can share a band only if it holds a shingle that is minimal in the template.
         return F.when(F.arrays_overlap(F.col("h"), _longs(t["least"])), enough).otherwise(False)
 

@@ -168,6 +168,17 @@ def test_license_notices(spark):
         ["MIT"], ["GPL-3.0"], ["Apache-2.0", "CC-BY-NC-4.0"], [], [], [], []]
 
 
+def test_closest_license_is_reported(spark):
+    gnu = "This work is licensed under the GNU General Public License"
+    cases = [(f"{gnu}, version 2", ["GPL-2.0"]), (f"{gnu}, version 3", ["GPL-3.0"]), (f"{gnu}.", ["GPL"]),
+             (f"{gnu}, version 2. {gnu}, version 3.", ["GPL-2.0", "GPL-3.0"])]
+    cases += [(t, [name]) for name, several in licenses.TEMPLATES.items() for t in several]
+    texts = [(n, before + t + " and more words after it" * 9, names) for n in range(12)
+             for before in ["".join(f"w{i} " for i in range(n))] for t, names in cases]
+    docs = spark.createDataFrame(texts, "n long, text string, right array<string>").repartition(8)
+    assert [r for r in licenses.find_licenses(docs).collect() if r["licenses"] != r["right"]] == []
+
+
 def slow_measures(text):
     said = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(said[i:i + 3]) for i in range(len(said) - 2)]
