@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (credentials, decontamination, licenses, lines, mixing, pages, quality, simhash,
-                         tokens, urls)
+from marquee.llm import (credentials, decontamination, licenses, lines, mixing, pages, quality, search,
+                         simhash, token_files, tokens, urls)
+from marquee.session import work_dir
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
@@ -104,3 +105,24 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", number("assign"), number("access"), number("hex"),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", credentials.is_live)).cast("long").alias("n_live"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in compact files: each one's place, size and checksum in them.
+
+    The tokenizer is the one in the folder TOKENIZER_DIR; id 2 ends a document.
+    """
+    path = f"{work_dir(spark, 'token_files')}/ids"
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, file, end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    work = work_dir(spark, "search")
+    search.write_index(_table(spark, folder, "documents"), f"{work}/index")
+    found = search.search(spark, f"{work}/index", _table(spark, folder, "benchmark"), f"{work}/lists")
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
