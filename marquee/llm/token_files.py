@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,12 +43,32 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class WordIds(dict):
+    """The ids of words, as little-endian 32-bit numbers, for a byte-level tokenizer.
+
+    Words are encoded as they are asked for. All are forgotten when there are more than
+    ``CACHED_WORDS``, and none of more than ``CACHED_LENGTH`` characters is kept, so the memory is bounded.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model, self.letters = tokenizer.model, _byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self.letters)
+        ids = struct.pack(f"<{len(found := self.model.tokenize(written))}I", *[t.id for t in found])
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Gives the ids of texts, as little-endian 32-bit numbers, as the tokenizer would.
 
     A byte-level tokenizer encodes each word of a text on its own, so every worker remembers the ids
-    of the words that it has met. It forgets them all when there are more than ``CACHED_WORDS``, and
-    keeps no word of more than ``CACHED_LENGTH`` characters, so the memory is bounded.
+    of the words that it has met.
     """
 
     def __init__(self, tokenizer: str):
@@ -58,28 +79,13 @@ class Encoder:
         self.by_word = (parts["normalizer"] is None and parts["model"]["type"] == "BPE"
                         and split.get("type") == "ByteLevel" and split["use_regex"]
                         and not split["add_prefix_space"])
-        self.letters, self.known = _byte_letters(), {}
+        self.known = WordIds(self.tokenizer)
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_word or not PLAIN.fullmatch(text) or any(s in text for s in self.special):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
-        words = WORDS.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            return self.with_new_words(words)
-
-    def with_new_words(self, words: list[str]) -> bytes:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = {w: self.word(w) for w in set(words).difference(self.known)}
-        self.known.update((w, ids) for w, ids in new.items() if len(w) <= CACHED_LENGTH)
-        return b"".join([new[w] if w in new else self.known[w] for w in words])
-
-    def word(self, word: str) -> bytes:
-        written = word.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+        if self.by_word and PLAIN.fullmatch(text) and not any(s in text for s in self.special):
+            return b"".join(map(self.known.__getitem__, WORDS.findall(text)))
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
@@ -98,7 +104,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     rows = docs.select(F.col(quoted(key)).alias("key"),
                        F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    end = np.array([end_id], "<u4").tobytes()
+    end = struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
