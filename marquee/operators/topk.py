@@ -11,8 +11,10 @@ computed them. The job therefore never materialises score rows:
   cheaper side; each pair yields its partial top k, and a window over at most ``k * blocks`` rows
   per query merges them.
 
-Scores are float32 sums in element order, the same arithmetic as a factor model's prediction.
-Ties go to the smaller candidate id, and each block is cut to ``k`` rows per query at once.
+Scores are float32 sums in element order, the same arithmetic as a factor model's prediction, or
+float64 sums for vectors of doubles. Ties go to the smaller candidate id, and each block is cut to ``k``
+rows per query at once. A query may name candidates to skip, such as the movies a user has seen: they
+are taken out inside the block, so no pair of query and skipped candidate is joined to the results.
 """
 
 from __future__ import annotations
@@ -28,27 +30,38 @@ from pyspark.sql import functions as F
 
 from marquee.operators.joins import DEFAULT_BROADCAST_BYTES
 
-RESULT_SCHEMA = "qid int, rank int, cid int, score float"
+RESULT_SCHEMA = "qid int, rank int, cid int, score {precision}"
 # A second or two of work for one core.
 SCORES_PER_TASK = 100_000_000
 
 
 def block_scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """All dot products of rows of ``q`` with rows of ``c``, float32, summed in element order."""
+    """All dot products of rows of ``q`` with rows of ``c``, summed in element order."""
     scores = q[:, 0:1] * c[:, 0]
     for i in range(1, q.shape[1]):
         scores += q[:, i:i + 1] * c[:, i]
     return scores
 
 
+def leave_out(scores: np.ndarray, ids: np.ndarray, skip) -> None:
+    """Give each row's skipped ids the score minus infinity; ``ids`` are in ascending order."""
+    rows = np.repeat(np.arange(len(skip)), [len(s) for s in skip])
+    skipped = np.concatenate([np.empty(0, ids.dtype), *skip])
+    at = np.minimum(np.searchsorted(ids, skipped), len(ids) - 1)
+    here = ids[at] == skipped
+    scores[rows[here], at[here]] = -np.inf
+
+
 def rowwise_candidates(scores: np.ndarray, ids: np.ndarray, k: int):
-    """Per row, every column that can be in the row's top k: all scores >= the k-th best."""
-    n_cols = scores.shape[1]
-    if n_cols > k:
+    """Per row, every column that can be in the row's top k: all scores >= the k-th best.
+
+    Scores of minus infinity are of skipped ids and never count.
+    """
+    found = scores != -np.inf
+    if scores.shape[1] > k:
         kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
-        rows, cols = np.nonzero(scores >= kth[:, None])
-    else:
-        rows, cols = np.nonzero(np.ones(scores.shape, dtype=bool))
+        found &= scores >= kth[:, None]
+    rows, cols = np.nonzero(found)
     return rows, ids[cols], scores[rows, cols]
 
 
@@ -68,56 +81,67 @@ def select_top_k(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int):
 def _frame(q_ids, rows, ids, scores, ranks) -> pd.DataFrame:
     return pd.DataFrame({
         "qid": q_ids[rows].astype(np.int32), "rank": ranks.astype(np.int32),
-        "cid": ids.astype(np.int32), "score": scores.astype(np.float32),
+        "cid": ids.astype(np.int32), "score": scores,
     })
 
 
-def _matrix(flat, rank: int) -> np.ndarray:
-    return np.asarray(flat, dtype=np.float32).reshape(-1, rank)
+def _matrix(flat, rank: int, precision: str) -> np.ndarray:
+    return np.asarray(flat, dtype={"float": np.float32, "double": np.float64}[precision]).reshape(-1, rank)
 
 
-def _candidate_blocks(candidates: DataFrame, rank: int, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _candidate_blocks(candidates: DataFrame, rank: int, size: int,
+                      precision: str) -> list[tuple[np.ndarray, np.ndarray]]:
     """All candidates as (ids, matrix) blocks of at most ``size`` rows; for tables of a checked size."""
-    table = candidates.select(F.col("id").cast("int"), F.col("features").cast("array<float>")).toArrow()
+    table = candidates.select(F.col("id").cast("int"), "features").toArrow()
     ids = table.column(0).to_numpy().astype(np.int64)
-    features = _matrix(table.column(1).combine_chunks().flatten(), rank)
+    order = np.argsort(ids)
+    ids, features = ids[order], _matrix(table.column(1).combine_chunks().flatten(), rank, precision)[order]
     return [(ids[at:at + size], features[at:at + size]) for at in range(0, len(ids), size)]
 
 
-def _top_k_rows(blocks: Broadcast, k: int, rank: int, query_block: int):
+def _top_k_rows(blocks: Broadcast, k: int, rank: int, query_block: int, precision: str):
     """Map function: final top k of query rows against all candidate blocks."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), query_block):
                 part = batch.iloc[at:at + query_block]
-                q = _matrix(np.concatenate(part["features"].to_list()), rank)
-                best = [select_top_k(*rowwise_candidates(block_scores(q, c), ids, k), k)
-                        for ids, c in blocks.value]
+                q = _matrix(np.concatenate(part["features"].to_list()), rank, precision)
+                best = []
+                for ids, c in blocks.value:
+                    scores = block_scores(q, c)
+                    if "skip" in part:
+                        leave_out(scores, ids, part["skip"].to_list())
+                    best.append(select_top_k(*rowwise_candidates(scores, ids, k), k))
                 rows, ids, scores = (np.concatenate([b[i] for b in best]) for i in range(3))
                 yield _frame(part["id"].to_numpy(), *select_top_k(rows, ids, scores, k))
     return run
 
 
-def _top_k_block_pair(k: int, rank: int):
+def _top_k_block_pair(k: int, rank: int, precision: str):
     """Group function: one query block against one candidate block, partial top k."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         row = pdf.iloc[0]
         q_ids = np.asarray(row["q_ids"], dtype=np.int64)
         c_ids = np.asarray(row["c_ids"], dtype=np.int64)
-        found = rowwise_candidates(block_scores(_matrix(row["q_feats"], rank), _matrix(row["c_feats"], rank)),
-                                   c_ids, k)
-        return _frame(q_ids, *select_top_k(*found, k))
+        order = np.argsort(c_ids)
+        scores = block_scores(_matrix(row["q_feats"], rank, precision),
+                              _matrix(row["c_feats"], rank, precision)[order])
+        if "q_skip" in pdf:
+            leave_out(scores, c_ids[order], row["q_skip"])
+        return _frame(q_ids, *select_top_k(*rowwise_candidates(scores, c_ids[order], k), k))
     return run
 
 
 def _blocks(df: DataFrame, n_blocks: int, name: str, prefix: str) -> DataFrame:
-    item = F.struct(F.col("id").cast("int").alias("id"), F.col("features").alias("f"))
+    skip = ["skip"] if "skip" in df.columns else []
+    item = F.struct(F.col("id").cast("int").alias("id"), F.col("features").alias("f"), *skip)
     grouped = df.groupBy(F.pmod(F.xxhash64(F.col("id").cast("int")), F.lit(n_blocks)).alias(name)).agg(
         F.collect_list(item).alias("items"))
     return grouped.select(
         name,
         F.transform("items", lambda x: x["id"]).alias(f"{prefix}_ids"),
         F.flatten(F.transform("items", lambda x: x["f"])).alias(f"{prefix}_feats"),
+        *[F.transform("items", lambda x: x["skip"]).alias(f"{prefix}_skip") for _ in skip],
     )
 
 
@@ -126,26 +150,31 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """For each query id, the ``k`` candidate ids with the highest float dot product.
 
-    ``queries`` and ``candidates`` have ``id`` (integer) and ``features`` (array<float> of
-    length ``rank``); query ids must be unique. Returns ``qid, rank, cid, score`` with
-    ranks 1..k ordered by score descending, then candidate id ascending.
+    ``queries`` and ``candidates`` have ``id`` (integer) and ``features`` (of length ``rank``); query ids
+    must be unique. If the queries' features are doubles, scores are computed in double, else in float.
+    ``queries`` may have ``skip`` (array<int>, never null): candidate ids to leave out for that query.
+    Returns ``qid, rank, cid, score`` with ranks 1..k ordered by score descending, then candidate
+    id ascending; fewer where fewer candidates remain.
     """
     spark = queries.sparkSession
+    precision = "double" if queries.schema["features"].dataType.elementType.typeName() == "double" else "float"
+    schema = RESULT_SCHEMA.format(precision=precision)
+    skip = ["skip"] if "skip" in queries.columns else []
     n_cand = candidates.count()
     if n_cand == 0 or k <= 0:
-        return spark.createDataFrame([], RESULT_SCHEMA)
+        return spark.createDataFrame([], schema)
     n_query = queries.count()
-    cand_bytes = n_cand * (4 * rank + 16)
+    cand_bytes = n_cand * ((8 if precision == "double" else 4) * rank + 16)
     if cand_bytes <= max_broadcast_bytes:
-        blocks = spark.sparkContext.broadcast(_candidate_blocks(candidates, rank, candidate_block))
+        blocks = spark.sparkContext.broadcast(_candidate_blocks(candidates, rank, candidate_block, precision))
         tasks = min(math.ceil(n_query / query_block), math.ceil(n_query * n_cand / SCORES_PER_TASK))
-        rows = queries.select(F.col("id").cast("int").alias("id"), "features").repartition(max(1, tasks))
-        return rows.mapInPandas(_top_k_rows(blocks, k, rank, query_block), RESULT_SCHEMA)
+        rows = queries.select(F.col("id").cast("int").alias("id"), "features", *skip).repartition(max(1, tasks))
+        return rows.mapInPandas(_top_k_rows(blocks, k, rank, query_block, precision), schema)
     cand_blocks = max(1, math.ceil(n_cand / candidate_block))
     query_blocks = max(1, math.ceil(n_query / query_block))
     q = _blocks(queries, query_blocks, "qb", "q")
     c = _blocks(candidates, cand_blocks, "cb", "c")
-    pairs = q.select("qb", "q_ids", "q_feats", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1))).alias("cb"))
+    pairs = q.select("*", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1))).alias("cb"))
     # Beyond the budget the grid is a shuffle join; copy whichever side costs less to send to
     # every block of the other (query blocks to each candidate block, or the reverse).
     query_bytes = n_query * (4 * rank + 16)
@@ -155,7 +184,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
         spread = c.select("cb", "c_ids", "c_feats",
                           F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("qb"))
         grid = q.join(spread, "qb")
-    partial = grid.groupBy("qb", "cb").applyInPandas(_top_k_block_pair(k, rank), RESULT_SCHEMA)
+    partial = grid.groupBy("qb", "cb").applyInPandas(_top_k_block_pair(k, rank, precision), schema)
     order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("cid"))
     ranked = partial.drop("rank").withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("qid", F.col("rank").cast("int"), "cid", "score")

@@ -28,6 +28,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/marquee/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def table_path(spark: SparkSession, name: str) -> str:
+    """Where the jobs keep table ``name`` between runs: in ``marquee.tables.path``, or else under the
+    checkpoint folder."""
+    root = spark.conf.get("marquee.tables.path", None) or f"{checkpoint_root(spark)}/marquee/tables"
+    return f"{root.rstrip('/')}/{name}"
+
+
 # Settings worth having for these jobs on any cluster: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed shuffle partitions; 256 MB shuffle
 # partitions keep aggregation and sort buffers well inside executor memory; RocksDB keeps
