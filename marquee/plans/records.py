@@ -145,6 +145,13 @@ def decode_rating_messages(spark: SparkSession, root: str) -> DataFrame:
     return rec.decode_rating_messages(tbl.topic_messages(spark, root))
 
 
+_MOVIES_MESSAGES = "(SELECT * FROM topic_messages WHERE topic = 'movies')"
+
+DECODE_MOVIE_MESSAGES_SQL = f"""
+SELECT partition, "offset", movieId, title, genres
+FROM ({_movie_rule_sql(_MOVIES_MESSAGES, 'partition, "offset"', _MSG_TEXT)}) WHERE reason IS NULL
+"""
+
 INVALID_TOPIC_RECORDS_SQL = f"""
 SELECT topic, partition, "offset", coalesce(decode(value), '') AS line, reason FROM (
   SELECT topic, partition, "offset", value, reason

@@ -22,6 +22,7 @@ from marquee.sources import store as st
 from marquee.sources import tables as tbl
 from marquee.sources.topic import Topics, publish, read_topic
 from marquee.streaming import aggregates as agg
+from marquee.streaming import catalogue
 from marquee.streaming import ingest
 from marquee.streaming import scoring as sc
 
@@ -153,3 +154,37 @@ def stream_hourly_message_counts(spark: SparkSession, root: str) -> DataFrame:
     run(agg.stream_hourly_message_counts(spark, topic_log(root), f"{work}/out", f"{work}/checkpoint",
                                          state_partitions=state_partitions(spark)))
     return agg.read_hourly_message_counts(spark, f"{work}/out")
+
+
+STREAM_CURRENT_CATALOGUE_SQL = f"""
+SELECT movieId, title, genres, updated_at FROM (
+  SELECT d.movieId, d.title, d.genres, t.timestamp AS updated_at,
+         row_number() OVER (PARTITION BY d.movieId ORDER BY t.timestamp DESC, t.partition DESC, t."offset" DESC) AS n
+  FROM ({R.DECODE_MOVIE_MESSAGES_SQL}) d
+  JOIN topic_messages t ON t.topic = 'movies' AND t.partition = d.partition AND t."offset" = d."offset") WHERE n = 1
+"""
+
+
+def stream_current_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Each movie of the movies topic once, with its latest title and genres."""
+    work = session.work_dir(spark, "stream_current_catalogue")
+    run(catalogue.stream_current_catalogue(spark, topic_log(root), f"{work}/catalogue", f"{work}/checkpoint"))
+    return catalogue.read_catalogue(spark, f"{work}/catalogue")
+
+
+STREAM_TRENDING_MOVIES_SQL = f"""
+SELECT day, rank, movieId, users FROM (
+  SELECT day, movieId, users, row_number() OVER (PARTITION BY day ORDER BY users DESC, movieId) AS rank FROM (
+    SELECT (t.timestamp AT TIME ZONE 'UTC')::DATE AS day, d.movieId, count(DISTINCT d.userId) AS users
+    FROM ({R.DECODE_RATING_MESSAGES_SQL}) d
+    JOIN topic_messages t ON t.topic = 'ratings' AND t.partition = d.partition AND t."offset" = d."offset"
+    GROUP BY day, d.movieId)) WHERE rank <= 10
+"""
+
+
+def stream_trending_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's ten most-rated movies, printed to the console while the ratings topic is read."""
+    work = session.work_dir(spark, "stream_trending_movies")
+    run(agg.stream_trending_movies(spark, topic_log(root), f"{work}/out", f"{work}/checkpoint",
+                                   state_partitions=state_partitions(spark)))
+    return agg.read_trending_movies(spark, f"{work}/out")

@@ -14,10 +14,12 @@ up in one state row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee import schemas
+from marquee.functions import records as R
 from marquee.models.factors import FactorModel
 from marquee.operators import records as rec
 from marquee.operators.scoring import finite_rating, predict
@@ -152,3 +154,52 @@ def compact_hourly_message_counts(spark: SparkSession, output: str) -> int | Non
     """Fold the hourly counts log into the latest counts per topic and hour."""
     return compact_log(spark, output, "topic string, hour timestamp, messages bigint, valid bigint",
                        latest_fold(["topic", "hour"]))
+
+
+DAILY_RATERS_LOG = "day date, movieId int, new_users bigint"
+
+
+def stream_trending_movies(spark: SparkSession, topics: Topics, output: str, checkpoint: str, k: int = 10,
+                           starting_offsets: str = "earliest", max_files_per_trigger: int | None = None,
+                           available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+    """Keep each day's ``k`` movies with the most raters, and print the charts that change to the console.
+
+    A day is the UTC date on which the broker got a message. There is no watermark, so a message counts
+    in its own day however late it comes; the state has a row per day, movie and user.
+    """
+    messages = stream_topic(spark, topics, schemas.RATINGS_TOPIC, starting_offsets, max_files_per_trigger,
+                            checkpoint=checkpoint)
+    record = R.rating_record(R.strip_record(R.text_of(F.col("value")), drop_cr=False))
+    valid = rec.rows_where(rec.evaluated_once(messages, "_r", record), F.col("_r.reason").isNull())
+    # From epoch seconds, so that it is a UTC day whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    pairs = valid.select(day.alias("day"), "_r.movieId", "_r.userId", F.current_timestamp().alias("_seen")).groupBy(
+        "day", "movieId", "userId").agg(F.min("_seen").alias("first"), F.max("_seen").alias("last"))
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        new = changed.where("first = last").groupBy("day", "movieId").agg(F.count("*").alias("new_users"))
+        write_log_batch(new, output, batch_id)
+        days = read_log(changed.sparkSession, output, DAILY_RATERS_LOG).where(
+            F.col("batch_id") == batch_id).select("day").distinct()
+        charts = read_trending_movies(changed.sparkSession, output, k, days).orderBy("day", "rank")
+        charts.write.format("console").mode("append").option("numRows", 10 * k).save()
+
+    return start(pairs.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now,
+                 state_partitions=state_partitions, spark=spark)
+
+
+def read_trending_movies(spark: SparkSession, output: str, k: int = 10, days: DataFrame | None = None) -> DataFrame:
+    """Current charts of all days, or of the given ``days``: ``day, rank, movieId, users``."""
+    log = read_log(spark, output, DAILY_RATERS_LOG)
+    if days is not None:
+        log = log.join(days, "day", "left_semi")
+    users = log.groupBy("day", "movieId").agg(F.sum("new_users").cast("bigint").alias("users"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("users"), "movieId"))
+    return users.withColumn("rank", rank).where(F.col("rank") <= k).select("day", "rank", "movieId", "users")
+
+
+def compact_trending_movies(spark: SparkSession, output: str) -> int | None:
+    """Fold the log of daily raters into one row per day and movie."""
+    def fold(log: DataFrame) -> DataFrame:
+        return log.groupBy("day", "movieId").agg(F.sum("new_users").cast("bigint").alias("new_users"))
+    return compact_log(spark, output, DAILY_RATERS_LOG, fold)
