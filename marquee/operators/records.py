@@ -263,3 +263,13 @@ def training_triples(ratings: DataFrame) -> DataFrame:
     """The matrix cells to factorise: ``userId, movieId, rating`` with a finite rating."""
     finite = ~F.isnan("rating") & (F.abs(F.col("rating")) != F.lit(float("inf")))
     return ratings.where(finite).select("userId", "movieId", "rating")
+
+
+def one_of_each_record(stored: DataFrame) -> DataFrame:
+    """Stored ratings without the copies that repeated loads left under other record ids.
+
+    Rows with the same user, movie, rating (NaN equals NaN) and time are one record; it keeps the
+    smallest of their ids. Copies go before the shuffle where one task has read them.
+    """
+    fields = [c for c in schemas.STORED_RATINGS.fieldNames() if c != "id"]
+    return stored.groupBy(*fields).agg(F.min("id").alias("id")).select("id", *fields)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import session
-from marquee.models import als, store
+from marquee.models import als, selection, store
 from marquee.models.factors import FactorModel, from_tables
 from marquee.operators import records as rec
 from marquee.operators import scoring as S
@@ -173,3 +173,30 @@ def compare_training_presets(spark: SparkSession, root: str) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def cross_validate_model(spark: SparkSession, root: str) -> DataFrame:
+    """The errors of all settings over three folds; the best one is fitted on all ratings and stored."""
+    rows = ratings(spark, root)
+    found = selection.cross_validate(rows)
+    best = found.where("best").first()
+    model = als.train(rec.training_triples(rows), "full", rank=best["rank"], regParam=best["regularisation"])
+    store.save_model(model, f"{model_home(spark)}/selected")
+    return found
+
+
+MODEL_VERSIONS_SQL = """
+WITH u AS (SELECT version, count(*) AS users FROM saved_user_factors GROUP BY version),
+m AS (SELECT version, count(*) AS movies FROM saved_movie_factors GROUP BY version)
+SELECT version, s.rank, coalesce(users, 0) AS users, coalesce(movies, 0) AS movies, s.created_at,
+       s.completed_at IS NOT NULL AS complete,
+       coalesce(version = (SELECT max(version) FROM saved_models WHERE completed_at IS NOT NULL), false) AS current
+FROM (SELECT version FROM saved_models UNION SELECT version FROM u UNION SELECT version FROM m) v
+LEFT JOIN saved_models s USING (version) LEFT JOIN u USING (version) LEFT JOIN m USING (version)
+"""
+
+
+def model_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version in the model store, with its size and whether readers will load it."""
+    return store.version_report(*[tbl.read_table(spark, root, name) for name in (
+        "saved_models", "saved_user_factors", "saved_movie_factors")])

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee import session
 from marquee.operators import analytics as A
 from marquee.operators import records as rec
 from marquee.sources import tables as tbl
+from marquee.sources import versions
 
 # Check SQL (DuckDB) pieces for the record rules. ``text`` is the record after one
 # trailing CR (file lines only) and all trailing commas are dropped.
@@ -358,3 +360,27 @@ FROM trimmed
 def cast_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Every ratings data line with its fields typed one by one, null where one does not convert."""
     return rec.cast_ratings(rec.ratings_as_text(tbl.rating_lines(spark, root)))
+
+
+REMOVE_REPEATED_LOADS_SQL = """
+SELECT min(id) AS id, user_id, movie_id, rating, timestamp FROM stored_ratings
+GROUP BY user_id, movie_id, rating, timestamp
+"""
+
+
+def replace_without_repeats(stored: DataFrame, table: str) -> tuple[DataFrame, int]:
+    """Replace the table at ``table`` by the records of ``stored``, each once; also tells how many rows went.
+
+    Readers see the repaired table only when it is complete (``sources.versions``).
+    """
+    before = stored.count()
+    repaired = versions.replace(rec.one_of_each_record(stored), table)
+    return repaired, before - repaired.count()
+
+
+def remove_repeated_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ratings with each record once, after some files were loaded twice."""
+    repaired, removed = replace_without_repeats(tbl.stored_ratings(spark, root),
+                                                session.table_path(spark, "stored_ratings"))
+    print(f"removed {removed} repeated ratings")
+    return repaired

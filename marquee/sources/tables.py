@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 TABLE_NAMES = (
     "stored_ratings", "stored_movies", "movie_catalog", "rating_lines", "movie_lines",
     "topic_messages", "user_factors", "movie_factors", "rec_requests",
+    "saved_models", "saved_user_factors", "saved_movie_factors",
 )
 
 
