@@ -75,7 +75,7 @@ def read_ratings_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Raw ratings CSV lines to typed ratings; headers are skipped, invalid lines dropped or fatal."""
-    return read_ratings_lines(lines, on_error).select(*RATING_FIELDS)
+    return _valid(_rating_lines(lines), "_r", on_error).select(*[F.col(f"_r.{f}").alias(f) for f in RATING_FIELDS])
 
 
 def invalid_rating_lines(lines: DataFrame) -> DataFrame:

@@ -97,8 +97,7 @@ def score_topic_stream(spark: SparkSession, root: str) -> DataFrame:
                                   starting_offsets="earliest"))
     finally:
         model.release()
-    return sc.read_scored(spark, f"{work}/out").select(
-        "partition", "offset", "userId", "movieId", "timeStamp", "prediction")
+    return sc.read_scored_requests(spark, f"{work}/out")
 
 
 def user_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +108,7 @@ def user_feed(spark: SparkSession, root: str) -> DataFrame:
         q.processAllAvailable()
     finally:
         q.stop()
-    return sc.read_scored(spark, f"{work}/out").select("partition", "offset", "userId", "label")
+    return sc.read_feed(spark, f"{work}/out").select("partition", "offset", "userId", "label")
 
 
 def stream_user_recommendations(spark: SparkSession, root: str) -> DataFrame:

@@ -1,22 +1,17 @@
 """Raw CSV files as rows of ``source, line_no, line``, in batch or as a stream.
 
-By default files are read whole (one row per file) and cut into physical lines, so every
-line keeps its exact place: ``source`` is the file path relative to the watched folder and
-``line_no`` the 1-based line number. Line text keeps a trailing CR, as the record rules
-expect. Each file is read by one task (the usual unit for CSV drops and for compressed
-text) while any number of files are read in parallel. A file must then fit in one row
-(under 2 GB); for larger files pass ``whole_files=False``: lines are read by splittable
-byte ranges, any file size works, ``line_no`` is null because a task reading the middle
-of a file cannot know its line numbers, and (as in Spark's line reader) a bare CR also ends
-a line. A stream takes files ``max_files_per_trigger`` at a
-time and its checkpoint records which files are done, so a restart re-reads none.
+``source`` is the file's path relative to the watched folder and ``line_no`` the 1-based number of the
+physical line. LF ends a line; its text keeps a trailing CR, as the record rules expect. Large files are
+read in blocks by many tasks, so no task sees a whole file. Lines are therefore counted per block first,
+which tells where the numbers of each block start. A stream takes files ``max_files_per_trigger``
+at a time and its checkpoint records which files are done, so a restart re-reads none.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -25,50 +20,50 @@ def _folder_pattern(folder: str) -> str:
     return re.escape(bare) + "/(.*)$"
 
 
-def _physical_lines(text: Column) -> Column:
-    """A file's text as its lines: LF ends a line, a final LF does not start another."""
-    parts = F.split(text, "\n", -1)
-    return (F.when(text == F.lit(""), F.array().cast("array<string>"))
-            .when(text.endswith("\n"), F.slice(parts, F.lit(1), F.size(parts) - 1))
-            .otherwise(parts))
+def _relative_source(folder: str) -> Column:
+    path = F.col("_metadata.file_path")
+    relative = F.regexp_extract(path, _folder_pattern(folder), 1)
+    return F.when(relative != F.lit(""), relative).otherwise(path)
 
 
-def to_lines(files: DataFrame, folder: str) -> DataFrame:
-    """Whole-file rows (``value`` and the ``_metadata`` column) to ``source, line_no, line``."""
-    exploded = files.select(_relative_source(folder).alias("source"), F.posexplode(_physical_lines(F.col("value"))))
-    return exploded.select("source", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                           F.col("col").alias("line"))
+def _lines_in_blocks(reader, folder: str) -> DataFrame:
+    """Lines as ``source, block, line``; ``block`` is where the part of the file begins that a task reads."""
+    text = reader.format("text").option("recursiveFileLookup", True).option("lineSep", "\n").load(folder)
+    return text.select(_relative_source(folder).alias("source"), F.col("_metadata.file_block_start").alias("block"),
+                       F.col("value").alias("line"))
 
 
-def _relative_source(folder: str):
-    path = F.col("_metadata.file_path")
-    relative = F.regexp_extract(path, _folder_pattern(folder), 1)
-    return F.when(relative != F.lit(""), relative).otherwise(path)
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """``source, line_no, line`` from the rows of ``stream_lines`` in one micro-batch.
 
+    The lines of a block are read by one task on end, so their row numbers grow by one. Spark pushes no
+    filter below such numbers; both uses of the rows therefore read the same blocks in the same tasks.
+    What is broadcast has one row per file or block of a file.
+    """
+    lines = lines.withColumn("_row", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("source", "block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    starts = blocks.select("source", "block", (
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(F.broadcast(starts), ["source", "block"]).select(
+        "source", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")
 
-def split_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Line rows (``value`` and ``_metadata``) to ``source, line_no, line`` with null ``line_no``."""
-    return lines.select(_relative_source(folder).alias("source"), F.lit(None).cast("bigint").alias("line_no"),
-                        F.col("value").alias("line"))
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file under ``folder`` (recursively): ``source, line_no, line``."""
+    return with_line_numbers(_lines_in_blocks(spark.read, folder))
 
-def read_lines(spark: SparkSession, folder: str, whole_files: bool = True) -> DataFrame:
-    """Every line of every file under ``folder`` (recursively)."""
-    reader = spark.read.format("text").option("recursiveFileLookup", True)
-    if not whole_files:
-        return split_lines(reader.load(folder).select("value", "_metadata"), folder)
-    return to_lines(reader.option("wholetext", True).load(folder).select("value", "_metadata"), folder)
 
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of files arriving under ``folder``, as a stream of ``source, block, line``.
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                 whole_files: bool = True) -> DataFrame:
-    """Lines of files arriving under ``folder``, as a stream of ``source, line_no, line``."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    A stream cannot count the lines of a block before it gives them out. Where numbers are needed,
+    ``with_line_numbers`` adds them to each micro-batch.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not whole_files:
-        return split_lines(reader.load(folder).select("value", "_metadata"), folder)
-    return to_lines(reader.option("wholetext", True).load(folder).select("value", "_metadata"), folder)
+    return _lines_in_blocks(reader, folder)
 
 
 def read_ratings_csv(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:

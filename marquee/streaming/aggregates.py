@@ -32,10 +32,10 @@ MOVIE_STATS_LOG = "movieId int, maxr double, minr double, new_raters bigint"
 
 def stream_movie_rating_stats(spark: SparkSession, folder: str, output: str, checkpoint: str,
                               max_files_per_trigger: int | None = None,
-                              available_now: bool = True, whole_files: bool = True,
+                              available_now: bool = True,
                               state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-movie highest and lowest rating and distinct raters as rating files arrive."""
-    ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger, whole_files))
+    ratings = rec.parse_rating_lines(files.stream_lines(spark, folder, max_files_per_trigger))
     pairs = ratings.withColumn("_seen", F.current_timestamp()).groupBy("movieId", "userId").agg(
         F.max("rating").alias("maxr"), F.min("rating").alias("minr"),
         F.min("_seen").alias("first"), F.max("_seen").alias("last"))
@@ -99,9 +99,9 @@ def compact_scored_rmse(spark: SparkSession, output: str) -> int | None:
 
 def stream_scored_rmse(spark: SparkSession, folder: str, model: FactorModel, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       whole_files: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Keep the model's error on finite ratings arriving under ``folder`` that it can score."""
-    ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger, whole_files))
+    ratings = rec.parse_rating_lines(files.stream_lines(spark, folder, max_files_per_trigger))
     scored = predict(ratings.where(finite_rating()), model, cold_start="drop")
     err = F.col("prediction").cast("double") - F.col("rating")
     totals = scored.agg(F.count(F.lit(1)).alias("rows"), F.sum(err * err).alias("sse"))

@@ -2,12 +2,10 @@
 
 The model's factor tables are static DataFrames; pass ``model.cached()`` to load the model
 once for the life of the query (and unpersist its tables when the query ends). Each
-micro-batch joins its rows to them (stream-static joins, broadcast when the checked size
-allows). Scored rows go to an append-only Parquet sink whose commit log makes the output
-exactly-once. Top-k lists cannot be an append-mode aggregation, so they are computed per
-micro-batch in ``foreachBatch`` for the distinct ids of the batch (kept in memory while the
-batch is ranked, so the source is read once) and written to a batch-keyed change log;
-readers keep one list per id.
+micro-batch is joined to them as a table of its own: they are broadcast if their checked size
+allows, and else the keys that are frequent in this batch are split over several tasks. Results go to a
+log in which each batch is written once. Top-k lists are computed for the distinct ids of the batch
+(kept in memory while the batch is ranked, so the source is read once); readers keep one list per id.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marquee import schemas
 from marquee.functions import records as R
 from marquee.models.factors import FactorModel
 from marquee.operators import records as rec
@@ -26,29 +25,46 @@ from marquee.sources.topic import Topics, stream_topic
 from marquee.streaming.sinks import compact_log, latest_fold, latest_per_key, read_log, start, write_log_batch
 
 
+SCORED_LINES = "source string, line_no bigint, userId int, movieId int, rating double, timestamp bigint, prediction float"
+SCORED_REQUESTS = "partition int, offset bigint, userId int, movieId int, timeStamp bigint, prediction float"
+
+
 def score_rating_file_stream(spark: SparkSession, folder: str, model: FactorModel, output: str,
                              checkpoint: str, max_files_per_trigger: int | None = None,
-                             available_now: bool = True, whole_files: bool = True) -> StreamingQuery:
+                             available_now: bool = True) -> StreamingQuery:
     """Append ``prediction`` to every valid rating line arriving under ``folder``.
 
-    Lines whose user or movie the model lacks are dropped. Output columns: ``source, line_no,
-    userId, movieId, rating, timestamp, prediction``.
+    Lines whose user or movie the model lacks are dropped. Read the result with ``read_scored_lines``.
     """
-    ratings = rec.read_ratings_lines(files.stream_lines(spark, folder, max_files_per_trigger, whole_files))
-    scored = predict(ratings, model, cold_start="drop")
-    writer = scored.writeStream.format("parquet").option("path", output).outputMode("append")
-    return start(writer, checkpoint, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ratings = rec.read_ratings_lines(files.with_line_numbers(batch))
+        write_log_batch(predict(ratings, model, cold_start="drop"), output, batch_id)
+
+    lines = files.stream_lines(spark, folder, max_files_per_trigger)
+    return start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_scored_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Every rating line scored so far, with its file, line number and ``prediction``."""
+    return read_log(spark, output, SCORED_LINES).drop("batch_id")
 
 
 def score_topic_stream(spark: SparkSession, topics: Topics, model: FactorModel, output: str, checkpoint: str,
                        starting_offsets: str = "latest", max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Score each request on the ratings topic: ``partition, offset, userId, movieId, timeStamp, prediction``."""
-    messages = stream_topic(spark, topics, "ratings", starting_offsets, max_files_per_trigger,
+    """Score each request on the ratings topic; read the result with ``read_scored_requests``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_log_batch(predict(batch, model, cold_start="drop"), output, batch_id)
+
+    messages = stream_topic(spark, topics, schemas.RATINGS_TOPIC, starting_offsets, max_files_per_trigger,
                             checkpoint=checkpoint)
-    scored = predict(rec.parse_score_requests(messages), model, cold_start="drop")
-    writer = scored.writeStream.format("parquet").option("path", output).outputMode("append")
-    return start(writer, checkpoint, available_now)
+    requests = rec.parse_score_requests(messages)
+    return start(requests.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_scored_requests(spark: SparkSession, output: str) -> DataFrame:
+    """Every request scored so far: ``partition, offset, userId, movieId, timeStamp, prediction``."""
+    return read_log(spark, output, SCORED_REQUESTS).drop("batch_id")
 
 
 def user_feed(spark: SparkSession, topics: Topics, output: str, checkpoint: str,
@@ -60,8 +76,8 @@ def user_feed(spark: SparkSession, topics: Topics, output: str, checkpoint: str,
     return start(writer, checkpoint, processing_time=every)
 
 
-def read_scored(spark: SparkSession, output: str) -> DataFrame:
-    """Rows committed so far by a scoring or feed query."""
+def read_feed(spark: SparkSession, output: str) -> DataFrame:
+    """Rows committed so far by ``user_feed``."""
     return spark.read.parquet(output)
 
 
@@ -93,10 +109,9 @@ def read_user_recommendations(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_movie_audiences(spark: SparkSession, folder: str, model: FactorModel, output: str,
                            checkpoint: str, k: int = 5, max_files_per_trigger: int | None = None,
-                           available_now: bool = True, whole_files: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Top-k users for each movie rated in files arriving under ``folder``, stamped ``processed_at``."""
-    lines = files.stream_lines(spark, folder, max_files_per_trigger, whole_files)
-    movies = rec.read_ratings_lines(lines).select("movieId")
+    movies = rec.parse_rating_lines(files.stream_lines(spark, folder, max_files_per_trigger)).select("movieId")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ids = batch.distinct().persist()

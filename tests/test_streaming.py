@@ -202,7 +202,7 @@ def test_latest_start_reads_what_arrives_while_stopped(spark, small_dir):
     time.sleep(1.1)
     run()
     run()
-    assert [r.timeStamp for r in spark.read.parquet(f"{work}/out").collect()] == [2]
+    assert [r.timeStamp for r in scoring.read_scored_requests(spark, f"{work}/out").collect()] == [2]
 
 
 def test_compacted_log_reads_the_same(spark, mid_dir):
@@ -261,15 +261,42 @@ def test_compacting_latest_wins_logs_keeps_results(spark, small_dir):
     assert sorted(rows_of(agg.read_hourly_message_counts(spark, f"{work}/h"))) == before
 
 
-def test_byte_range_reading_gives_the_same_ratings(spark, small_dir):
+@pytest.fixture(params=[("96", "4194304"), ("700", "0")], ids=["a block per task", "several blocks per task"])
+def small_blocks(spark, request):
+    """Files are read in blocks of some bytes."""
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    for key, value in zip(keys, request.param):
+        spark.conf.set(key, value)
+    yield
+    for key in keys:
+        spark.conf.unset(key)
+
+
+def test_files_in_many_blocks_keep_their_line_numbers(spark, small_blocks):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    want = []
+    for name in ("a", "b", "c"):
+        lines = [f"{name}{i}," + "é" * (i % 7) + "\r" * (i % 3 == 0) + ("x\ry" if i % 5 == 0 else "") for i in range(150)]
+        lines[40:60] = [""] * 20
+        _write(f"{work}/in/{name}", "f.csv", "\n".join(lines))
+        want += [(f"{name}/f.csv", n, line) for n, line in enumerate(lines, 1)]
+    got = files.read_lines(spark, f"{work}/in")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert got.where("source = 'b/f.csv' AND line LIKE 'b14%'").agg(F.min("line_no")).first()[0] == 15
+
+
+def test_streamed_blocks_give_the_same_ratings(spark, small_dir, small_blocks):
     lines = spark.read.parquet(f"{small_dir}/rating_lines.parquet")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for src in [r.source for r in lines.select("source").distinct().collect()]:
+    sources = [r.source for r in lines.select("source").distinct().orderBy("source").limit(5).collect()]
+    lines = lines.where(F.col("source").isin(sources))
+    for src in sources:
         rows = lines.where(F.col("source") == src).orderBy("line_no").collect()
         _write(os.path.dirname(f"{work}/in/{src}"), os.path.basename(src), "".join(r.line + "\n" for r in rows))
     store = st.Store(f"{work}/store", "stream_test_split")
-    S.run(ingest.ingest_rating_files(spark, f"{work}/in", store, f"{work}/ck", whole_files=False))
+    S.run(ingest.ingest_rating_files(spark, f"{work}/in", store, f"{work}/ck"))
     got = sorted(rows_of(st.read(spark, store, "ratings").drop("id")), key=repr)
     assert got == sorted(rows_of(rec.parse_rating_lines(lines)), key=repr)
-    bad = st.read(spark, store, "quarantine/ratings")
-    assert bad.count() == rec.invalid_rating_lines(lines).count() and bad.where("position IS NOT NULL").count() == 0
+    bad = st.read(spark, store, "quarantine/ratings").select("source", "position", "line", "reason")
+    assert sorted(rows_of(bad)) == sorted(rows_of(rec.invalid_rating_lines(lines).select(
+        "source", "line_no", "line", "reason")))
