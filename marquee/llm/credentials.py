@@ -7,7 +7,7 @@ stands in few places, while examples from manuals, test keys and version hashes
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Kind, a cheap test for texts that may hold one, pattern, and group with the secret.
@@ -24,7 +24,7 @@ FIXED_KINDS = ("assign", "access", "hex")
 SHORTEST_SECRET = 8
 # A credential in more different documents than this is an example, even if one owner has them all.
 MOST_DOCUMENTS = 10
-SPAN = "struct<start:int,rank:int,kind:string,end:int,hash:string>"
+MATCH = "struct<rank:int,number:int,gap:int,length:int,counts:boolean,hash:string>"
 
 
 def is_live(secret: Column) -> Column:
@@ -32,36 +32,42 @@ def is_live(secret: Column) -> Column:
     return (secret["owners"] == 1) & (secret["documents"] <= MOST_DOCUMENTS)
 
 
-def spans(text: Column, rank: int) -> Column:
-    """The matches of one pattern from left to right, with their places in code points.
+def matches(text: Column, rank: int) -> Column:
+    """The matches of one pattern from left to right, each with its length and the gap before it.
 
-    The pieces between the matches tell where each match starts. Secrets are kept as hashes.
+    Only matches that ``counts`` marks are secrets; they are kept as hashes.
     """
     kind, hint, pattern, group = PATTERNS[rank]
-    matches = F.arrays_zip(
+    pieces = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.char_length).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("secret"))
-    none = F.array().cast(f"array<{SPAN}>")
 
-    def step(done: Column, m: Column) -> Column:
-        start = done["at"] + m["gap"]
-        end = start + F.char_length(m["match"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                        end.alias("end"), F.sha2(m["secret"], 256).alias("hash")).cast(SPAN)
+    def described(m: Column, number: Column) -> Column:
         counts = F.char_length(m["secret"]) >= SHORTEST_SECRET
         if kind == "token":
             counts = m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]")
         if kind == "base64":  # without + / = it is a token
             counts = ((F.char_length(m["match"]) >= 40) & m["match"].rlike("[+/=]") & m["match"].rlike("[0-9]")
                       & m["match"].rlike("[A-Z]") & m["match"].rlike("[a-z]"))
-        return F.struct(end.alias("at"), F.when(counts, F.array_append(done["found"], span))
-                        .otherwise(done["found"]).alias("found"))
+        return F.struct(F.lit(rank).alias("rank"), number.alias("number"), m["gap"].alias("gap"),
+                        F.char_length(m["match"]).alias("length"), counts.alias("counts"),
+                        F.sha2(m["secret"], 256).alias("hash")).cast(MATCH)
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    found = F.aggregate(F.filter(matches, lambda m: m["match"].isNotNull()), begin, step,
-                        lambda done: done["found"])
-    return F.when(text.rlike(hint), found).otherwise(none)
+    found = F.transform(F.filter(pieces, lambda m: m["match"].isNotNull()), described)
+    return F.when(text.rlike(hint), found).otherwise(F.array().cast(f"array<{MATCH}>"))
+
+
+def without_overlaps(spans: DataFrame, kind: str, taken: Column) -> DataFrame:
+    """``spans`` without those of one kind that overlap a ``taken`` one of their document.
+
+    Of the taken spans that start earlier the one reaching furthest decides, and of the others the next.
+    """
+    earlier, later = (Window.partitionBy("row").orderBy(order) for order in (F.asc("start"), F.desc("start")))
+    overlaps = ((F.max(F.when(taken, F.col("end"))).over(earlier) > F.col("start"))
+                | (F.min(F.when(taken, F.col("start"))).over(later) < F.col("end")))
+    return spans.withColumn("overlaps", F.coalesce((F.col("kind") == kind) & overlaps, F.lit(False))).where(
+        "NOT overlaps").drop("overlaps")
 
 
 def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -69,8 +75,8 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
     """A row per document with its ``key`` and ``secrets``, sorted by start and kind.
 
     Each secret has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``owners`` and
-    ``documents`` (how many have the same secret; exact copies of a text count once). Kinds ``assign``, ``access`` and ``hex`` follow
-    fixed patterns and are always listed. Kind ``token`` is any other run of 20 or more letters,
+    ``documents`` (how many have the same secret; exact copies of a text count once). Kinds ``assign``,
+    ``access`` and ``hex`` follow fixed patterns and are always listed. Kind ``token`` is any other run of 20 or more letters,
     digits, ``_`` and ``-`` with both a letter and a digit. Kind ``base64`` is a run of 40 or more
     characters with ``+``, ``/`` or ``=``, a digit, and letters of both cases; tokens inside it are parts
     of it. These two kinds are listed if only one owner has them, in ``MOST_DOCUMENTS`` documents at most.
@@ -81,25 +87,28 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
     found = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
                          F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                          F.coalesce(F.col(text), F.lit("")).alias("text"))
-             .select("row", "key", "owner", F.xxhash64("text").alias("copy"), *[spans(F.col("text"), rank).alias(kind)
-                                              for rank, (kind, *_) in enumerate(PATTERNS)]))
-    fixed = F.concat(*FIXED_KINDS)
-
-    def apart(spans: Column | str, taken: Column) -> Column:
-        return F.filter(spans, lambda t: ~F.exists(
-            taken, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-
-    encoded = apart("base64", fixed)
-    others = F.concat(encoded, apart("token", F.concat(fixed, encoded)))
+             .select("row", "key", "owner", F.xxhash64("text").alias("copy"),
+                     F.concat(*[matches(F.col("text"), rank) for rank in range(len(PATTERNS))]).alias("matches")))
     # The row numbers are read from what is written here, so they can't change later.
-    marked = found.select("row", "key", "owner", "copy", F.concat(fixed, others).alias("spans")).checkpoint()
-
-    hashes = F.array_distinct(F.transform("spans", lambda s: s["hash"]))
-    usage = (marked.select("owner", "copy", F.explode(hashes).alias("hash"))
+    marked = found.checkpoint()
+
+    # Where a match ends is the sum of all gaps and lengths up to it.
+    so_far = Window.partitionBy("row", "rank").orderBy("number")
+    kinds = F.array(*[F.lit(kind) for kind, *_ in PATTERNS])
+    spans = (marked.select("row", "owner", "copy", F.inline("matches"))
+             .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")).where("counts")
+             .select("row", "owner", "copy", (F.col("end") - F.col("length")).alias("start"), "rank",
+                     kinds[F.col("rank")].alias("kind"), "end", "hash"))
+    fixed = F.col("kind").isin(*FIXED_KINDS)
+    spans = without_overlaps(spans, "base64", fixed)
+    spans = without_overlaps(spans, "token", fixed | (F.col("kind") == "base64")).checkpoint()
+
+    # Each document sends a secret once, however often it has it.
+    usage = (spans.select("owner", "copy", "hash").distinct()
              .groupBy("hash").agg(F.count_distinct("owner").alias("owners"),
                                   F.count_distinct("copy").alias("documents")))
-    listed = (marked.select("row", F.inline("spans")).join(usage, "hash")
-              .where(F.col("kind").isin(*FIXED_KINDS) | is_live(F.struct("owners", "documents")))
+    listed = (spans.join(usage, "hash")
+              .where(fixed | is_live(F.struct("owners", "documents")))
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                   "start", "rank", "kind", "end", "owners", "documents"))).alias("secrets")))
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,owners:bigint,"

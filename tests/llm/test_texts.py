@@ -202,3 +202,14 @@ def test_quality_agrees_with_labels(spark, mid_dir):
     right = (quality.assess(docs).join(labels, "doc_id").where("not base_failed")
              .agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0])
     assert right > 0.98
+
+
+def test_a_text_full_of_hashes_is_searched_in_one_go(spark):
+    """Made-up hashes; the time must not grow with the square of their number."""
+    hashes = [f"{i:040x}" for i in range(60_000)]
+    docs = spark.createDataFrame([(1, " ".join(hashes), "a"), (2, "é token=12345678 " + hashes[7], "b")],
+                                 "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["secrets"] for r in credentials.find_secrets(docs).collect()}
+    assert [(s["start"], s["end"], s["kind"]) for s in found[1]] == [(41 * i, 41 * i + 40, "hex") for i in range(60_000)]
+    assert [(s["start"], s["end"], s["kind"], s["owners"]) for s in found[2]] == [
+        (2, 16, "assign", 1), (17, 57, "hex", 2)]
