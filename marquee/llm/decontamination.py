@@ -15,8 +15,9 @@ from marquee.llm.columns import packed, unpacked
 from marquee.llm.words import NOT_ALPHANUMERIC, ascii_lower, words
 
 WINDOW = 13
-# Words in all items together up to which tables made of them are broadcast: some 40 MB at most.
-BROADCAST_WORDS = 200_000
+# Words in all items together up to which tables made of them are broadcast: some 40 MB at most. Of more
+# items, the different words are still broadcast, up to a number that takes some 60 MB.
+BROADCAST_WORDS, BROADCAST_VOCABULARY = 200_000, 1_000_000
 
 
 def benchmark_anchors(items: DataFrame, frequencies: DataFrame, window: int) -> DataFrame:
@@ -62,24 +63,30 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     listed) and ``contaminated`` (a word is hit, and so is at least one word in ``share``). Rows equal in
     ``key`` and text count as one document and come out alike.
 
-    The words of all items are counted first. If they are few, no document word is shuffled.
+    The words of all items are counted first. Unless they are very many different ones, only document
+    words that may begin a comparison are shuffled, and none at all if the items are few.
     """
     rows = packed(docs, doc=F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("h")))
     said = words(ascii_lower(F.col("row")[text]), NOT_ALPHANUMERIC)
     items = benchmark.select(F.col(item).cast("string").alias("item"),
                              words(ascii_lower(F.col(item_text)), NOT_ALPHANUMERIC).alias("words"))
 
-    size = items.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
-    shared = F.broadcast if size <= BROADCAST_WORDS else (lambda table: table)
+    asked = items.select(F.explode("words").alias("word"))
+    size, vocabulary = asked.agg(F.count("*"), F.count_distinct("word")).first()
+    shared = F.broadcast if vocabulary <= BROADCAST_VOCABULARY else (lambda table: table)
 
-    asked = items.select(F.explode("words").alias("word")).distinct()
-    frequencies = (rows.select(F.explode(said).alias("word")).join(shared(asked), "word")
+    frequencies = (rows.select(F.explode(said).alias("word")).join(shared(asked.distinct()), "word")
                    .groupBy("word").count())
     anchors = benchmark_anchors(items, frequencies, window)
 
     start = F.col("place") - F.col("at")
-    candidates = (rows.select("doc", F.posexplode(said).alias("place", "word"))
-                  .join(shared(anchors), "word").where(start + F.col("last") >= 0))
+    places = rows.select("doc", F.posexplode(said).alias("place", "word"))
+    if size <= BROADCAST_WORDS:
+        anchors = F.broadcast(anchors)
+    else:
+        anchors = anchors.checkpoint()
+        places = places.join(shared(anchors.select("word").distinct()), "word")
+    candidates = places.join(anchors, "word").where(start + F.col("last") >= 0)
     by_doc = (candidates.groupBy(F.col("doc").alias("of"))
               .agg(F.collect_set(F.struct("item", start.alias("start"), "first", "last", "length",
                                           "near")).alias("candidates")))

@@ -17,11 +17,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.columns import packed, unpacked
+from marquee.llm.columns import packed, quoted, unpacked
 
 BUCKET_ROWS = 10_000
 PIECE_BLOCKS = 1_000
-BROADCAST_BLOCKS = 10_000_000
+# The driver schedules so many blocks at most, and one more for each source; blocks of longer mixes have
+# more rows.
+MOST_BLOCKS = 1_000_000
 
 
 def whole_weights(weights: dict[str, float]) -> dict[str, int]:
@@ -96,7 +98,7 @@ def pieces(phases: list[tuple]) -> Iterator[tuple]:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
-                exponent: float = 0.5, block_rows: int = 100,
+                exponent: float = 0.5, block_rows: int | None = None,
                 source: str = "source") -> DataFrame:
     """All rows of ``docs`` in mixed order, with their place in the schedule.
 
@@ -109,21 +111,22 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     replace input columns of the same names. Equal rows are kept and get places of their own.
     The result is sorted by ``mix_position`` across and within partitions.
 
-    The driver sees one count per source, and makes a schedule with one number per block. Weights
-    are not rounded, so the shares hold however long the mix is.
+    The driver sees one count per source, and makes a schedule with one number per block. Unless
+    ``block_rows`` is given, a block has 100 rows, or as many as keep the schedule within
+    ``MOST_BLOCKS``. Weights are not rounded, so the shares hold however long the mix is.
     """
     spark, columns = docs.sparkSession, docs.columns
     rows = packed(docs, source=F.coalesce(F.col(source).cast("string"), F.lit("")),
-                  row_hash=F.xxhash64(*docs.columns))
+                  row_hash=F.xxhash64(*[F.col(quoted(f.name)) for f in docs.schema.fields
+                                        if "map<" not in f.dataType.simpleString()]))
     counts = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}
     if weights is None:
         weights = {s: n ** exponent for s, n in counts.items()}
+    block_rows = block_rows or max(100, -(-sum(counts.values()) // MOST_BLOCKS))
     blocks = {s: -(-n // block_rows) for s, n in counts.items()}
     phases = schedule(blocks, whole_weights({s: weights.get(s, 1.0) for s in counts}))
-    plan = spark.createDataFrame(list(pieces(phases)), "of string, of_piece long, first_block long, "
-                                                       "end_block long, slots array<long>")
-    if sum(blocks.values()) <= BROADCAST_BLOCKS:
-        plan = F.broadcast(plan)
+    plan = F.broadcast(spark.createDataFrame(
+        list(pieces(phases)), "of string, of_piece long, first_block long, end_block long, slots array<long>"))
     sizes = spark.createDataFrame([(s, -(-n // BUCKET_ROWS)) for s, n in counts.items()],
                                   "source string, buckets long")
 

@@ -17,10 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.columns import packed
 from marquee.llm.components import star_components
 
 GROUP_ROWS = 50_000
-MAX_GROUPS = 4_096
+MAX_GROUPS = 65_536
 FANOUT = 16
 BLOCK = 512
 SEED = 42
@@ -228,6 +229,6 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", s
     chosen = groups.groupBy("component").agg(F.min(choice).alias("chosen")).select("chosen")
     own = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"),
                    F.xxhash64(F.col(text)).alias("hash"))
-    rows = docs.select(own.alias("chosen"), F.struct(*docs.columns).alias("row"))
+    rows = packed(docs, chosen=own)
     return (rows.join(chosen, "chosen", "left_semi").dropDuplicates(["chosen"])
             .select("row.*"))

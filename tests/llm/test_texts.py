@@ -28,7 +28,9 @@ def slow_contamination(text, items):
     return len(said), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(said)
 
 
-def test_contamination_equals_brute_force(spark):
+@pytest.mark.parametrize("few", [decontamination.BROADCAST_WORDS, 0])
+def test_contamination_equals_brute_force(spark, monkeypatch, few):
+    monkeypatch.setattr(decontamination, "BROADCAST_WORDS", few)
     rng = random.Random(1)
     say = lambda n, k=12: [rng.choice(["the", "Of", "and", "É1", *[f"w{i}" for i in range(k)]])
                            for _ in range(n)]
