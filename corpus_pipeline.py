@@ -10,19 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, lines, mixing, quality, simhash
-from marquee.llm.columns import rows_where
+from marquee.llm.columns import quoted, rows_where
 from marquee.session import work_dir
 
 
+def columns_of(docs: DataFrame) -> list[str]:
+    return [quoted(c) for c in docs.columns]
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return rows_where(quality.assess(docs), F.col("kept")).select(docs.columns)
+    return rows_where(quality.assess(docs), F.col("kept")).select(columns_of(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of lines that occurred earlier; ``n_chars`` follows the text."""
     return (lines.remove_repeated_lines(docs)
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(columns_of(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents that are not contaminated with benchmark text."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     marked = decontamination.mark_contaminated(docs, benchmark)
-    return rows_where(marked, ~F.col("contaminated")).select(docs.columns)
+    return rows_where(marked, ~F.col("contaminated")).select(columns_of(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
