@@ -113,16 +113,15 @@ def refresh_model(spark: SparkSession, ratings: DataFrame, path: str, preset: st
     """Retrain on all finite ``ratings`` and publish the result as the newest version at ``path``.
 
     Readers holding the previous version keep using it (versions are immutable folders); the
-    new version becomes visible to ``store.load_model`` only once it is completely written.
+    new version becomes visible to ``store.load_model`` only once it is completely written. If another
+    refresh has published a newer one meanwhile, ``current_version`` is that one.
     Returns one row: ``previous_version, current_version, rank, users, movies``.
     """
     previous = store.latest_version(spark, path)
     fitted = als.train(rec.training_triples(ratings), preset)
-    folder = store.save_model(fitted, path)
+    store.save_model(fitted, path)
     current = store.latest_version(spark, path)
-    if current != folder:
-        raise RuntimeError(f"expected {folder} to be the newest version, found {current}")
-    model = store.load_version(spark, folder)
+    model = store.load_version(spark, current)
     counts = one_row_side_by_side(model.users.agg(F.count(F.lit(1)).alias("users")),
                                   model.movies.agg(F.count(F.lit(1)).alias("movies")))
     return counts.select(F.lit(previous).cast("string").alias("previous_version"),
