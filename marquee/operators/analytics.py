@@ -9,7 +9,7 @@ combine partial results on the map side, so a hot user or movie never lands whol
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -166,3 +166,25 @@ def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count_distinct("userId").alias("raters"),
         F.count_distinct("movieId").alias("movies"),
     )
+
+
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """How many of the users who began in a month still rate in later ones.
+
+    One row per ``start_month`` and ``months_since`` in which some were ``active``, with the number of
+    ``starters`` and the ``share`` active. Months are UTC months of the rating times. Ratings shrink to one
+    row per user before anything else, so a busy account weighs no more than others.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    months = ratings.groupBy("userId").agg(F.collect_set(F.trunc(day, "month")).alias("months"))
+
+    def number(month):
+        return F.year(month) * 12 + F.month(month)
+
+    active = months.select(F.array_min("months").alias("start_month"), F.explode("months").alias("month")).groupBy(
+        "start_month", (number(F.col("month")) - number(F.col("start_month"))).alias("months_since")).agg(
+        F.count("*").alias("active"))
+    # Everybody is active in the month in which they start.
+    starters = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("start_month"))
+    return active.select("start_month", "months_since", starters.alias("starters"), "active",
+                         (F.col("active") / starters).alias("share"))

@@ -11,6 +11,7 @@ from marquee.models.factors import FactorModel, from_tables
 from marquee.operators import records as rec
 from marquee.operators import scoring as S
 from marquee.sources import tables as tbl
+from marquee.sources import versions
 
 
 def ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -200,3 +201,24 @@ def model_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every version in the model store, with its size and whether readers will load it."""
     return store.version_report(*[tbl.read_table(spark, root, name) for name in (
         "saved_models", "saved_user_factors", "saved_movie_factors")])
+
+
+CLEAN_MODEL_STORE_SQL = f"""
+WITH kept AS (SELECT version FROM saved_models WHERE completed_at IS NOT NULL ORDER BY version DESC LIMIT 2)
+SELECT version, coalesce(version NOT IN (FROM kept) AND version < (SELECT max(version) FROM kept), false) AS removed,
+       users + movies AS factor_rows FROM ({MODEL_VERSIONS_SQL})
+"""
+
+
+def clean_model_store(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the versions that no reader will load from the tables of the model store.
+
+    Each table is replaced as a whole, so the other versions can be read all the time.
+    """
+    names = ("saved_models", "saved_user_factors", "saved_movie_factors")
+    tables = [tbl.read_table(spark, root, name) for name in names]
+    report = store.outdated_versions(*tables).checkpoint()
+    removed = F.broadcast(report.where("removed").select("version"))  # one row per version
+    for name, table in zip(names, tables):
+        versions.replace(table.join(removed, "version", "left_anti"), session.table_path(spark, name))
+    return report

@@ -213,3 +213,19 @@ def sql_over_views(spark: SparkSession, root: str, query: str = KNOWN_TO_ONE_VIE
     """
     tbl.register_views(_ratings(spark, root), tbl.movie_catalog(spark, root))
     return spark.sql(query)
+
+
+RATER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT user_id, date_trunc('month', make_timestamp(timestamp * 1000000))::DATE AS month
+                FROM stored_ratings),
+started AS (SELECT user_id, min(month) AS start_month FROM active GROUP BY user_id),
+sizes AS (SELECT start_month, count(*) AS starters FROM started GROUP BY start_month)
+SELECT start_month, date_diff('month', start_month, month)::INT AS months_since, starters, count(*) AS active,
+       count(*) / starters AS share
+FROM active JOIN started USING (user_id) JOIN sizes USING (start_month) GROUP BY start_month, month, starters
+"""
+
+
+def rater_retention(spark: SparkSession, root: str) -> DataFrame:
+    """For the users who began in each month, how many still rate in later ones."""
+    return A.rater_retention(rec.ratings_from_store(tbl.stored_ratings(spark, root)))

@@ -11,15 +11,28 @@ from marquee import session
 from marquee.models import als, selection, store
 from marquee.plans import models as M
 from marquee.plans import records as R
+from marquee.plans import reports as P
 from marquee.sources import versions
 from tests.conftest import DATA_DIR
 from tests.oracle import assert_same, rows_of
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_model_versions_match_sql(spark, scale):
+@pytest.mark.parametrize("job,sql", [(M.model_versions, M.MODEL_VERSIONS_SQL),
+                                     (M.clean_model_store, M.CLEAN_MODEL_STORE_SQL),
+                                     (P.rater_retention, P.RATER_RETENTION_SQL)])
+def test_job_matches_sql(spark, scale, job, sql):
     root = f"{DATA_DIR}/{scale}"
-    assert_same(M.model_versions(spark, root), root, M.MODEL_VERSIONS_SQL)
+    assert_same(job(spark, root), root, sql)
+
+
+def test_cleaning_again_removes_nothing(spark, small_dir):
+    removed = {r["version"] for r in M.clean_model_store(spark, small_dir).collect() if r["removed"]}
+    tables = [versions.read(spark, session.table_path(spark, name), "version long") for name in (
+        "saved_models", "saved_user_factors", "saved_movie_factors")]
+    assert removed and all(t.where(t["version"].isin(list(removed))).count() == 0 for t in tables)
+    again = store.outdated_versions(*tables).collect()
+    assert again and not any(r["removed"] for r in again)
 
 
 def test_no_version_is_current_when_none_is_complete(spark, small_dir):
