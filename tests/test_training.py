@@ -151,3 +151,30 @@ def test_als_blocks_follow_the_ratings_and_stay_bounded():
     assert als.default_blocks(100_000_000) == (200, 20)
     users, items = als.default_blocks(10**13)
     assert users * items <= 200_000
+
+
+@pytest.mark.parametrize("job,name,rank", [(M.train_quick, "quick", 10), (M.train_standard, "standard", 20),
+                                           (M.train_full_model, "full", 10)])
+def test_training_jobs_store_what_they_return(spark, small_dir, job, name, rank):
+    rows = job(spark, small_dir)
+    stored = store.load_model(spark, f"{M.model_home(spark)}/{name}")
+    assert rows.columns == ["kind", "id", "features"] and stored.rank == rank
+    assert {len(r["features"]) for r in rows.collect()} == {rank}
+    assert rows.exceptAll(stored.factor_rows()).count() == 0
+    train = M.ratings(spark, small_dir).where(S.finite_rating())
+    users = (train if name == "full" else S.train_side(train)).select("userId").distinct().count()
+    assert rows.where("kind = 'user'").count() == users
+
+
+def test_presets_are_compared_on_the_same_rows(spark, mid_dir):
+    rows = {r["preset"]: r for r in M.compare_training_presets(spark, mid_dir).collect()}
+    assert {name: (r["rank"], r["iterations"]) for name, r in rows.items()} == {
+        "quick": (10, 5), "standard": (20, 10), "full": (10, 10)}
+    assert len({(r["scored_rows"], r["baseline_rmse"]) for r in rows.values()}) == 1
+    assert min(r["rmse"] for r in rows.values()) < rows["full"]["baseline_rmse"]
+
+
+def test_run_from_files_evaluates_its_model(spark, mid_dir):
+    row, = P.train_evaluate_from_files(spark, mid_dir).collect()
+    assert row["train_rows"] > row["test_rows"] >= row["scored_rows"] > 0
+    assert math.isfinite(row["rmse"]) and math.isfinite(row["baseline_rmse"])
