@@ -6,10 +6,11 @@ computed them. The job therefore never materialises score rows:
 
 - While the candidates fit a checked broadcast budget, every task holds all of them, scores its
   query rows in blocks as they stream by and emits their final lists. No score is shuffled.
-- Beyond the budget both tables are cut into blocks of bounded size (hash of the id). An
-  equi-join on block numbers pairs every query block with every candidate block and copies the
-  cheaper side; each pair yields its partial top k, and a window over at most ``k * blocks`` rows
-  per query merges them.
+- Beyond the budget the candidates are cut into blocks by the length of their vectors, longest first. The
+  first blocks are broadcast and give each query a k-th best score. A later block can only matter to a query
+  if the product of both lengths reaches that score, so queries are sent, in blocks too, only to the
+  candidate blocks before that point. Blocks are single rows: no vector is sorted or grouped. Partial
+  lists are merged by a window over ids and scores.
 
 Scores are float32 sums in element order, the same arithmetic as a factor model's prediction, or
 float64 sums for vectors of doubles. Ties go to the smaller candidate id, and each block is cut to ``k``
@@ -117,32 +118,109 @@ def _top_k_rows(blocks: Broadcast, k: int, rank: int, query_block: int, precisio
     return run
 
 
-def _top_k_block_pair(k: int, rank: int, precision: str):
-    """Group function: one query block against one candidate block, partial top k."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = pdf.iloc[0]
-        q_ids = np.asarray(row["q_ids"], dtype=np.int64)
-        c_ids = np.asarray(row["c_ids"], dtype=np.int64)
-        order = np.argsort(c_ids)
-        scores = block_scores(_matrix(row["q_feats"], rank, precision),
-                              _matrix(row["c_feats"], rank, precision)[order])
-        if "q_skip" in pdf:
-            leave_out(scores, c_ids[order], row["q_skip"])
-        return _frame(q_ids, *select_top_k(*rowwise_candidates(scores, c_ids[order], k), k))
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(vectors, dtype=np.float64).sum(axis=1))
+
+
+def _candidate_rows(candidates: DataFrame, blocks: int, rank: int, precision: str) -> DataFrame:
+    """The candidates as one row per block: ``cb`` (0 has the longest vectors), ``c_ids``, ``c_feats``, ``longest``."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if parts:
+            block = pd.concat(parts).sort_values("id")
+            vectors = _matrix(np.concatenate(block["features"].to_list()), rank, precision)
+            yield pd.DataFrame({"cb": [block["cb"].iloc[0]], "c_ids": [block["id"].to_numpy()],
+                                "c_feats": [vectors.ravel()], "longest": [_lengths(vectors).max()]})
+
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    ids = candidates.select(F.col("id").cast("int").alias("id"), "features", length.alias("length"))
+    placed = ids.repartitionByRange(blocks, F.desc("length"), "id").select(
+        F.spark_partition_id().alias("cb"), "id", "features")
+    return placed.mapInPandas(pack, f"cb int, c_ids array<int>, c_feats array<{precision}>, longest double")
+
+
+# Rounding can lift a score a little above the product of the lengths.
+ROUNDING = 1 + 1e-4
+
+
+def _first_blocks(blocks: Broadcast, longest: np.ndarray, k: int, rank: int, query_block: int, precision: str):
+    """Map function: query blocks with their best candidates in ``blocks`` and how many blocks they need.
+
+    ``longest`` has an upper bound of the vectors' lengths for each candidate block, in descending order.
+    """
+    search = _top_k_rows(blocks, k, rank, query_block, precision)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), query_block):
+                part = batch.iloc[at:at + query_block]
+                ids = part["id"].to_numpy()
+                found = pd.concat(search(iter([part])))
+                last = found[found["rank"] == k].set_index("qid")["score"].reindex(ids, fill_value=-np.inf).to_numpy()
+                vectors = _matrix(np.concatenate(part["features"].to_list()), rank, precision)
+                reached = longest * _lengths(vectors)[:, None] * ROUNDING >= last[:, None]
+                row = {"q_ids": ids, "q_feats": vectors.ravel(), "kth": last, "needed": int(reached.sum(axis=1).max()),
+                       "f_qid": found["qid"].to_numpy(), "f_cid": found["cid"].to_numpy(),
+                       "f_score": found["score"].to_numpy()}
+                if "skip" in part:
+                    row["q_skip"] = part["skip"].to_list()
+                yield pd.DataFrame({name: [value] for name, value in row.items()})
     return run
 
 
-def _blocks(df: DataFrame, n_blocks: int, name: str, prefix: str) -> DataFrame:
-    skip = ["skip"] if "skip" in df.columns else []
-    item = F.struct(F.col("id").cast("int").alias("id"), F.col("features").alias("f"), *skip)
-    grouped = df.groupBy(F.pmod(F.xxhash64(F.col("id").cast("int")), F.lit(n_blocks)).alias(name)).agg(
-        F.collect_list(item).alias("items"))
-    return grouped.select(
-        name,
-        F.transform("items", lambda x: x["id"]).alias(f"{prefix}_ids"),
-        F.flatten(F.transform("items", lambda x: x["f"])).alias(f"{prefix}_feats"),
-        *[F.transform("items", lambda x: x["skip"]).alias(f"{prefix}_skip") for _ in skip],
-    )
+def _later_block(k: int, rank: int, precision: str):
+    """Map function: each row pairs a query block with a candidate block; their partial top k."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                q, last = _matrix(row["q_feats"], rank, precision), np.asarray(row["kth"])
+                able = np.flatnonzero(row["longest"] * _lengths(q) * ROUNDING >= last)
+                if len(able):
+                    ids = np.asarray(row["c_ids"], dtype=np.int64)
+                    scores = block_scores(q[able], _matrix(row["c_feats"], rank, precision))
+                    if "q_skip" in row:
+                        leave_out(scores, ids, [row["q_skip"][i] for i in able])
+                    scores[scores < last[able, None]] = -np.inf
+                    yield _frame(np.asarray(row["q_ids"])[able],
+                                 *select_top_k(*rowwise_candidates(scores, ids, k), k))
+    return run
+
+
+# Query blocks that meet a candidate block in one task.
+MEETING = 256
+
+
+def _top_k_by_length(queries: DataFrame, candidates: DataFrame, k: int, rank: int, n_query: int,
+                     query_block: int, first_blocks: int, n_blocks: int, precision: str) -> DataFrame:
+    """``top_k`` for candidates beyond the broadcast budget, of which ``first_blocks`` of ``n_blocks`` fit it."""
+    spark = queries.sparkSession
+    blocks = _candidate_rows(candidates, n_blocks, rank, precision).checkpoint()
+    # One number per block reaches the driver, and the vectors of the first blocks, which fit the budget.
+    longest = np.zeros(n_blocks)
+    for r in blocks.select("cb", "longest").collect():
+        longest[r["cb"]] = r["longest"]
+    longest = np.maximum.accumulate(longest[::-1])[::-1]
+    first = [(np.asarray(r["c_ids"], dtype=np.int64), _matrix(r["c_feats"], rank, precision))
+             for r in blocks.where(F.col("cb") < first_blocks).toPandas().to_dict("records")]
+    skip = ["q_skip array<array<int>>" for c in queries.columns if c == "skip"]
+    schema = ", ".join([f"q_ids array<int>, q_feats array<{precision}>, kth array<{precision}>, needed int",
+                        f"f_qid array<int>, f_cid array<int>, f_score array<{precision}>", *skip])
+    tasks = max(1, math.ceil(n_query / query_block))
+    asked = queries.repartition(tasks).mapInPandas(
+        _first_blocks(spark.sparkContext.broadcast(first), longest, k, rank, query_block, precision), schema).checkpoint()
+    found = asked.select(F.explode(F.arrays_zip("f_qid", "f_cid", "f_score")).alias("f")).select(
+        F.col("f.f_qid").alias("qid"), F.col("f.f_cid").alias("cid"), F.col("f.f_score").alias("score"))
+
+    groups = math.ceil(tasks / MEETING)
+    group = F.pmod(F.xxhash64(F.col("q_ids")[0]), F.lit(groups)).alias("group")
+    sent = asked.where(F.col("needed") > first_blocks).drop("f_qid", "f_cid", "f_score").select(
+        "*", group, F.explode(F.sequence(F.lit(first_blocks), F.col("needed") - 1)).alias("cb"))
+    waiting = blocks.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1))).alias("group"))
+    later = sent.join(waiting.hint("shuffle_hash"), ["cb", "group"]).mapInPandas(
+        _later_block(k, rank, precision), RESULT_SCHEMA.format(precision=precision))
+    order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("cid"))
+    ranked = found.unionByName(later.drop("rank")).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("qid", F.col("rank").cast("int"), "cid", "score")
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
@@ -170,21 +248,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
         tasks = min(math.ceil(n_query / query_block), math.ceil(n_query * n_cand / SCORES_PER_TASK))
         rows = queries.select(F.col("id").cast("int").alias("id"), "features", *skip).repartition(max(1, tasks))
         return rows.mapInPandas(_top_k_rows(blocks, k, rank, query_block, precision), schema)
-    cand_blocks = max(1, math.ceil(n_cand / candidate_block))
-    query_blocks = max(1, math.ceil(n_query / query_block))
-    q = _blocks(queries, query_blocks, "qb", "q")
-    c = _blocks(candidates, cand_blocks, "cb", "c")
-    pairs = q.select("*", F.explode(F.sequence(F.lit(0), F.lit(cand_blocks - 1))).alias("cb"))
-    # Beyond the budget the grid is a shuffle join; copy whichever side costs less to send to
-    # every block of the other (query blocks to each candidate block, or the reverse).
-    query_bytes = n_query * (4 * rank + 16)
-    if cand_blocks * query_bytes <= query_blocks * cand_bytes:
-        grid = pairs.join(c, "cb")
-    else:
-        spread = c.select("cb", "c_ids", "c_feats",
-                          F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("qb"))
-        grid = q.join(spread, "qb")
-    partial = grid.groupBy("qb", "cb").applyInPandas(_top_k_block_pair(k, rank, precision), schema)
-    order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("cid"))
-    ranked = partial.drop("rank").withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("qid", F.col("rank").cast("int"), "cid", "score")
+    n_blocks = math.ceil(n_cand / candidate_block)
+    first_blocks = min(n_blocks, max(1, int(max_broadcast_bytes * n_blocks / cand_bytes)))
+    rows = queries.select(F.col("id").cast("int").alias("id"), "features", *skip)
+    return _top_k_by_length(rows, candidates, k, rank, n_query, query_block, first_blocks, n_blocks, precision)

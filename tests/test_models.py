@@ -75,6 +75,19 @@ def test_top_k_ties_and_blocks(spark, broadcast_bytes, query_block, candidate_bl
     assert not broadcast_bytes or "Sort" not in got._jdf.queryExecution().executedPlan().toString()
 
 
+def test_top_k_by_length_equals_broadcast(spark):
+    """Made-up vectors of very different lengths, with candidates to skip; no sort moves a vector."""
+    rng = np.random.default_rng(1)
+    q = [(i, [float(x) for x in rng.normal(size=4)], [int(x) for x in rng.integers(0, 3000, 9)]) for i in range(300)]
+    c = [(i, [float(x) for x in rng.normal(size=4) * rng.exponential()]) for i in range(3000)]
+    qdf = spark.createDataFrame(q, "id int, features array<float>, skip array<int>")
+    cdf = spark.createDataFrame(c, "id int, features array<float>")
+    got = topk.top_k(qdf, cdf, 5, 4, query_block=50, candidate_block=100, max_broadcast_bytes=0)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, topk.top_k(qdf, cdf, 5, 4).collect()))
+    sorts = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [" in line]
+    assert sorts and all("Sort [qid" in line for line in sorts)
+
+
 def test_top_k_fewer_candidates_than_k(spark):
     qdf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>")
     cdf = spark.createDataFrame([(7, [1.0, 1.0])], "id int, features array<float>")
