@@ -32,20 +32,25 @@ def write_once(df: DataFrame, path: str, writer: str, batch_id: int) -> str:
     return folder
 
 
+def found(spark: SparkSession, path: str) -> list[tuple[str, int, str]]:
+    """Writer, number and folder of every batch under ``path``, by one listing."""
+    root = path.rstrip("/")
+    return [(m["writer"], int(m["batch"]), f"{root}/{m[0]}")
+            for m in map(_NAME.match, fs.list_names(spark, root)) if m]
+
+
 def committed_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folder of every batch under ``path``, found by one listing.
+    """The folder of every batch under ``path`` that a reader needs.
 
     When a snapshot (writer ``snapshot``) folds a single-writer log up to batch ``n``, the
     newest snapshot replaces every batch up to ``n``.
     """
-    root = path.rstrip("/")
-    found = [(m["writer"], int(m["batch"]), f"{root}/{m[0]}")
-             for m in map(_NAME.match, fs.list_names(spark, root)) if m]
-    snapshots = [(batch, folder) for writer, batch, folder in found if writer == SNAPSHOT]
+    batches = found(spark, path)
+    snapshots = [(batch, folder) for writer, batch, folder in batches if writer == SNAPSHOT]
     if not snapshots:
-        return [folder for _, _, folder in found]
+        return [folder for _, _, folder in batches]
     covered, snapshot = max(snapshots)
-    return [snapshot, *[folder for writer, batch, folder in found if writer != SNAPSHOT and batch > covered]]
+    return [snapshot, *[folder for writer, batch, folder in batches if writer != SNAPSHOT and batch > covered]]
 
 
 def read_committed(spark: SparkSession, path: str, schema) -> DataFrame:

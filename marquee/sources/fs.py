@@ -48,8 +48,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder in one step; fails if ``target`` exists."""
+    """Rename a folder or a file in one step; fails if ``target`` exists."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     target = hadoop.Path(target)
     context = hadoop.FileContext.getFileContext(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marquee import schemas
-from marquee.sources import batches
+from marquee.sources import batches, compaction
 
 TABLE_SCHEMAS = {"ratings": schemas.STORED_RATINGS, "movies": schemas.STORED_MOVIES}
 
@@ -63,8 +63,12 @@ def append(df: DataFrame, store: Store, table: str) -> None:
 
 def read(spark: SparkSession, store: Store, table: str) -> DataFrame:
     """Every row of ``table``; empty when nothing was written yet."""
-    schema = TABLE_SCHEMAS.get(table, QUARANTINE_SCHEMA)
-    return batches.read_committed(spark, store.path(table), schema)
+    return compaction.read(spark, store.path(table), TABLE_SCHEMAS.get(table, QUARANTINE_SCHEMA))
+
+
+def compact(spark: SparkSession, store: Store, table: str) -> int:
+    """Merge the small batches of ``table`` into few large files; returns how many there were."""
+    return compaction.compact(spark, store.path(table), TABLE_SCHEMAS.get(table, QUARANTINE_SCHEMA))
 
 
 def quarantine(df: DataFrame, store: Store, kind: str, writer: str, batch_id: int) -> None:
