@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.models.factors import FactorModel
@@ -196,6 +196,54 @@ def answer_requests(requests: DataFrame, model: FactorModel | None, k: int = 10)
         "request_id", "userId", "r.rank", "r.movieId", "r.score")
 
 
+def uptake(requests: DataFrame, ratings: DataFrame, model: FactorModel, k: int = 10, days: int = 30,
+           liked_above: float = 4.0) -> DataFrame:
+    """For each place in the lists, how often users rated the movie in the ``days`` after their request.
+
+    ``requests`` has ``user_id, requested_at``, ``ratings`` the canonical columns with ``timestamp`` in seconds.
+    Returns ``rank, requests, taken, liked``: the requests whose list reaches the rank, those followed by a
+    rating of the movie there, and by one above ``liked_above``. Each request counts by itself.
+
+    Time is cut into spans as long as the wait. What a request waits for lies in its own span or the next,
+    so the last rating of the one and the first of the other decide, however many ratings there are.
+    """
+    wait = days * 86_400_000_000
+    asked = requests.select(F.col("user_id").cast("int").alias("userId"), F.unix_micros("requested_at").alias("_at"))
+    lists = recommend_for_users(model, requests, k, "user_id").groupBy(F.col("userId").alias("_uid")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "movieId"))), lambda x: x["movieId"]).alias("_list"))
+    lists = lists.checkpoint()
+    per_user = asked.groupBy("userId").count().join(lists, F.col("userId") == F.col("_uid"))
+    totals = per_user.select("count", F.posexplode("_list").alias("_place", "_movie")).groupBy(
+        (F.col("_place") + 1).alias("rank")).agg(F.sum("count").alias("requests"))
+
+    rated = join_dimension(ratings.select("userId", "movieId", "rating", "timestamp"), lists, "userId", "_uid",
+                           row_bytes=4 * k + 32).withColumn("rank", F.array_position("_list", F.col("movieId")))
+    moment = F.col("timestamp") * 1_000_000
+    span = F.floor(moment / F.lit(wait))
+    likes = (F.col("rating") > liked_above) & ~F.isnan("rating")
+    sides = F.array(F.struct(span.alias("span"), moment.alias("last"), F.lit(None).cast("bigint").alias("next")),
+                    F.struct((span - 1).alias("span"), F.lit(None).cast("bigint").alias("last"), moment.alias("next")))
+    spans = rated.where("rank > 0").select("userId", "rank", likes.alias("likes"), F.inline(sides)).groupBy(
+        "userId", "span", "rank").agg(
+        F.max("last").alias("last"), F.min("next").alias("next"),
+        F.max(F.when(F.col("likes"), F.col("last"))).alias("last_liked"),
+        F.min(F.when(F.col("likes"), F.col("next"))).alias("next_liked"))
+    key = F.concat_ws(":", "userId", "span")
+    waiting = spans.groupBy(key.alias("_span")).agg(
+        F.collect_list(F.struct("rank", "last", "next", "last_liked", "next_liked")).alias("_ratings")).checkpoint()
+    met = join_dimension(asked.withColumn("span", F.floor(F.col("_at") / F.lit(wait))).select("_at", key.alias("_key")),
+                         waiting, "_key", "_span", row_bytes=48 * k + 48).select("_at", F.inline("_ratings"))
+
+    def follows(last: str, following: str) -> Column:
+        return F.coalesce(F.col(last) > F.col("_at"), F.lit(False)) | F.coalesce(
+            F.col(following) <= F.col("_at") + wait, F.lit(False))
+
+    hits = met.groupBy("rank").agg(F.count_if(follows("last", "next")).alias("taken"),
+                                   F.count_if(follows("last_liked", "next_liked")).alias("liked"))
+    return totals.join(hits, "rank", "left").select(
+        "rank", "requests", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("taken", "liked")])
+
+
 def with_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     """Recommendation rows with the catalogue ``title`` and ``genres`` (null when unknown)."""
     catalog = movies.select(F.col("movieId").alias("_mid"), "title", "genres")

@@ -8,7 +8,9 @@ the rules are column expressions, evaluated in generated code next to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -273,3 +275,19 @@ def one_of_each_record(stored: DataFrame) -> DataFrame:
     """
     fields = [c for c in schemas.STORED_RATINGS.fieldNames() if c != "id"]
     return stored.groupBy(*fields).agg(F.min("id").alias("id")).select("id", *fields)
+
+
+# The user that each row is about, as an expression over its table. A ratings line counts whether or not the
+# rest of it is valid.
+USER_OF_ROW = {
+    "stored_ratings": "user_id",
+    "rec_requests": "user_id",
+    "user_factors": "id",
+    "saved_user_factors": "id",
+    "rating_lines": r"try_cast(regexp_extract(line, r'^\s*([+-]?[0-9]+)\s*([,;]|$)', 1) AS bigint)",
+}
+
+
+def belongs_to(table: str, users: Sequence[int]) -> Column:
+    """Whether a row of ``table`` is about one of ``users``; false where its user is null."""
+    return F.coalesce(F.expr(USER_OF_ROW[table]).isin(list(users)), F.lit(False))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import session
+from marquee import schemas, session
 from marquee.operators import analytics as A
 from marquee.operators import records as rec
 from marquee.sources import tables as tbl
@@ -384,3 +386,35 @@ def remove_repeated_loads(spark: SparkSession, root: str) -> DataFrame:
                                                 session.table_path(spark, "stored_ratings"))
     print(f"removed {removed} repeated ratings")
     return repaired
+
+
+ERASED_USERS = (schemas.EXAMPLE_USER,)
+
+
+def _erase_count_sql(table: str, erased: str) -> str:
+    return (f"SELECT '{table}' AS table_name, count_if(coalesce({erased}, false)) AS removed, "
+            f"count(*) - count_if(coalesce({erased}, false)) AS kept FROM {table}")
+
+
+ERASE_USERS_SQL = " UNION ALL ".join([
+    *[_erase_count_sql(name, f"{column} = {schemas.EXAMPLE_USER}") for name, column in (
+        ("stored_ratings", "user_id"), ("rec_requests", "user_id"), ("user_factors", "id"), ("saved_user_factors", "id"))],
+    _erase_count_sql("rating_lines", r"try_cast(regexp_extract(line, '^\s*([+-]?[0-9]+)\s*([,;]|$)', 1) AS HUGEINT) = "
+                     f"{schemas.EXAMPLE_USER}")])
+
+
+def erase_users(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the users who asked to be forgotten from every table that holds their rows.
+
+    Each table is replaced as a whole; returns the removed and kept rows of each. Replaced versions still
+    hold the erased rows until the storage's own rules remove them, so those rules set the time by which
+    an erasure is final.
+    """
+    counts = []
+    for name in rec.USER_OF_ROW:
+        table = tbl.read_table(spark, root, name)
+        erased = rec.belongs_to(name, ERASED_USERS)
+        versions.replace(table.where(~erased), session.table_path(spark, name))
+        counts.append(table.agg(F.count_if(erased).alias("removed"), F.count_if(~erased).alias("kept")).select(
+            F.lit(name).alias("table_name"), "removed", "kept"))
+    return reduce(DataFrame.unionByName, counts)

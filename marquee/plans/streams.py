@@ -187,3 +187,29 @@ def stream_trending_movies(spark: SparkSession, root: str) -> DataFrame:
     run(agg.stream_trending_movies(spark, topic_log(root), f"{work}/out", f"{work}/checkpoint",
                                    state_partitions=state_partitions(spark)))
     return agg.read_trending_movies(spark, f"{work}/out")
+
+
+STREAM_ANSWER_REQUESTS_SQL = """
+WITH asked AS (SELECT q.*, (SELECT max(v.version) FROM saved_models v WHERE v.completed_at <= q.requested_at) AS version
+               FROM rec_requests q),
+scored AS (SELECT a.request_id, a.version, u.id::INT AS userId, m.id::INT AS movieId,
+                  list_dot_product(u.features, m.features)::FLOAT AS score
+           FROM asked a JOIN saved_user_factors u ON u.version = a.version AND u.id = a.user_id
+           JOIN saved_movie_factors m ON m.version = a.version)
+SELECT request_id, rank, version, userId, movieId, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, movieId) AS rank FROM scored) WHERE rank <= 10
+"""
+
+
+def stream_answer_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each recommendation request answered by the model version that was current when it was made."""
+    work = session.work_dir(spark, "stream_answer_requests")
+    requests = spark.readStream.schema(tbl.rec_requests(spark, root).schema).parquet(
+        f"{tbl.table_path(root, 'rec_requests')}*")
+
+    def model_tables() -> tuple[DataFrame, DataFrame, DataFrame]:
+        return tuple(tbl.read_table(spark, root, name) for name in (
+            "saved_models", "saved_user_factors", "saved_movie_factors"))
+
+    run(sc.stream_answer_requests(requests, model_tables, f"{work}/out", f"{work}/checkpoint"))
+    return sc.read_answers(spark, f"{work}/out")

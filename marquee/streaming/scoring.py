@@ -10,15 +10,18 @@ log in which each batch is written once. Top-k lists are computed for the distin
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.functions import records as R
-from marquee.models.factors import FactorModel
+from marquee.models.factors import FactorModel, from_tables
 from marquee.operators import records as rec
 from marquee.operators import recommend as K
+from marquee.operators.ordering import attach_row
 from marquee.operators.scoring import predict
 from marquee.sources import files
 from marquee.sources.topic import Topics, stream_topic
@@ -138,3 +141,49 @@ def compact_user_recommendations(spark: SparkSession, output: str) -> int | None
 def compact_movie_audiences(spark: SparkSession, output: str) -> int | None:
     """Fold the per-movie audience log into one list per movie."""
     return compact_log(spark, output, K.MOVIE_RECS + ", processed_at timestamp", latest_fold(["movieId"]))
+
+
+ANSWERS = "request_id bigint, rank int, version bigint, userId int, movieId int, score float"
+
+
+def answering_version(requests: DataFrame, models: DataFrame) -> DataFrame:
+    """``requests`` with ``version``: the highest one complete when the request was made, null if none was.
+
+    ``models`` has one row per version, so all of them fit into one value.
+    """
+    complete = models.where("completed_at IS NOT NULL").agg(
+        F.collect_list(F.struct("version", "completed_at")).alias("_complete"))
+    ready = F.filter("_complete", lambda v: v["completed_at"] <= F.col("requested_at"))
+    return attach_row(requests, complete).withColumn(
+        "version", F.array_max(F.transform(ready, lambda v: v["version"]))).drop("_complete")
+
+
+def stream_answer_requests(requests: DataFrame, model_tables: Callable[[], tuple[DataFrame, DataFrame, DataFrame]],
+                           output: str, checkpoint: str, k: int = 10, available_now: bool = True) -> StreamingQuery:
+    """Answer each request of a stream with the user's top-k movies of the model that was current then.
+
+    ``requests`` has ``request_id, user_id, requested_at``. ``model_tables`` reads the store's models and the
+    user and movie factors of all versions; it is called for every micro-batch, so a version that has been
+    completed answers without a restart. Users whom their version lacks, and requests made before any was
+    complete, get no rows. Read the result with ``read_answers``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        models, users, movies = model_tables()
+        asked = answering_version(batch, models).where("version IS NOT NULL").persist()
+        try:
+            answers = batch.sparkSession.createDataFrame([], ANSWERS)
+            for version, in asked.select("version").distinct().collect():
+                of_version = F.col("version") == version
+                model = from_tables(users.where(of_version), movies.where(of_version))
+                found = K.answer_requests(asked.where(of_version), model, k)
+                answers = answers.unionByName(found.withColumn("version", F.lit(version)))
+            write_log_batch(answers, output, batch_id)
+        finally:
+            asked.unpersist()
+
+    return start(requests.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def read_answers(spark: SparkSession, output: str) -> DataFrame:
+    """Every answer given so far: ``request_id, rank, version, userId, movieId, score``."""
+    return read_log(spark, output, ANSWERS).drop("batch_id")
