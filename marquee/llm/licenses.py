@@ -9,6 +9,9 @@ missed. Windows that share a band are then compared with the template exactly.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +78,15 @@ def minima(hashes: Column) -> Column:
     return F.array(*[F.array_min(F.transform(hashes, hash_function(k))) for k in range(BANDS)])
 
 
+TEMPLATE = "license string, h array<bigint>, minima array<bigint>, least array<bigint>, rivals array<array<bigint>>"
+
+
 def _prepared(spark, templates: dict[str, list[str]]) -> list[dict]:
-    """The shingles, band minima and minimal shingles of each template; as small as the templates."""
+    """Each template as in ``TEMPLATE``; as small as the templates.
+
+    ``minima`` are the bands, ``least`` the shingles that they come from, and ``rivals`` the shingles of
+    templates of other licenses that share some with it.
+    """
     texts = [(name, text) for name, several in templates.items() for text in several]
     if not texts:
         return []
@@ -87,11 +97,20 @@ def _prepared(spark, templates: dict[str, list[str]]) -> list[dict]:
             .withColumn("minima", minima(F.col("h"))))
     least = F.filter("h", lambda h: F.exists(F.array(*[hash_function(k)(h) for k in range(BANDS)]),
                                              lambda value: F.array_contains("minima", value)))
-    return [r.asDict() for r in rows.withColumn("least", least).collect()]
+    known = [r.asDict() for r in rows.withColumn("least", least).drop("text", "said").collect()]
+    holders = defaultdict(set)
+    for i, t in enumerate(known):
+        for shingle in t["h"]:
+            holders[shingle].add(i)
+    for t in known:
+        sharing = sorted(set().union(*[holders[shingle] for shingle in t["h"]]))
+        t["rivals"] = [known[i]["h"] for i in sharing if known[i]["license"] != t["license"]]
+    return known
 
 
-def _longs(values: list[int]) -> Column:
-    return F.array(*[F.lit(v).cast("long") for v in values])
+def _constant(value, schema: str) -> Column:
+    """``value`` as one constant of the plan, however large it is; Spark reads the text once, when it plans."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None,
@@ -100,44 +119,41 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
 
     A notice is found if a window of the text holds at least the share ``containment`` of the
     template's different five-word shingles. Where templates of several licenses share wording, only
-    the one found most completely counts, and of equally complete ones the longest. Case and punctuation do not count. Null and empty texts
-    have no license. ``licenses`` replaces an input column of that name. The job has no shuffle.
+    the one found most completely counts, and of equally complete ones the longest. Case and punctuation
+    do not count. Null and empty texts have no license. ``licenses`` replaces an input column of that name.
+    The job has no shuffle, and its plan is the same for any number of templates.
     """
     known = _prepared(docs.sparkSession, TEMPLATES if templates is None else templates)
+    table = _constant(known, f"array<struct<{TEMPLATE.replace(' ', ':').replace(',:', ',')}>>")
+    least = _constant(sorted({v for t in known for v in t["least"]}), "array<bigint>")
     said = words(ascii_lower(F.col("text")), NOT_ALPHANUMERIC)
+    # A window can share a band only if it holds a shingle that is minimal in the template.
     rows = (packed(docs, text=F.col(text)).withColumn("said", said)
-            .withColumn("h", shingles(F.col("said"), F.size("said"))))
+            .withColumn("h", shingles(F.col("said"), F.size("said")))
+            .withColumn("minimal", F.array_intersect("h", least)))
+
+    def held(part: Column, template: Column) -> Column:
+        n = F.size(F.array_intersect(part, template))
+        return F.struct((n / F.size(template)).alias("share"), n.alias("n"))
 
-    def holds(t: dict) -> Column:
-        size = len(t["h"])
-        own = _longs(t["h"])
-        rivals = [r for r in known if r["license"] != t["license"] and set(r["h"]) & set(t["h"])]
+    def given(t: Column) -> Column:
+        size = F.size(t["h"])
         # A window may cut off what its template can miss, which may be what a rival has.
-        margin = int((1 - containment) * size) + SHINGLE
+        margin = F.floor((1 - containment) * size).cast("int") + SHINGLE
 
-        def held(part: Column, r: dict) -> Column:
-            n = F.size(F.array_intersect(part, _longs(r["h"])))
-            return F.struct((n / len(r["h"])).alias("share"), n.alias("n"))
+        def similar(i: Column) -> Column:
+            return F.exists(F.zip_with(minima(F.slice("h", i, 2 * size)), t["minima"], lambda a, b: a == b),
+                            lambda same: same)
 
         def best(i: Column) -> Column:
             first = F.greatest(i - margin, F.lit(1))
             around = F.slice("h", first, i + 2 * size + margin - first)
-            found = F.size(F.array_intersect(F.slice("h", i, 2 * size), own)) >= containment * size
-            for r in rivals:
-                found = found & (held(around, r) <= held(around, t))
-            return found
-
-        similar = F.filter(F.sequence(F.lit(1), F.size("h"), F.lit(size)), lambda i: F.exists(
-            F.zip_with(minima(F.slice("h", i, 2 * size)), _longs(t["minima"]), lambda a, b: a == b),
-            lambda same: same))
-        enough = F.exists(similar, best)
-        # A window can share a band only if it holds a shingle that is minimal in the template.
-        return F.when(F.arrays_overlap(F.col("h"), _longs(t["least"])), enough).otherwise(False)
-
-    found = [F.when(holds(t), F.lit(t["license"])) for t in known]
-    names = (F.array_sort(F.array_distinct(F.array_compact(F.array(*found)))) if found
-             else F.array().cast("array<string>"))
-    possible = F.arrays_overlap(F.col("h"), _longs(sorted({v for t in known for v in t["least"]})))
-    none = F.array().cast("array<string>")
-    return unpacked(rows, docs.columns,
-                    licenses=F.when(possible, names).otherwise(none) if known else none)
+            enough = F.size(F.array_intersect(F.slice("h", i, 2 * size), t["h"])) >= containment * size
+            return enough & F.forall(t["rivals"], lambda r: held(around, r) <= held(around, t["h"]))
+
+        return F.exists(F.sequence(F.lit(1), F.size("h"), size), lambda i: similar(i) & best(i))
+
+    found = F.filter(table, lambda t: F.arrays_overlap("minimal", t["least"]) & given(t))
+    names = F.array_sort(F.array_distinct(F.transform(found, lambda t: t["license"])))
+    return unpacked(rows, docs.columns, licenses=F.when(F.size("minimal") > 0, names).otherwise(
+        F.array().cast("array<string>")))

@@ -181,6 +181,35 @@ def test_closest_license_is_reported(spark):
     assert [r for r in licenses.find_licenses(docs).collect() if r["licenses"] != r["right"]] == []
 
 
+def test_licenses_equal_a_search_without_bands(spark):
+    """Made-up templates, some as long as whole license texts, more or less complete in made-up documents."""
+    rng = random.Random(8)
+    templates = {f"L{n:03}": [" ".join(f"t{n}w{i}" for i in range(rng.choice([3, 9, 40, 900])))] for n in range(300)}
+    texts = []
+    for _ in range(120):
+        parts = []
+        for name in rng.sample(sorted(templates), 3):
+            said = templates[name][0].split()
+            for _ in range(rng.choice([0, 0, 1, 2, len(said) // 40])):
+                said[rng.randrange(len(said))] = "changed"
+            parts += [*said, *[f"filler{rng.random()}" for _ in range(rng.randrange(60))]]
+        texts.append(" ".join(parts))
+
+    def runs(text):
+        said = text.split()
+        return [tuple(said[i:i + 5]) for i in range(max(len(said) - 4, 1))]
+
+    own = {name: set(runs(several[0])) for name, several in templates.items()}
+    expected = []
+    for text in texts:
+        h = runs(text)
+        expected.append([name for name, t in own.items() if any(
+            len(t & set(h[i:i + 2 * len(t)])) >= 0.8 * len(t) for i in range(0, len(h), len(t)))])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_licenses(docs, templates).orderBy("doc_id").collect()
+    assert [r["licenses"] for r in found] == expected and 100 < sum(map(len, expected)) < 360
+
+
 def slow_measures(text):
     said = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(said[i:i + 3]) for i in range(len(said) - 2)]
