@@ -1,4 +1,4 @@
-"""Answers to requests by model version, their uptake, and the erasure of users."""
+"""Movies liked together, answers to requests by model version, their uptake, and the erasure of users."""
 
 from __future__ import annotations
 
@@ -11,15 +11,18 @@ from marquee import session
 from marquee.models.factors import FactorModel
 from marquee.operators import records as rec
 from marquee.operators import recommend as K
+from marquee.operators import together
 from marquee.plans import recommend, records, streams
+from marquee.plans.models import ratings
 from marquee.sources import versions
 from marquee.streaming import scoring
 from tests.conftest import DATA_DIR
-from tests.oracle import assert_same
+from tests.oracle import assert_same, rows_of
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql", [(recommend.recommendation_uptake, recommend.RECOMMENDATION_UPTAKE_SQL),
+@pytest.mark.parametrize("job,sql", [(recommend.liked_together, recommend.LIKED_TOGETHER_SQL),
+                                     (recommend.recommendation_uptake, recommend.RECOMMENDATION_UPTAKE_SQL),
                                      (records.erase_users, records.ERASE_USERS_SQL),
                                      (streams.stream_answer_requests, streams.STREAM_ANSWER_REQUESTS_SQL)])
 def test_job_matches_sql(spark, scale, job, sql):
@@ -27,6 +30,14 @@ def test_job_matches_sql(spark, scale, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+def test_movies_liked_together_in_any_blocks(spark, small_dir):
+    rows = ratings(spark, small_dir)
+    whole = together.liked_together(rows, 5)
+    assert rows_of(whole.orderBy("movieId", "rank")) == rows_of(
+        together.liked_together(rows.union(rows), 5, block=7).orderBy("movieId", "rank"))
+    assert together.liked_together(rows.where("rating < 1"), 5).count() == 0
+
+
 def test_uptake_counts_the_days_after_each_request(spark):
     """Made-up ratings on both sides of the limits of the wait."""
     day, asked = 86_400, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -38,8 +49,8 @@ def test_uptake_counts_the_days_after_each_request(spark):
                                      "user_id int, requested_at timestamp")
     rows = [(1, 1, 5.0, at), (1, 2, 5.0, at + 1), (1, 3, 4.0, at + 30 * day), (1, 4, 5.0, at + 30 * day + 1),
             (1, 5, float("nan"), at + 25 * day), (1, 5, 5.0, at + 60 * day), (2, 6, 5.0, at + day), (3, 1, 5.0, at + day)]
-    ratings = spark.createDataFrame(rows, "userId int, movieId int, rating double, timestamp long")
-    got = {r["rank"]: (r["requests"], r["taken"], r["liked"]) for r in K.uptake(requests, ratings, model, 6).collect()}
+    rated = spark.createDataFrame(rows, "userId int, movieId int, rating double, timestamp long")
+    got = {r["rank"]: (r["requests"], r["taken"], r["liked"]) for r in K.uptake(requests, rated, model, 6).collect()}
     assert got == {1: (3, 0, 0), 2: (3, 1, 1), 3: (3, 2, 0), 4: (3, 1, 1), 5: (3, 2, 0), 6: (3, 1, 1)}
 
 
