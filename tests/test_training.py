@@ -146,6 +146,10 @@ def test_hash_split_honours_fraction_and_seed(spark, small_dir):
     assert share(seed=1) != share(seed=2)
 
 
+def test_training_removes_the_shuffle_files_of_each_iteration(spark):
+    assert als.estimator("full").getCheckpointInterval() == 1
+
+
 def test_als_blocks_follow_the_ratings_and_stay_bounded():
     assert als.default_blocks(0) == (10, 10)
     assert als.default_blocks(100_000_000) == (200, 20)
