@@ -152,7 +152,7 @@ def test_training_removes_the_shuffle_files_of_each_iteration(spark):
 
 def test_als_blocks_follow_the_ratings_and_stay_bounded():
     assert als.default_blocks(0) == (10, 10)
-    assert als.default_blocks(100_000_000) == (200, 20)
+    assert als.default_blocks(100_000_000) == (20, 10)
     users, items = als.default_blocks(10**13)
     assert users * items <= 200_000
 
