@@ -1,27 +1,31 @@
 """Exact top-k by dot product between two factor tables, computed in blocks.
 
-Recommending the k best movies for every user is a maximum-inner-product search: every
-(user, movie) score has to be looked at once, but only k per user may leave the task that
-computed them. The job therefore never materialises score rows:
-
-- While the candidates fit a checked broadcast budget, every task holds all of them, scores its
-  query rows in blocks as they stream by and emits their final lists. No score is shuffled.
-- Beyond the budget the candidates are cut into blocks by the length of their vectors, longest first. The
-  first blocks are broadcast and give each query a k-th best score. A later block can only matter to a query
-  if the product of both lengths reaches that score, so queries are sent, in blocks too, only to the
-  candidate blocks before that point. Blocks are single rows: no vector is sorted or grouped. Partial
-  lists are merged by a window over ids and scores.
+Recommending the k best movies for every user is a maximum-inner-product search: any pair of user and movie
+may count, but only k per user may leave the task that looked at them. The job therefore never
+materialises score rows, and computes few of the scores:
+
+- The candidates are cut into cells of near vectors. The corners of a cell give an upper bound of a query's
+  scores in it. Each query first looks where its bound is highest, and then only into cells whose bound
+  reaches its k-th best score so far.
+- While the candidates fit a checked broadcast budget, every task holds all of them and emits the final lists
+  of its query rows as they stream by. No score is shuffled.
+- Beyond the budget the candidates are cut into slices by the length of their vectors, longest first, each as
+  large as the budget. The first slice is broadcast and gives each query a k-th best score. A later slice can
+  only matter to a query if the product of both lengths reaches that score, so queries are sent, in blocks,
+  only to the slices before that point. Partial lists are merged by a window over ids and scores.
 
 Scores are float32 sums in element order, the same arithmetic as a factor model's prediction, or
-float64 sums for vectors of doubles. Ties go to the smaller candidate id, and each block is cut to ``k``
-rows per query at once. A query may name candidates to skip, such as the movies a user has seen: they
-are taken out inside the block, so no pair of query and skipped candidate is joined to the results.
+float64 sums for vectors of doubles. Ties go to the smaller candidate id. A query may name candidates to skip,
+such as the movies a user has seen: they are taken out inside the cell, so no pair of query and skipped
+candidate is joined to the results.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,40 +36,46 @@ from pyspark.sql import functions as F
 from marquee.operators.joins import DEFAULT_BROADCAST_BYTES
 
 RESULT_SCHEMA = "qid int, rank int, cid int, score {precision}"
-# A second or two of work for one core.
-SCORES_PER_TASK = 100_000_000
-
-
-def block_scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """All dot products of rows of ``q`` with rows of ``c``, summed in element order."""
-    scores = q[:, 0:1] * c[:, 0]
+# So many pairs of query and candidate, most of which are never scored, keep a core busy for a second or so.
+PAIRS_PER_TASK = 1_000_000_000
+CELL = 256
+
+
+class Cells(NamedTuple):
+    """Candidates in cells of near vectors; cell ``i`` has the rows from ``starts[i]`` to ``starts[i + 1]``."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    starts: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def cells_of(ids: np.ndarray, vectors: np.ndarray, size: int = CELL) -> Cells:
+    """Halve the candidates at the median of their widest side until no cell has more than ``size``."""
+    order, starts, waiting = np.arange(len(ids)), [], [(0, len(ids))]
+    while waiting:
+        start, end = waiting.pop()
+        if end - start <= size:
+            starts.append(start)
+            continue
+        part, middle = vectors[order[start:end]], (end - start) // 2
+        side = part[:, np.argmax(part.max(axis=0) - part.min(axis=0))]
+        order[start:end] = order[start:end][np.argpartition(side, middle)]
+        waiting += [(start, start + middle), (start + middle, end)]
+    starts, vectors = np.sort(starts), vectors[order]
+    return Cells(ids[order], vectors, np.r_[starts, len(ids)], np.minimum.reduceat(vectors, starts),
+                 np.maximum.reduceat(vectors, starts))
+
+
+def pair_scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The dot product of each row of ``q`` with the same row of ``c``, summed in element order."""
+    scores = q[:, 0] * c[:, 0]
     for i in range(1, q.shape[1]):
-        scores += q[:, i:i + 1] * c[:, i]
+        scores += q[:, i] * c[:, i]
     return scores
 
 
-def leave_out(scores: np.ndarray, ids: np.ndarray, skip) -> None:
-    """Give each row's skipped ids the score minus infinity; ``ids`` are in ascending order."""
-    rows = np.repeat(np.arange(len(skip)), [len(s) for s in skip])
-    skipped = np.concatenate([np.empty(0, ids.dtype), *skip])
-    at = np.minimum(np.searchsorted(ids, skipped), len(ids) - 1)
-    here = ids[at] == skipped
-    scores[rows[here], at[here]] = -np.inf
-
-
-def rowwise_candidates(scores: np.ndarray, ids: np.ndarray, k: int):
-    """Per row, every column that can be in the row's top k: all scores >= the k-th best.
-
-    Scores of minus infinity are of skipped ids and never count.
-    """
-    found = scores != -np.inf
-    if scores.shape[1] > k:
-        kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
-        found &= scores >= kth[:, None]
-    rows, cols = np.nonzero(found)
-    return rows, ids[cols], scores[rows, cols]
-
-
 def select_top_k(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int):
     """Keep the k best (score descending, id ascending) per row; returns rows, ids, scores, ranks."""
     if len(rows) == 0:
@@ -79,6 +89,85 @@ def select_top_k(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int):
     return rows[keep], ids[keep], scores[keep], pos[keep] + 1
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(vectors, dtype=np.float64).sum(axis=1))
+
+
+class Search:
+    """The best candidates for the rows of ``q``, with scores of at least ``least``."""
+
+    def __init__(self, cells: Cells, q: np.ndarray, k: int, skip=None, least: np.ndarray | None = None):
+        self.cells, self.q, self.k = cells, q, k
+        self.kth = np.full(len(q), -np.inf, q.dtype) if least is None else least.astype(q.dtype)
+        self.found = [np.empty(0, np.int64), np.empty(0, cells.ids.dtype), np.empty(0, q.dtype)]
+        self.pending: list[tuple[np.ndarray, np.ndarray]] = []
+        self.noted = 0
+        # Matrix products add up in any order, so they differ from the scores by rounding.
+        reach = _lengths(np.maximum(np.abs(cells.low), np.abs(cells.high))).max()
+        self.slack = (4 * q.shape[1] * np.finfo(q.dtype).eps * reach * _lengths(q)).astype(q.dtype)
+        self.skipped = None
+        if skip is not None:
+            rows, ids = np.repeat(np.arange(len(skip)), [len(s) for s in skip]), np.concatenate([cells.ids[:0], *skip])
+            by_id = np.argsort(cells.ids, kind="stable")
+            place = by_id[np.minimum(np.searchsorted(cells.ids, ids, sorter=by_id), len(by_id) - 1)]
+            here = np.flatnonzero(cells.ids[place] == ids)
+            here = here[np.lexsort((rows[here], place[here]))]
+            self.skipped = rows[here], place[here]
+
+    def look(self, cell: int, rows: np.ndarray) -> None:
+        """Note the candidates of the cell that can be among the best of ``rows``, which are in ascending order."""
+        start, end = self.cells.starts[cell:cell + 2]
+        scores = self.q[rows] @ self.cells.vectors[start:end].T
+        if self.skipped is not None:
+            of, place = self.skipped
+            part = slice(*np.searchsorted(place, (start, end)))
+            at = np.minimum(np.searchsorted(rows, of[part]), len(rows) - 1)
+            here = rows[at] == of[part]
+            scores[at[here], place[part][here] - start] = -np.inf
+        least = self.kth[rows]
+        if end - start > self.k and np.isneginf(least).any():
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k] - self.slack[rows])
+        high = np.flatnonzero(scores >= (least - self.slack[rows])[:, None])
+        high = high[scores.ravel()[high] > -np.inf]
+        row, column = np.divmod(high, end - start)
+        self.pending.append((rows[row], start + column))
+        self.noted += len(row)
+
+    def settle(self) -> None:
+        """Keep the k best of all candidates noted so far."""
+        rows, at = (np.concatenate(x) for x in zip(*self.pending))
+        self.pending.clear()
+        self.noted = 0
+        scores = pair_scores(self.q[rows], self.cells.vectors[at])
+        high = scores >= self.kth[rows]
+        new = rows[high], self.cells.ids[at[high]], scores[high]
+        *self.found, ranks = select_top_k(*map(np.concatenate, zip(self.found, new)), self.k)
+        last = ranks == self.k
+        self.kth[self.found[0][last]] = self.found[2][last]
+
+    def run(self):
+        """Rows, ids, scores and ranks of the k best candidates of each row."""
+        bound = (self.cells.high @ np.maximum(self.q, 0).T + self.cells.low @ np.minimum(self.q, 0).T) + self.slack
+        everyone = np.arange(len(self.q))
+        for _ in range(min(2, len(bound))):
+            best = bound.argmax(axis=0)
+            order = np.argsort(best, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(best[order])) + 1):
+                self.look(best[rows[0]], rows)
+            self.settle()
+            bound[best, everyone] = -np.inf
+        waiting = ((bound >= self.kth) & (bound > -np.inf)).sum(axis=1)
+        for cell in np.argsort(-waiting)[:np.count_nonzero(waiting)]:
+            rows = np.flatnonzero((bound[cell] >= self.kth) & (bound[cell] > -np.inf))
+            if len(rows):
+                self.look(cell, rows)
+                if self.noted > 4 * self.k * len(self.q):
+                    self.settle()
+        if self.pending:
+            self.settle()
+        return select_top_k(*self.found, self.k)
+
+
 def _frame(q_ids, rows, ids, scores, ranks) -> pd.DataFrame:
     return pd.DataFrame({
         "qid": q_ids[rows].astype(np.int32), "rank": ranks.astype(np.int32),
@@ -90,36 +179,29 @@ def _matrix(flat, rank: int, precision: str) -> np.ndarray:
     return np.asarray(flat, dtype={"float": np.float32, "double": np.float64}[precision]).reshape(-1, rank)
 
 
-def _candidate_blocks(candidates: DataFrame, rank: int, size: int,
-                      precision: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """All candidates as (ids, matrix) blocks of at most ``size`` rows; for tables of a checked size."""
+def _candidate_cells(candidates: DataFrame, rank: int, precision: str) -> Cells:
+    """All candidates; for tables of a checked size."""
     table = candidates.select(F.col("id").cast("int"), "features").toArrow()
-    ids = table.column(0).to_numpy().astype(np.int64)
-    order = np.argsort(ids)
-    ids, features = ids[order], _matrix(table.column(1).combine_chunks().flatten(), rank, precision)[order]
-    return [(ids[at:at + size], features[at:at + size]) for at in range(0, len(ids), size)]
+    return cells_of(table.column(0).to_numpy().astype(np.int64),
+                    _matrix(table.column(1).combine_chunks().flatten(), rank, precision))
 
 
-def _top_k_rows(blocks: Broadcast, k: int, rank: int, query_block: int, precision: str):
-    """Map function: final top k of query rows against all candidate blocks."""
+def _top_k_rows(cells: Broadcast, k: int, rank: int, query_block: int, precision: str):
+    """Map function: final top k of query rows against all candidates."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), query_block):
                 part = batch.iloc[at:at + query_block]
                 q = _matrix(np.concatenate(part["features"].to_list()), rank, precision)
-                best = []
-                for ids, c in blocks.value:
-                    scores = block_scores(q, c)
-                    if "skip" in part:
-                        leave_out(scores, ids, part["skip"].to_list())
-                    best.append(select_top_k(*rowwise_candidates(scores, ids, k), k))
-                rows, ids, scores = (np.concatenate([b[i] for b in best]) for i in range(3))
-                yield _frame(part["id"].to_numpy(), *select_top_k(rows, ids, scores, k))
+                skip = part["skip"].to_list() if "skip" in part else None
+                yield _frame(part["id"].to_numpy(), *Search(cells.value, q, k, skip).run())
     return run
 
 
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(vectors, dtype=np.float64).sum(axis=1))
+def _joined(blocks: list[dict], rank: int, precision: str) -> Cells:
+    """The candidates of some rows of ``_candidate_rows``."""
+    return cells_of(np.concatenate([b["c_ids"] for b in blocks]).astype(np.int64),
+                    _matrix(np.concatenate([b["c_feats"] for b in blocks]), rank, precision))
 
 
 def _candidate_rows(candidates: DataFrame, blocks: int, rank: int, precision: str) -> DataFrame:
@@ -143,12 +225,12 @@ def _candidate_rows(candidates: DataFrame, blocks: int, rank: int, precision: st
 ROUNDING = 1 + 1e-4
 
 
-def _first_blocks(blocks: Broadcast, longest: np.ndarray, k: int, rank: int, query_block: int, precision: str):
-    """Map function: query blocks with their best candidates in ``blocks`` and how many blocks they need.
+def _first_slice(cells: Broadcast, longest: np.ndarray, k: int, rank: int, query_block: int, precision: str):
+    """Map function: query blocks with their best candidates in ``cells`` and how many later slices they need.
 
-    ``longest`` has an upper bound of the vectors' lengths for each candidate block, in descending order.
+    ``longest`` has an upper bound of the vectors' lengths for each later slice, in descending order.
     """
-    search = _top_k_rows(blocks, k, rank, query_block, precision)
+    search = _top_k_rows(cells, k, rank, query_block, precision)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,63 +250,68 @@ def _first_blocks(blocks: Broadcast, longest: np.ndarray, k: int, rank: int, que
     return run
 
 
-def _later_block(k: int, rank: int, precision: str):
-    """Map function: each row pairs a query block with a candidate block; their partial top k."""
+def _later_slices(k: int, rank: int, precision: str):
+    """Map function: the partial top k of query blocks in the slices that are in the same task.
+
+    A row has either a block of queries (``q_ids``) or one of candidates (``c_ids``).
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        asked, slices = defaultdict(list), defaultdict(list)
         for batch in batches:
             for row in batch.to_dict("records"):
-                q, last = _matrix(row["q_feats"], rank, precision), np.asarray(row["kth"])
-                able = np.flatnonzero(row["longest"] * _lengths(q) * ROUNDING >= last)
-                if len(able):
-                    ids = np.asarray(row["c_ids"], dtype=np.int64)
-                    scores = block_scores(q[able], _matrix(row["c_feats"], rank, precision))
-                    if "q_skip" in row:
-                        leave_out(scores, ids, [row["q_skip"][i] for i in able])
-                    scores[scores < last[able, None]] = -np.inf
-                    yield _frame(np.asarray(row["q_ids"])[able],
-                                 *select_top_k(*rowwise_candidates(scores, ids, k), k))
+                (slices if row["q_ids"] is None else asked)[row["slice"], row["group"]].append(row)
+        for key, rows in asked.items():
+            cells = _joined(slices.pop(key), rank, precision)
+            for row in rows:
+                q, least = _matrix(row["q_feats"], rank, precision), np.asarray(row["kth"])
+                yield _frame(np.asarray(row["q_ids"]), *Search(cells, q, k, row.get("q_skip"), least).run())
     return run
 
 
-# Query blocks that meet a candidate block in one task.
-MEETING = 256
+# Query blocks that meet a slice of the candidates in one task.
+MEETING = 64
 
 
 def _top_k_by_length(queries: DataFrame, candidates: DataFrame, k: int, rank: int, n_query: int,
-                     query_block: int, first_blocks: int, n_blocks: int, precision: str) -> DataFrame:
-    """``top_k`` for candidates beyond the broadcast budget, of which ``first_blocks`` of ``n_blocks`` fit it."""
+                     query_block: int, slice_blocks: int, n_blocks: int, precision: str) -> DataFrame:
+    """``top_k`` for candidates beyond the broadcast budget, of which ``slice_blocks`` of ``n_blocks`` fit it."""
     spark = queries.sparkSession
-    blocks = _candidate_rows(candidates, n_blocks, rank, precision).checkpoint()
-    # One number per block reaches the driver, and the vectors of the first blocks, which fit the budget.
-    longest = np.zeros(n_blocks)
-    for r in blocks.select("cb", "longest").collect():
-        longest[r["cb"]] = r["longest"]
+    blocks = _candidate_rows(candidates, n_blocks, rank, precision).withColumn(
+        "slice", F.floor(F.col("cb") / slice_blocks).cast("int")).checkpoint()
+    # One number per slice reaches the driver, and the vectors of the first slice, which fit the budget.
+    n_slices = math.ceil(n_blocks / slice_blocks)
+    longest = np.zeros(n_slices)
+    for r in blocks.groupBy("slice").agg(F.max("longest").alias("longest")).collect():
+        longest[r["slice"]] = r["longest"]
     longest = np.maximum.accumulate(longest[::-1])[::-1]
-    first = [(np.asarray(r["c_ids"], dtype=np.int64), _matrix(r["c_feats"], rank, precision))
-             for r in blocks.where(F.col("cb") < first_blocks).toPandas().to_dict("records")]
+    cells = _joined(blocks.where("slice = 0").select("c_ids", "c_feats").toPandas().to_dict("records"), rank, precision)
     skip = ["q_skip array<array<int>>" for c in queries.columns if c == "skip"]
     schema = ", ".join([f"q_ids array<int>, q_feats array<{precision}>, kth array<{precision}>, needed int",
                         f"f_qid array<int>, f_cid array<int>, f_score array<{precision}>", *skip])
     tasks = max(1, math.ceil(n_query / query_block))
-    asked = queries.repartition(tasks).mapInPandas(
-        _first_blocks(spark.sparkContext.broadcast(first), longest, k, rank, query_block, precision), schema).checkpoint()
+    asked = queries.repartition(tasks).mapInPandas(_first_slice(
+        spark.sparkContext.broadcast(cells), longest[1:], k, rank, query_block, precision), schema).checkpoint()
     found = asked.select(F.explode(F.arrays_zip("f_qid", "f_cid", "f_score")).alias("f")).select(
         F.col("f.f_qid").alias("qid"), F.col("f.f_cid").alias("cid"), F.col("f.f_score").alias("score"))
 
-    groups = math.ceil(tasks / MEETING)
+    # Few slices are met by more groups of queries, so that all cores count.
+    cores = spark.sparkContext.defaultParallelism
+    groups = max(math.ceil(tasks / MEETING), min(tasks, math.ceil(2 * cores / max(1, n_slices - 1))))
     group = F.pmod(F.xxhash64(F.col("q_ids")[0]), F.lit(groups)).alias("group")
-    sent = asked.where(F.col("needed") > first_blocks).drop("f_qid", "f_cid", "f_score").select(
-        "*", group, F.explode(F.sequence(F.lit(first_blocks), F.col("needed") - 1)).alias("cb"))
-    waiting = blocks.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1))).alias("group"))
-    later = sent.join(waiting.hint("shuffle_hash"), ["cb", "group"]).mapInPandas(
-        _later_block(k, rank, precision), RESULT_SCHEMA.format(precision=precision))
+    sent = asked.where("needed > 0").drop("f_qid", "f_cid", "f_score").select(
+        "*", group, F.explode(F.sequence(F.lit(1), F.col("needed"))).alias("slice"))
+    held = blocks.where("slice > 0").select(
+        "slice", "c_ids", "c_feats", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1))).alias("group"))
+    met = sent.drop("needed").unionByName(held, allowMissingColumns=True).repartition(
+        max(1, groups * (n_slices - 1)), "slice", "group")
+    later = met.mapInPandas(_later_slices(k, rank, precision), RESULT_SCHEMA.format(precision=precision))
     order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("cid"))
     ranked = found.unionByName(later.drop("rank")).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("qid", F.col("rank").cast("int"), "cid", "score")
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
-          query_block: int = 1024, candidate_block: int = 8192,
+          query_block: int = 4096, candidate_block: int = 8192,
           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """For each query id, the ``k`` candidate ids with the highest float dot product.
 
@@ -244,11 +331,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
     n_query = queries.count()
     cand_bytes = n_cand * ((8 if precision == "double" else 4) * rank + 16)
     if cand_bytes <= max_broadcast_bytes:
-        blocks = spark.sparkContext.broadcast(_candidate_blocks(candidates, rank, candidate_block, precision))
-        tasks = min(math.ceil(n_query / query_block), math.ceil(n_query * n_cand / SCORES_PER_TASK))
+        cells = spark.sparkContext.broadcast(_candidate_cells(candidates, rank, precision))
+        tasks = min(math.ceil(n_query / query_block), math.ceil(n_query * n_cand / PAIRS_PER_TASK))
         rows = queries.select(F.col("id").cast("int").alias("id"), "features", *skip).repartition(max(1, tasks))
-        return rows.mapInPandas(_top_k_rows(blocks, k, rank, query_block, precision), schema)
+        return rows.mapInPandas(_top_k_rows(cells, k, rank, query_block, precision), schema)
     n_blocks = math.ceil(n_cand / candidate_block)
-    first_blocks = min(n_blocks, max(1, int(max_broadcast_bytes * n_blocks / cand_bytes)))
+    slice_blocks = min(n_blocks, max(1, int(max_broadcast_bytes * n_blocks / cand_bytes)))
     rows = queries.select(F.col("id").cast("int").alias("id"), "features", *skip)
-    return _top_k_by_length(rows, candidates, k, rank, n_query, query_block, first_blocks, n_blocks, precision)
+    return _top_k_by_length(rows, candidates, k, rank, n_query, query_block, slice_blocks, n_blocks, precision)

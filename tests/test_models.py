@@ -88,6 +88,21 @@ def test_top_k_by_length_equals_broadcast(spark):
     assert sorts and all("Sort [qid" in line for line in sorts)
 
 
+def test_top_k_scores_few_of_many_candidates(monkeypatch):
+    rng = np.random.default_rng(5)
+    c, q = (rng.uniform(-1, 1, (n, 4)).astype(np.float32) for n in (50_000, 200))
+    looked, look = [], topk.Search.look
+    monkeypatch.setattr(topk.Search, "look", lambda self, cell, rows: (looked.append(len(rows)), look(self, cell, rows)))
+    skip = [rng.integers(0, 50_000, 2_000) for _ in q]
+    rows, ids, scores, ranks = topk.Search(topk.cells_of(np.arange(50_000), c), q, 5, skip).run()
+    assert sum(looked) * topk.CELL < 0.1 * len(q) * len(c)
+    for i, vector in enumerate(q):
+        every = topk.pair_scores(np.broadcast_to(vector, c.shape), c)
+        every[skip[i]] = -np.inf
+        best = np.lexsort((np.arange(50_000), -every))[:5]
+        assert ids[rows == i].tolist() == best.tolist() and scores[rows == i].tolist() == every[best].tolist()
+
+
 def test_top_k_fewer_candidates_than_k(spark):
     qdf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>")
     cdf = spark.createDataFrame([(7, [1.0, 1.0])], "id int, features array<float>")
