@@ -4,15 +4,17 @@ Recommending the k best movies for every user is a maximum-inner-product search:
 may count, but only k per user may leave the task that looked at them. The job therefore never
 materialises score rows, and computes few of the scores:
 
-- The candidates are cut into cells of near vectors. The corners of a cell give an upper bound of a query's
-  scores in it. Each query first looks where its bound is highest, and then only into cells whose bound
-  reaches its k-th best score so far.
+- Candidates are measured from their mean, in units of their own spread. What they have in common then says
+  nothing about their order, and the best of any query lie far out.
+- They are cut into shells by that distance, and shells into cells of near vectors. Balls around a cell give an
+  upper bound of a query's scores in it. Each query first looks where its bound is highest, and then only into
+  cells whose bound reaches its k-th best score so far.
 - While the candidates fit a checked broadcast budget, every task holds all of them and emits the final lists
   of its query rows as they stream by. No score is shuffled.
-- Beyond the budget the candidates are cut into slices by the length of their vectors, longest first, each as
+- Beyond the budget the candidates are cut into slices by their distance from the mean, farthest first, each as
   large as the budget. The first slice is broadcast and gives each query a k-th best score. A later slice can
-  only matter to a query if the product of both lengths reaches that score, so queries are sent, in blocks,
-  only to the slices before that point. Partial lists are merged by a window over ids and scores.
+  only matter to a query if its distance allows for that score, so queries are sent, in blocks, only to the
+  slices before that point. Partial lists are merged by a window over ids and scores.
 
 Scores are float32 sums in element order, the same arithmetic as a factor model's prediction, or
 float64 sums for vectors of doubles. Ties go to the smaller candidate id. A query may name candidates to skip,
@@ -39,33 +41,86 @@ RESULT_SCHEMA = "qid int, rank int, cid int, score {precision}"
 # So many pairs of query and candidate, most of which are never scored, keep a core busy for a second or so.
 PAIRS_PER_TASK = 1_000_000_000
 CELL = 256
+# The outermost shell; each further one is twice as large.
+SHELL = 4096
+# Bounds of so many pairs of query and cell are held at once, which takes some 100 MB.
+BOUNDS = 1 << 23
+# Bounds are computed in float32, so they may be too low by this share.
+ROUNDING = 1e-5
+
+
+class Spread(NamedTuple):
+    """Where vectors lie: ``x`` is at ``(x - mean) @ scale``, and ``q @ x`` is ``q @ mean + (q @ unscale) @`` that."""
+
+    mean: np.ndarray
+    scale: np.ndarray
+    unscale: np.ndarray
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors - self.mean) @ self.scale
+
+
+def spread_of(n: float, sums: np.ndarray, squares: np.ndarray) -> Spread:
+    """The spread of ``n`` vectors from their sum and the sum of their outer products.
+
+    Any mean and scale give right bounds; these give close ones.
+    """
+    mean = sums / max(n, 1)
+    variance, axes = np.linalg.eigh(squares / max(n, 1) - np.outer(mean, mean))
+    units = np.sqrt(np.maximum(variance, 0))
+    units = np.maximum(units, units.max() * 1e-3) if units.max() > 0 else np.ones_like(units)
+    return Spread(mean, axes / units, axes * units)
+
+
+def _sums(vectors: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    finite = vectors[np.isfinite(vectors).all(axis=1)].astype(np.float64)
+    return len(finite), finite.sum(axis=0), finite.T @ finite
 
 
 class Cells(NamedTuple):
-    """Candidates in cells of near vectors; cell ``i`` has the rows from ``starts[i]`` to ``starts[i + 1]``."""
+    """Candidates in cells of near vectors; cell ``i`` has the rows from ``starts[i]`` to ``starts[i + 1]``.
+
+    In the places of ``spread``, a cell lies within ``radius`` around ``centre`` and within ``far`` of the mean.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
     starts: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    spread: Spread
+    centre: np.ndarray
+    radius: np.ndarray
+    far: np.ndarray
+    longest: float
 
 
 def cells_of(ids: np.ndarray, vectors: np.ndarray, size: int = CELL) -> Cells:
-    """Halve the candidates at the median of their widest side until no cell has more than ``size``."""
-    order, starts, waiting = np.arange(len(ids)), [], [(0, len(ids))]
+    """Cut the candidates into shells, and halve these at the median of the widest side down to ``size``."""
+    spread = spread_of(*_sums(vectors))
+    places = spread.places(vectors).astype(np.float32)
+    order, starts, waiting, end = np.argsort(-_lengths(places), kind="stable"), [], [], 0
+    while end < len(ids):
+        waiting.append((end, min(len(ids), 2 * end + SHELL)))
+        end = waiting[-1][1]
     while waiting:
         start, end = waiting.pop()
         if end - start <= size:
             starts.append(start)
             continue
-        part, middle = vectors[order[start:end]], (end - start) // 2
+        part, middle = places[order[start:end]], (end - start) // 2
         side = part[:, np.argmax(part.max(axis=0) - part.min(axis=0))]
         order[start:end] = order[start:end][np.argpartition(side, middle)]
         waiting += [(start, start + middle), (start + middle, end)]
-    starts, vectors = np.sort(starts), vectors[order]
-    return Cells(ids[order], vectors, np.r_[starts, len(ids)], np.minimum.reduceat(vectors, starts),
-                 np.maximum.reduceat(vectors, starts))
+    starts, places = np.sort(starts), places[order]
+    counts = np.diff(np.r_[starts, len(ids)])
+    centre = np.add.reduceat(places, starts) / counts[:, None].astype(np.float32)
+    radius = np.maximum.reduceat(_lengths(places - np.repeat(centre, counts, axis=0)), starts)
+    far = np.maximum.reduceat(_lengths(places), starts)
+    # Vectors that are not finite have no place: nothing bounds their cells.
+    lost = ~np.isfinite(far + radius)
+    centre[lost], radius[lost], far[lost] = 0, np.inf, np.inf
+    lengths, vectors = _lengths(vectors), vectors[order]
+    return Cells(ids[order], vectors, np.r_[starts, len(ids)], spread, centre, radius.astype(np.float32),
+                 far.astype(np.float32), lengths[np.isfinite(lengths)].max(initial=0))
 
 
 def pair_scores(q: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -103,8 +158,7 @@ class Search:
         self.pending: list[tuple[np.ndarray, np.ndarray]] = []
         self.noted = 0
         # Matrix products add up in any order, so they differ from the scores by rounding.
-        reach = _lengths(np.maximum(np.abs(cells.low), np.abs(cells.high))).max()
-        self.slack = (4 * q.shape[1] * np.finfo(q.dtype).eps * reach * _lengths(q)).astype(q.dtype)
+        self.slack = (4 * q.shape[1] * np.finfo(q.dtype).eps * cells.longest * _lengths(q)).astype(q.dtype)
         self.skipped = None
         if skip is not None:
             rows, ids = np.repeat(np.arange(len(skip)), [len(s) for s in skip]), np.concatenate([cells.ids[:0], *skip])
@@ -145,9 +199,22 @@ class Search:
         last = ranks == self.k
         self.kth[self.found[0][last]] = self.found[2][last]
 
+    def bounds(self) -> np.ndarray:
+        """An upper bound of the scores in each cell (row) for each query (column)."""
+        common, q = self.q @ self.cells.spread.mean, self.q @ self.cells.spread.unscale
+        length = _lengths(q).astype(np.float32)
+        reach = np.outer(self.cells.far, length + np.finfo(np.float32).tiny)
+        bound = self.cells.centre @ q.T.astype(np.float32)
+        bound += np.outer(self.cells.radius, length + np.finfo(np.float32).tiny)
+        np.minimum(bound, reach, out=bound)
+        reach *= ROUNDING
+        bound += reach
+        bound += (common + ROUNDING * np.abs(common) + self.slack).astype(np.float32)
+        return bound
+
     def run(self):
         """Rows, ids, scores and ranks of the k best candidates of each row."""
-        bound = (self.cells.high @ np.maximum(self.q, 0).T + self.cells.low @ np.minimum(self.q, 0).T) + self.slack
+        bound = self.bounds()
         everyone = np.arange(len(self.q))
         for _ in range(min(2, len(bound))):
             best = bound.argmax(axis=0)
@@ -168,6 +235,17 @@ class Search:
         return select_top_k(*self.found, self.k)
 
 
+def best_of(cells: Cells, q: np.ndarray, k: int, skip=None, least: np.ndarray | None = None):
+    """Rows, ids, scores and ranks of the k best candidates for each row of ``q``, some rows at a time."""
+    step, found = max(1, BOUNDS // len(cells.far)), []
+    for at in range(0, len(q), step):
+        part = slice(at, at + step)
+        rows, *rest = Search(cells, q[part], k, None if skip is None else skip[part],
+                             None if least is None else least[part]).run()
+        found.append((rows + at, *rest))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _frame(q_ids, rows, ids, scores, ranks) -> pd.DataFrame:
     return pd.DataFrame({
         "qid": q_ids[rows].astype(np.int32), "rank": ranks.astype(np.int32),
@@ -194,7 +272,7 @@ def _top_k_rows(cells: Broadcast, k: int, rank: int, query_block: int, precision
                 part = batch.iloc[at:at + query_block]
                 q = _matrix(np.concatenate(part["features"].to_list()), rank, precision)
                 skip = part["skip"].to_list() if "skip" in part else None
-                yield _frame(part["id"].to_numpy(), *Search(cells.value, q, k, skip).run())
+                yield _frame(part["id"].to_numpy(), *best_of(cells.value, q, k, skip))
     return run
 
 
@@ -204,31 +282,49 @@ def _joined(blocks: list[dict], rank: int, precision: str) -> Cells:
                     _matrix(np.concatenate([b["c_feats"] for b in blocks]), rank, precision))
 
 
-def _candidate_rows(candidates: DataFrame, blocks: int, rank: int, precision: str) -> DataFrame:
-    """The candidates as one row per block: ``cb`` (0 has the longest vectors), ``c_ids``, ``c_feats``, ``longest``."""
+def _spread(candidates: DataFrame, rank: int, precision: str) -> Spread:
+    """The spread of all candidates; one row of sums for each task reaches the driver."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = [0, np.zeros(rank), np.zeros((rank, rank))]
+        for batch in batches:
+            if len(batch):
+                part = _sums(_matrix(np.concatenate(batch["features"].to_list()), rank, precision))
+                total = [a + b for a, b in zip(total, part)]
+        yield pd.DataFrame({"n": [total[0]], "sums": [total[1]], "squares": [total[2].ravel()]})
+
+    parts = candidates.select("features").mapInPandas(add, "n long, sums array<double>, squares array<double>").collect()
+    n, sums, squares = (sum(np.asarray(r[name]) for r in parts) for name in ("n", "sums", "squares"))
+    return spread_of(n, sums, squares.reshape(rank, rank))
+
+
+def _candidate_rows(candidates: DataFrame, spread: Spread, blocks: int, rank: int, precision: str) -> DataFrame:
+    """The candidates as one row per block: ``cb`` (0 lies farthest out), ``c_ids``, ``c_feats``, ``far``."""
+    @F.pandas_udf("double")
+    def distance(features: pd.Series) -> pd.Series:
+        if not len(features):
+            return pd.Series([], dtype="float64")
+        found = _lengths(spread.places(_matrix(np.concatenate(features.to_list()), rank, precision)))
+        return pd.Series(np.where(np.isfinite(found), found, np.inf))
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b for b in batches if len(b)]
         if parts:
             block = pd.concat(parts).sort_values("id")
             vectors = _matrix(np.concatenate(block["features"].to_list()), rank, precision)
             yield pd.DataFrame({"cb": [block["cb"].iloc[0]], "c_ids": [block["id"].to_numpy()],
-                                "c_feats": [vectors.ravel()], "longest": [_lengths(vectors).max()]})
-
-    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    ids = candidates.select(F.col("id").cast("int").alias("id"), "features", length.alias("length"))
-    placed = ids.repartitionByRange(blocks, F.desc("length"), "id").select(
-        F.spark_partition_id().alias("cb"), "id", "features")
-    return placed.mapInPandas(pack, f"cb int, c_ids array<int>, c_feats array<{precision}>, longest double")
-
+                                "c_feats": [vectors.ravel()], "far": [block["far"].max()]})
 
-# Rounding can lift a score a little above the product of the lengths.
-ROUNDING = 1 + 1e-4
+    ids = candidates.select(F.col("id").cast("int").alias("id"), "features").withColumn("far", distance("features"))
+    placed = ids.repartitionByRange(blocks, F.desc("far"), "id").select(
+        F.spark_partition_id().alias("cb"), "id", "features", "far")
+    return placed.mapInPandas(pack, f"cb int, c_ids array<int>, c_feats array<{precision}>, far double")
 
 
-def _first_slice(cells: Broadcast, longest: np.ndarray, k: int, rank: int, query_block: int, precision: str):
+def _first_slice(cells: Broadcast, spread: Spread, far: np.ndarray, k: int, rank: int, query_block: int,
+                 precision: str):
     """Map function: query blocks with their best candidates in ``cells`` and how many later slices they need.
 
-    ``longest`` has an upper bound of the vectors' lengths for each later slice, in descending order.
+    ``far`` has an upper bound of the distances in ``spread`` for each later slice, in descending order.
     """
     search = _top_k_rows(cells, k, rank, query_block, precision)
 
@@ -240,7 +336,12 @@ def _first_slice(cells: Broadcast, longest: np.ndarray, k: int, rank: int, query
                 found = pd.concat(search(iter([part])))
                 last = found[found["rank"] == k].set_index("qid")["score"].reindex(ids, fill_value=-np.inf).to_numpy()
                 vectors = _matrix(np.concatenate(part["features"].to_list()), rank, precision)
-                reached = longest * _lengths(vectors)[:, None] * ROUNDING >= last[:, None]
+                common = vectors @ spread.mean
+                length = _lengths(vectors @ spread.unscale) + np.finfo(np.float32).tiny
+                # Rounding grows with the length of the vectors, and can lift a score a little above its bound.
+                slack = ROUNDING * (np.abs(common) + _lengths(vectors) * (_lengths(spread.mean[None]) + 1))
+                bound = far * length[:, None] * (1 + ROUNDING) + (common + slack)[:, None]
+                reached = bound >= last[:, None]
                 row = {"q_ids": ids, "q_feats": vectors.ravel(), "kth": last, "needed": int(reached.sum(axis=1).max()),
                        "f_qid": found["qid"].to_numpy(), "f_cid": found["cid"].to_numpy(),
                        "f_score": found["score"].to_numpy()}
@@ -264,7 +365,7 @@ def _later_slices(k: int, rank: int, precision: str):
             cells = _joined(slices.pop(key), rank, precision)
             for row in rows:
                 q, least = _matrix(row["q_feats"], rank, precision), np.asarray(row["kth"])
-                yield _frame(np.asarray(row["q_ids"]), *Search(cells, q, k, row.get("q_skip"), least).run())
+                yield _frame(np.asarray(row["q_ids"]), *best_of(cells, q, k, row.get("q_skip"), least))
     return run
 
 
@@ -272,25 +373,26 @@ def _later_slices(k: int, rank: int, precision: str):
 MEETING = 64
 
 
-def _top_k_by_length(queries: DataFrame, candidates: DataFrame, k: int, rank: int, n_query: int,
+def _top_k_in_slices(queries: DataFrame, candidates: DataFrame, k: int, rank: int, n_query: int,
                      query_block: int, slice_blocks: int, n_blocks: int, precision: str) -> DataFrame:
     """``top_k`` for candidates beyond the broadcast budget, of which ``slice_blocks`` of ``n_blocks`` fit it."""
     spark = queries.sparkSession
-    blocks = _candidate_rows(candidates, n_blocks, rank, precision).withColumn(
+    spread = _spread(candidates, rank, precision)
+    blocks = _candidate_rows(candidates, spread, n_blocks, rank, precision).withColumn(
         "slice", F.floor(F.col("cb") / slice_blocks).cast("int")).checkpoint()
     # One number per slice reaches the driver, and the vectors of the first slice, which fit the budget.
     n_slices = math.ceil(n_blocks / slice_blocks)
-    longest = np.zeros(n_slices)
-    for r in blocks.groupBy("slice").agg(F.max("longest").alias("longest")).collect():
-        longest[r["slice"]] = r["longest"]
-    longest = np.maximum.accumulate(longest[::-1])[::-1]
+    far = np.zeros(n_slices)
+    for r in blocks.groupBy("slice").agg(F.max("far").alias("far")).collect():
+        far[r["slice"]] = r["far"]
+    far = np.maximum.accumulate(far[::-1])[::-1]
     cells = _joined(blocks.where("slice = 0").select("c_ids", "c_feats").toPandas().to_dict("records"), rank, precision)
     skip = ["q_skip array<array<int>>" for c in queries.columns if c == "skip"]
     schema = ", ".join([f"q_ids array<int>, q_feats array<{precision}>, kth array<{precision}>, needed int",
                         f"f_qid array<int>, f_cid array<int>, f_score array<{precision}>", *skip])
     tasks = max(1, math.ceil(n_query / query_block))
     asked = queries.repartition(tasks).mapInPandas(_first_slice(
-        spark.sparkContext.broadcast(cells), longest[1:], k, rank, query_block, precision), schema).checkpoint()
+        spark.sparkContext.broadcast(cells), spread, far[1:], k, rank, query_block, precision), schema).checkpoint()
     found = asked.select(F.explode(F.arrays_zip("f_qid", "f_cid", "f_score")).alias("f")).select(
         F.col("f.f_qid").alias("qid"), F.col("f.f_cid").alias("cid"), F.col("f.f_score").alias("score"))
 
@@ -338,4 +440,4 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, rank: int,
     n_blocks = math.ceil(n_cand / candidate_block)
     slice_blocks = min(n_blocks, max(1, int(max_broadcast_bytes * n_blocks / cand_bytes)))
     rows = queries.select(F.col("id").cast("int").alias("id"), "features", *skip)
-    return _top_k_by_length(rows, candidates, k, rank, n_query, query_block, slice_blocks, n_blocks, precision)
+    return _top_k_in_slices(rows, candidates, k, rank, n_query, query_block, slice_blocks, n_blocks, precision)

@@ -103,6 +103,24 @@ def test_top_k_scores_few_of_many_candidates(monkeypatch):
         assert ids[rows == i].tolist() == best.tolist() and scores[rows == i].tolist() == every[best].tolist()
 
 
+def test_top_k_looks_far_from_the_mean_of_the_candidates(monkeypatch):
+    """Made-up vectors in ten dimensions that have much in common, and one that is not finite."""
+    rng = np.random.default_rng(6)
+    c, q = (rng.normal(size=(n, 10)).astype(np.float32) for n in (50_000, 100))
+    c[:, 0] += 7
+    c[:, 1] = 2
+    c[17, 3] = np.nan
+    looked, look = [], topk.Search.look
+    monkeypatch.setattr(topk.Search, "look", lambda self, cell, rows: (looked.append(len(rows)), look(self, cell, rows)))
+    monkeypatch.setattr(topk, "BOUNDS", 10_000)  # several parts
+    rows, ids, scores, ranks = topk.best_of(topk.cells_of(np.arange(50_000), c), q, 5)
+    assert sum(looked) * topk.CELL < 0.3 * len(q) * len(c)
+    for i, vector in enumerate(q):
+        every = np.nan_to_num(topk.pair_scores(np.broadcast_to(vector, c.shape), c), nan=-np.inf)
+        best = np.lexsort((np.arange(50_000), -every))[:5]
+        assert ids[rows == i].tolist() == best.tolist() and ranks[rows == i].tolist() == [1, 2, 3, 4, 5]
+
+
 def test_top_k_fewer_candidates_than_k(spark):
     qdf = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "id int, features array<float>")
     cdf = spark.createDataFrame([(7, [1.0, 1.0])], "id int, features array<float>")
