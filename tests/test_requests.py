@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,13 @@ def test_movies_liked_together_in_any_blocks(spark, small_dir):
     assert together.liked_together(rows.where("rating < 1"), 5).count() == 0
 
 
+def test_pairs_that_nobody_shares_stay_in_their_task():
+    rows = pd.DataFrame({"a": [0, 0, 0, 0], "b": [0, 0, 1, 1], "in_a": [[0, 1, 2], [1, 2], [0, 1, 2], [1, 2]],
+                         "in_b": [[0, 1, 2], [1, 2], [0, 3], [3]]})
+    found = pd.concat(together._count_pairs(4, 2)(iter([rows])))
+    assert sorted(map(tuple, found.to_numpy().tolist())) == [(1, 2, 2), (1, 7, 2), (2, 7, 2)]
+
+
 def test_uptake_counts_the_days_after_each_request(spark):
     """Made-up ratings on both sides of the limits of the wait."""
     day, asked = 86_400, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
