@@ -7,8 +7,9 @@ materialises score rows, and computes few of the scores:
 - Candidates are measured from their mean, in units of their own spread. What they have in common then says
   nothing about their order, and the best of any query lie far out.
 - They are cut into shells by that distance, and shells into cells of near vectors. Balls around a cell give an
-  upper bound of a query's scores in it. Each query first looks where its bound is highest, and then only into
-  cells whose bound reaches its k-th best score so far.
+  upper bound of a query's scores in it. Each query first looks where its bound is highest in the outermost shell.
+  Going inwards, it looks only into cells whose bound reaches its k-th best score so far, and has no cost in shells
+  that lie too near to the mean for that score. The more candidates there are, the fewer shells count.
 - While the candidates fit a checked broadcast budget, every task holds all of them and emits the final lists
   of its query rows as they stream by. No score is shuffled.
 - Beyond the budget the candidates are cut into slices by their distance from the mean, farthest first, each as
@@ -27,6 +28,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,8 +43,9 @@ RESULT_SCHEMA = "qid int, rank int, cid int, score {precision}"
 # So many pairs of query and candidate, most of which are never scored, keep a core busy for a second or so.
 PAIRS_PER_TASK = 1_000_000_000
 CELL = 256
-# The outermost shell; each further one is twice as large.
-SHELL = 4096
+# The outermost shell has ``SHELL`` candidates, each further one as many and ``GROWTH`` times all those outside it.
+SHELL = 2048
+GROWTH = 0.5
 # Bounds of so many pairs of query and cell are held at once, which takes some 100 MB.
 BOUNDS = 1 << 23
 # Bounds are computed in float32, so they may be too low by this share.
@@ -80,12 +83,15 @@ def _sums(vectors: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
 class Cells(NamedTuple):
     """Candidates in cells of near vectors; cell ``i`` has the rows from ``starts[i]`` to ``starts[i + 1]``.
 
+    Shell ``i`` has the cells from ``shells[i]`` to ``shells[i + 1]``; the outermost is the first.
+
     In the places of ``spread``, a cell lies within ``radius`` around ``centre`` and within ``far`` of the mean.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     starts: np.ndarray
+    shells: np.ndarray
     spread: Spread
     centre: np.ndarray
     radius: np.ndarray
@@ -99,8 +105,9 @@ def cells_of(ids: np.ndarray, vectors: np.ndarray, size: int = CELL) -> Cells:
     places = spread.places(vectors).astype(np.float32)
     order, starts, waiting, end = np.argsort(-_lengths(places), kind="stable"), [], [], 0
     while end < len(ids):
-        waiting.append((end, min(len(ids), 2 * end + SHELL)))
+        waiting.append((end, min(len(ids), end + SHELL + int(GROWTH * end))))
         end = waiting[-1][1]
+    shells = [start for start, _ in waiting]
     while waiting:
         start, end = waiting.pop()
         if end - start <= size:
@@ -119,7 +126,8 @@ def cells_of(ids: np.ndarray, vectors: np.ndarray, size: int = CELL) -> Cells:
     lost = ~np.isfinite(far + radius)
     centre[lost], radius[lost], far[lost] = 0, np.inf, np.inf
     lengths, vectors = _lengths(vectors), vectors[order]
-    return Cells(ids[order], vectors, np.r_[starts, len(ids)], spread, centre, radius.astype(np.float32),
+    shells = np.r_[np.searchsorted(starts, shells), len(starts)]
+    return Cells(ids[order], vectors, np.r_[starts, len(ids)], shells, spread, centre, radius.astype(np.float32),
                  far.astype(np.float32), lengths[np.isfinite(lengths)].max(initial=0))
 
 
@@ -159,6 +167,11 @@ class Search:
         self.noted = 0
         # Matrix products add up in any order, so they differ from the scores by rounding.
         self.slack = (4 * q.shape[1] * np.finfo(q.dtype).eps * cells.longest * _lengths(q)).astype(q.dtype)
+        # A query in the places of the candidates' spread, and what it has in common with all of them.
+        common, placed = q @ cells.spread.mean, q @ cells.spread.unscale
+        self.placed = placed.astype(np.float32)
+        self.length = _lengths(placed).astype(np.float32) + np.finfo(np.float32).tiny
+        self.common = (common + ROUNDING * np.abs(common) + self.slack).astype(np.float32)
         self.skipped = None
         if skip is not None:
             rows, ids = np.repeat(np.arange(len(skip)), [len(s) for s in skip]), np.concatenate([cells.ids[:0], *skip])
@@ -199,45 +212,48 @@ class Search:
         last = ranks == self.k
         self.kth[self.found[0][last]] = self.found[2][last]
 
-    def bounds(self) -> np.ndarray:
-        """An upper bound of the scores in each cell (row) for each query (column)."""
-        common, q = self.q @ self.cells.spread.mean, self.q @ self.cells.spread.unscale
-        length = _lengths(q).astype(np.float32)
-        reach = np.outer(self.cells.far, length + np.finfo(np.float32).tiny)
-        bound = self.cells.centre @ q.T.astype(np.float32)
-        bound += np.outer(self.cells.radius, length + np.finfo(np.float32).tiny)
+    def bounds(self, cells: slice, rows: np.ndarray) -> np.ndarray:
+        """An upper bound of the scores in each of the cells (row) for each of the queries (column)."""
+        length = self.length[rows]
+        reach = np.outer(self.cells.far[cells], length)
+        bound = self.cells.centre[cells] @ self.placed[rows].T
+        bound += np.outer(self.cells.radius[cells], length)
         np.minimum(bound, reach, out=bound)
         reach *= ROUNDING
         bound += reach
-        bound += (common + ROUNDING * np.abs(common) + self.slack).astype(np.float32)
+        bound += self.common[rows]
         return bound
 
     def run(self):
         """Rows, ids, scores and ranks of the k best candidates of each row."""
-        bound = self.bounds()
-        everyone = np.arange(len(self.q))
-        for _ in range(min(2, len(bound))):
-            best = bound.argmax(axis=0)
-            order = np.argsort(best, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(best[order])) + 1):
-                self.look(best[rows[0]], rows)
-            self.settle()
-            bound[best, everyone] = -np.inf
-        waiting = ((bound >= self.kth) & (bound > -np.inf)).sum(axis=1)
-        for cell in np.argsort(-waiting)[:np.count_nonzero(waiting)]:
-            rows = np.flatnonzero((bound[cell] >= self.kth) & (bound[cell] > -np.inf))
-            if len(rows):
-                self.look(cell, rows)
-                if self.noted > 4 * self.k * len(self.q):
-                    self.settle()
-        if self.pending:
-            self.settle()
+        for start, end in pairwise(self.cells.shells):
+            far = self.cells.far[start:end].max()
+            rows = np.flatnonzero(far * self.length * (1 + 2 * ROUNDING) + self.common >= self.kth)
+            if not len(rows):
+                continue
+            bound = self.bounds(slice(start, end), rows)
+            for _ in range(min(2, len(bound)) if start == 0 else 0):
+                best = bound.argmax(axis=0)
+                order = np.argsort(best, kind="stable")
+                for part in np.split(order, np.flatnonzero(np.diff(best[order])) + 1):
+                    self.look(best[part[0]], rows[part])
+                self.settle()
+                bound[best, np.arange(len(rows))] = -np.inf
+            waiting = ((bound >= self.kth[rows]) & (bound > -np.inf)).sum(axis=1)
+            for cell in np.argsort(-waiting)[:np.count_nonzero(waiting)]:
+                part = rows[(bound[cell] >= self.kth[rows]) & (bound[cell] > -np.inf)]
+                if len(part):
+                    self.look(start + cell, part)
+                    if self.noted > 4 * self.k * len(self.q):
+                        self.settle()
+            if self.pending:
+                self.settle()
         return select_top_k(*self.found, self.k)
 
 
 def best_of(cells: Cells, q: np.ndarray, k: int, skip=None, least: np.ndarray | None = None):
     """Rows, ids, scores and ranks of the k best candidates for each row of ``q``, some rows at a time."""
-    step, found = max(1, BOUNDS // len(cells.far)), []
+    step, found = max(1, BOUNDS // np.diff(cells.shells).max()), []
     for at in range(0, len(q), step):
         part = slice(at, at + step)
         rows, *rest = Search(cells, q[part], k, None if skip is None else skip[part],

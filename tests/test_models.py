@@ -88,6 +88,19 @@ def test_top_k_by_length_equals_broadcast(spark):
     assert sorts and all("Sort [qid" in line for line in sorts)
 
 
+def test_search_has_no_cost_for_most_of_many_candidates(monkeypatch):
+    numbers = np.random.default_rng(4)
+    q = numbers.normal(size=(200, 8)).astype(np.float32)
+    bounded, bounds = [], topk.Search.bounds
+    monkeypatch.setattr(topk.Search, "bounds", lambda *args: (found := bounds(*args), bounded.append(found.size))[0])
+    sizes = []
+    for n in (40_000, 240_000):
+        bounded.clear()
+        topk.best_of(topk.cells_of(np.arange(n), numbers.normal(size=(n, 8)).astype(np.float32)), q, 5)
+        sizes.append(sum(bounded))
+    assert sizes[1] < 3 * sizes[0]
+
+
 def test_top_k_scores_few_of_many_candidates(monkeypatch):
     rng = np.random.default_rng(5)
     c, q = (rng.uniform(-1, 1, (n, 4)).astype(np.float32) for n in (50_000, 200))
