@@ -52,6 +52,20 @@ def test_encodes_like_the_tokenizer(text):
     assert np.frombuffer(encoder(text), "<u4").tolist() == ids
 
 
+@with_tokenizer
+def test_frequent_words_stay_known_from_task_to_task(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 8)
+    with open(FILE, encoding="utf-8") as file:
+        tokenizer = file.read()
+    known = token_files.worker_encoder(tokenizer).known
+    first = known["often"]
+    for i in range(50):
+        known[f"rare{i}"]
+        assert known["often"] is first
+        assert len(known) + len(known.earlier) <= 8
+    assert token_files.worker_encoder(tokenizer).known["often"] is first
+
+
 @with_tokenizer
 def test_files_hold_every_document_in_order(spark, odd, monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_ROW", 50)
