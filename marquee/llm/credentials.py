op10_secret_scans: search texts without long runs once, not three times

Symptom: The search for credentials spends nearly all its CPU time on regular expressions, also in texts that hold none.
Evidence: One stage took 223 of the task seconds over 0.51 GB. Timed one by one, the tests for token and base64 runs cost most, as they count the letters of each word again from every letter, then the one for words like password.
Fix: One search for any run of 20 characters, counted from its start only, decides whether hex, token and base64 keys are looked for. The test for password and its like checks the first letter before the rest. Where a pattern is found, its secret is cut from the match instead of searching the text again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 649 -> 400 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 46 -> 25 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4405 -> 2488 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 100 -> 57 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 253 -> 173 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Kind, a cheap test for texts that may hold one, pattern, and group with the secret.
 PATTERNS = (
-    ("assign", r"(?i:password|passwd|secret|token|api_?key)",
+    ("assign", r"(?i:[psta](?:assword|asswd|ecret|oken|pi_?key))",
      r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
      r"([A-Za-z0-9+/_.=-]+)", 2),
     ("access", r"AKIA[A-Z0-9]{12}", r"AKIA[A-Z0-9]{12,}", 0),
@@ -21,6 +21,10 @@ PATTERNS = (
     ("base64", r"[A-Za-z0-9+/]{38}", r"(?<![\w+/.%-])[A-Za-z0-9+/]{38,}+={0,2}(?![\w+/%-]|\.\w)", 0),
 )
 FIXED_KINDS = ("assign", "access", "hex")
+# These kinds are runs of at least 20 letters, digits, _ + / and -. Most texts have no such run, which one
+# search tells: it counts characters only from where a run starts.
+RUN_KINDS = ("hex", "token", "base64")
+LONG_RUN = r"(?<![\w+/-])[\w+/-]{20}"
 SHORTEST_SECRET = 8
 # A credential in more different documents than this is an example, even if one owner has them all.
 MOST_DOCUMENTS = 10
@@ -32,6 +36,11 @@ def is_live(secret: Column) -> Column:
     return (secret["owners"] == 1) & (secret["documents"] <= MOST_DOCUMENTS)
 
 
+def if_any(text: Column, hint: str, found: Column) -> Column:
+    """The matches ``found``, which are only searched for if the text has a match of ``hint``."""
+    return F.when(text.rlike(hint), found).otherwise(F.array().cast(f"array<{MATCH}>"))
+
+
 def matches(text: Column, rank: int) -> Column:
     """The matches of one pattern from left to right, each with its length and the gap before it.
 
@@ -40,11 +49,11 @@ def matches(text: Column, rank: int) -> Column:
     kind, hint, pattern, group = PATTERNS[rank]
     pieces = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.char_length).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("secret"))
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
     def described(m: Column, number: Column) -> Column:
-        counts = F.char_length(m["secret"]) >= SHORTEST_SECRET
+        secret = F.regexp_extract(m["match"], pattern, group) if group else m["match"]
+        counts = F.char_length(secret) >= SHORTEST_SECRET
         if kind == "token":
             counts = m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]")
         if kind == "base64":  # without + / = it is a token
@@ -52,10 +61,17 @@ def matches(text: Column, rank: int) -> Column:
                       & m["match"].rlike("[A-Z]") & m["match"].rlike("[a-z]"))
         return F.struct(F.lit(rank).alias("rank"), number.alias("number"), m["gap"].alias("gap"),
                         F.char_length(m["match"]).alias("length"), counts.alias("counts"),
-                        F.sha2(m["secret"], 256).alias("hash")).cast(MATCH)
+                        F.sha2(secret, 256).alias("hash")).cast(MATCH)
 
     found = F.transform(F.filter(pieces, lambda m: m["match"].isNotNull()), described)
-    return F.when(text.rlike(hint), found).otherwise(F.array().cast(f"array<{MATCH}>"))
+    return if_any(text, hint, found)
+
+
+def all_matches(text: Column) -> Column:
+    """The matches of all patterns, one pattern after the other."""
+    found = {kind: matches(text, rank) for rank, (kind, *_) in enumerate(PATTERNS)}
+    runs = F.concat(*[found.pop(kind) for kind in RUN_KINDS])
+    return F.concat(*found.values(), if_any(text, LONG_RUN, runs))
 
 
 def without_overlaps(spans: DataFrame, kind: str, taken: Column) -> DataFrame:
@@ -88,7 +104,7 @@ def find_secrets(docs: DataFrame, text: str = "text", key: str = "doc_id",
                          F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                          F.coalesce(F.col(text), F.lit("")).alias("text"))
              .select("row", "key", "owner", F.xxhash64("text").alias("copy"),
-                     F.concat(*[matches(F.col("text"), rank) for rank in range(len(PATTERNS))]).alias("matches")))
+                     all_matches(F.col("text")).alias("matches")))
     # The row numbers are read from what is written here, so they can't change later.
     marked = found.checkpoint()
 

@@ -138,6 +138,26 @@ def test_base64_secrets_are_found_whole(spark):
     assert found == {0: [("base64", key)], 1: [], 2: [], 3: []}
 
 
+def test_long_runs_are_found_wherever_they_start(spark):
+    # Made-up keys of the least length, and one that is too short.
+    before = ["", " ", "é", "𝒳", "\n", ".", "+", "x+y/", "https://a.org/b/", "token "]
+    rows = [(i, f"{b}live-key-Value-{i:05}", "a", len(b)) for i, b in enumerate(before)]
+    rows += [(90, "live-key-Value-0090", "a", None), (91, None, "a", None), (None, "", None, None), rows[0]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, start int")
+    found = [(r["doc_id"], [(s["kind"], s["start"], s["end"], s["documents"]) for s in r["secrets"]])
+             for r in credentials.find_secrets(docs).collect()]
+    assert sorted(found, key=str) == sorted([(i, [] if start is None else [("token", start, start + 20, 1)])
+                                             for i, _, _, start in rows], key=str)
+
+
+def test_a_text_is_searched_once_for_the_matches_of_a_pattern(spark):
+    texts = spark.createDataFrame([], "text string")
+    found = texts.select(credentials.all_matches(F.col("text")).alias("found"))
+    searched = found._jdf.queryExecution().analyzed().toString()
+    assert searched.count("regexp_extract_all(") == len(credentials.PATTERNS)
+    assert searched.count(credentials.LONG_RUN) == 1
+
+
 def test_key_in_many_documents_of_one_owner_is_an_example(spark):
     # Made-up keys for the test.
     texts = [f"manual {i} example-key-Value-00019" for i in range(30)] + ["copied live-key-Value-000020"] * 30
