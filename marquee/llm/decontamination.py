op8_benchmark_decontamination: compare passages where the documents are read

Symptom: Marking contaminated documents shuffles more than it reads, although few documents hold benchmark text.
Evidence: Over 0.51 GB, 570 of the 635 MB written were whole texts, sent only to be compared with passages that may occur in them; another 60 MB were these passages, nearly all of them false alarms.
Fix: With a benchmark small enough to broadcast, a passage is compared beside the words that it is searched in. Only real finds are collected by document, and word counts are taken before the join, so texts are left out of it unless the caller keeps them. Larger benchmarks are compared as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 495 -> 456 s, shuffle 0.71 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 3111 -> 2962 s, shuffle 7.03 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 283 -> 264 s, shuffle 0.23 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,16 +3,17 @@
 A window is a run of benchmark words as long as the rule asks for. It occurs in a document only if
 its rarest word does, so documents are searched for these words alone. Where one is found, the
 position it has in its windows tells where each would start; windows that would stick out of the
-document are dropped, and the rest are compared word by word.
+document are dropped, and the rest are compared word by word. With a benchmark of usual size this happens
+where the document is read, so that only the windows that do occur are shuffled, and no text for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.columns import packed, unpacked
-from marquee.llm.words import NOT_ALPHANUMERIC, ascii_lower, words
+from marquee.llm.words import NOT_ALPHANUMERIC, ascii_lower, bounded_range, words
 
 WINDOW = 13
 # Words in all items together up to which tables made of them are broadcast: some 40 MB at most. Of more
@@ -48,6 +49,69 @@ def benchmark_anchors(items: DataFrame, frequencies: DataFrame, window: int) ->
         .alias("near"))
 
 
+def summed_up() -> list[Column]:
+    """``n_hit`` and ``items`` of the column ``windows``; null if it is.
+
+    Each window has its ``item``, the place of its ``start`` in the document, and its ``length``.
+    """
+    hit = F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(
+        w["start"], w["start"] + w["length"] - 1))))
+    named = F.array_sort(F.array_compact(F.array_distinct(
+        F.transform("windows", lambda w: w["item"]))))
+    found = F.col("windows").isNotNull()
+    return [F.when(found, F.size(hit)).cast("long").alias("n_hit"), F.when(found, named).alias("items")]
+
+
+def compared_in_place(rows: DataFrame, said: Column, anchors: DataFrame) -> DataFrame:
+    """``rows`` with ``n_words``, ``n_hit`` and ``items``, the last two null if no window occurs.
+
+    ``said`` are a row's words. Windows are compared beside the words they are searched in, and summed up
+    by ``doc`` before they meet the rows, whose texts are then only shuffled if the caller reads them.
+    """
+    # The words are taken by their places: a filter for texts without words would cut each text again.
+    places = (rows.select("doc", said.alias("said"))
+              .select("doc", "said", F.explode(bounded_range(F.lit(0), F.size("said") - 1)).alias("place"))
+              .withColumn("word", F.get("said", "place")))
+    start = F.col("place") - F.col("at") + F.col("nth")
+    windows = (places.join(anchors, "word")
+               .select("*", F.explode(F.sequence("first", "last")).alias("nth"))
+               .where((start >= 0) & (F.slice("said", F.greatest(start, F.lit(0)) + 1, F.col("length"))
+                                      == F.slice("near", F.col("nth") - F.col("first") + 1, F.col("length"))))
+               .groupBy(F.col("doc").alias("of"))
+               .agg(F.collect_set(F.struct("item", start.alias("start"), "length")).alias("windows"))
+               .select("of", *summed_up()))
+    return (rows.withColumn("n_words", F.size(said).cast("long"))
+            .join(windows, F.col("doc") == F.col("of"), "left"))
+
+
+def compared_by_document(rows: DataFrame, said: Column, anchors: DataFrame, asked: DataFrame) -> DataFrame:
+    """The same for anchors that are too many to broadcast: what may occur is brought to the texts.
+
+    ``asked`` has the different words of the anchors.
+    """
+    start = F.col("place") - F.col("at")
+    places = rows.select("doc", F.posexplode(said).alias("place", "word")).join(asked, "word")
+    candidates = places.join(anchors, "word").where(start + F.col("last") >= 0)
+    by_doc = (candidates.groupBy(F.col("doc").alias("of"))
+              .agg(F.collect_set(F.struct("item", start.alias("start"), "first", "last", "length",
+                                          "near")).alias("candidates")))
+
+    def occurring(c):
+        starts = F.filter(F.sequence(c["first"], c["last"]), lambda s: (
+            (c["start"] + s >= 0) & (c["start"] + s + c["length"] <= F.size("said"))
+            & (F.slice("said", F.greatest(c["start"] + s, F.lit(0)) + 1, c["length"])
+               == F.slice(c["near"], s - c["first"] + 1, c["length"]))))
+        return F.transform(starts, lambda s: F.struct(
+            c["item"].alias("item"), (c["start"] + s).alias("start"), c["length"].alias("length")))
+
+    return (rows.join(by_doc, F.col("doc") == F.col("of"), "left")
+            .withColumn("said", said)
+            .withColumn("n_words", F.size("said").cast("long"))
+            .withColumn("windows", F.when(F.col("candidates").isNotNull(),
+                                          F.flatten(F.transform("candidates", occurring))))
+            .select("row", "n_words", *summed_up()))
+
+
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                       key: str = "doc_id", item: str = "item_id", item_text: str = "text",
                       window: int = WINDOW, share: int = 20) -> DataFrame:
@@ -79,38 +143,13 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                    .groupBy("word").count())
     anchors = benchmark_anchors(items, frequencies, window)
 
-    start = F.col("place") - F.col("at")
-    places = rows.select("doc", F.posexplode(said).alias("place", "word"))
     if size <= BROADCAST_WORDS:
-        anchors = F.broadcast(anchors)
+        matched = compared_in_place(rows, said, F.broadcast(anchors))
     else:
         anchors = anchors.checkpoint()
-        places = places.join(shared(anchors.select("word").distinct()), "word")
-    candidates = places.join(anchors, "word").where(start + F.col("last") >= 0)
-    by_doc = (candidates.groupBy(F.col("doc").alias("of"))
-              .agg(F.collect_set(F.struct("item", start.alias("start"), "first", "last", "length",
-                                          "near")).alias("candidates")))
-
-    def occurring(c):
-        starts = F.filter(F.sequence(c["first"], c["last"]), lambda s: (
-            (c["start"] + s >= 0) & (c["start"] + s + c["length"] <= F.size("said"))
-            & (F.slice("said", F.greatest(c["start"] + s, F.lit(0)) + 1, c["length"])
-               == F.slice(c["near"], s - c["first"] + 1, c["length"]))))
-        return F.transform(starts, lambda s: F.struct(
-            c["item"].alias("item"), (c["start"] + s).alias("start"), c["length"].alias("length")))
+        matched = compared_by_document(rows, said, anchors, shared(anchors.select("word").distinct()))
 
-    hit = F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(
-        w["start"], w["start"] + w["length"] - 1))))
-    named = F.array_sort(F.array_compact(F.array_distinct(
-        F.transform("windows", lambda w: w["item"]))))
-    found = F.col("candidates").isNotNull()
-    matched = (rows.join(by_doc, F.col("doc") == F.col("of"), "left")
-               .withColumn("said", said)
-               .withColumn("n_words", F.size("said").cast("long"))
-               .withColumn("windows", F.when(found, F.flatten(F.transform("candidates", occurring))))
-               .withColumn("n_hit", F.when(found, F.size(hit)).otherwise(0).cast("long"))
-               .withColumn("items", F.when(found, named).otherwise(F.array().cast("array<string>"))))
-    return unpacked(matched, docs.columns, n_words=F.col("n_words"), n_hit=F.col("n_hit"),
-                    items=F.col("items"),
-                    contaminated=(F.col("n_hit") > 0)
-                    & (share * F.col("n_hit") >= F.col("n_words")))
+    n_hit = F.coalesce("n_hit", F.lit(0))
+    return unpacked(matched, docs.columns, n_words=F.col("n_words"), n_hit=n_hit,
+                    items=F.coalesce("items", F.array().cast("array<string>")),
+                    contaminated=(n_hit > 0) & (share * n_hit >= F.col("n_words")))

@@ -52,6 +52,28 @@ def test_contamination_equals_brute_force(spark, monkeypatch, few):
     assert any(r["contaminated"] for r in found)
 
 
+@pytest.mark.parametrize("few", [decontamination.BROADCAST_WORDS, 0])
+def test_contamination_of_rows_without_a_key_and_of_repeated_ones(spark, monkeypatch, few):
+    monkeypatch.setattr(decontamination, "BROADCAST_WORDS", few)
+    rows = [(None, "alpha beta", 2, 2, ["1"]), (1, "x Alpha, beta", 3, 2, ["1"]), (2, None, 0, 0, []),
+            (2, "", 0, 0, []), (3, "beta", 1, 1, [])] * 2
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "alpha beta"), (None, "beta"), (2, None)], "item_id long, text string")
+    found = decontamination.mark_contaminated(docs, items).collect()
+    assert sorted((tuple(r)[:5] for r in found), key=str) == sorted(rows, key=str)
+
+
+def test_texts_are_not_shuffled_for_a_caller_who_drops_them(spark):
+    docs = spark.createDataFrame([(1, "alpha beta")], "doc_id long, text string")
+    found = decontamination.mark_contaminated(docs, docs, item="doc_id").select("doc_id", "n_words", "n_hit")
+    assert found.collect() == [(1, 2, 2)]
+    join = found._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.children().head()
+    sent = join.children().head().schema().simpleString()
+    assert "n_words" in sent and "text" not in sent
+
+
 def slow_lines(docs):
     """Texts without later repeats of three lines that hold a word, or of fewer with over 50 words."""
     seen, result = set(), {}
